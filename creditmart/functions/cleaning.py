@@ -68,8 +68,8 @@ def whitelist_category(c: Column | str, allowed: list[str] = PAYMENT_BEHAVIOURS)
 def credit_history_months(c: Column | str) -> Column:
     """'X Years and Y Months' -> 12X + Y as an int; NULL when a part is missing."""
     c = _col(c)
-    years = F.regexp_extract(c, r"([0-9]+)\s+Years", 1).try_cast("int")
-    months = F.regexp_extract(c, r"([0-9]+)\s+Months", 1).try_cast("int")
+    years = F.regexp_extract(c, r"([0-9]+)\s+Years", 1).try_cast("long")
+    months = F.regexp_extract(c, r"([0-9]+)\s+Months", 1).try_cast("long")
     return (years * 12 + months).try_cast("int")
 
 

@@ -15,13 +15,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from creditmart.operators import collinearity, loans, profiling, quality
 from creditmart.operators import features as feat
-from creditmart.operators import loans
 from creditmart.plans import backfill as bf
 from creditmart.plans.warehouse import Warehouse
-from creditmart.sources import readers, schemas
+from creditmart.sources import readers, schemas, sinks
 from creditmart.sources.months import month_list, month_spine
 from creditmart.sources.paths import new_work_dir
+from creditmart.streaming import landing
 
 # The datamart's snapshot window: first-of-month dates 2023-01-01 .. 2024-12-01.
 WINDOW_START = "2023-01-01"
@@ -171,3 +172,296 @@ LAST_BACKFILL_AT = "2025-01-01T00:00:00+00:00"
 def months_to_refresh_job(spark: SparkSession, sources_dir: str) -> DataFrame:
     loans_df = readers.read_source(spark, sources_dir, "loan_daily")
     return loans.months_to_refresh(loans_df, LAST_BACKFILL_AT, WINDOW)
+
+
+# --- feature-store analysis ---------------------------------------------------------------------
+
+def global_log_features_job(spark: SparkSession, sources_dir: str) -> DataFrame:
+    """Bounds and log features over all months, balance shifted by the all-month minimum."""
+    return feat.global_log_features(window_silver_features(spark, sources_dir))
+
+
+def dataset_shape_job(spark: SparkSession, sources_dir: str) -> DataFrame:
+    return profiling.dataset_shape(window_silver_features(spark, sources_dir),
+                                   len(schemas.GLOBAL_LOG_FEATURES.fields))
+
+
+def top_values_job(spark: SparkSession, sources_dir: str) -> DataFrame:
+    cols = ["Occupation", "Type_of_Loan", "Credit_Mix", "Payment_of_Min_Amount", "Payment_Behaviour"]
+    return profiling.top_values(window_silver_features(spark, sources_dir), cols, ["Loan_Types"])
+
+
+def missing_values_job(spark: SparkSession, sources_dir: str) -> DataFrame:
+    return profiling.missing_values(window_silver_features(spark, sources_dir))
+
+
+def missing_values_by_month_job(spark: SparkSession, sources_dir: str) -> DataFrame:
+    return profiling.missing_values_by_month(window_silver_features(spark, sources_dir))
+
+
+def describe_numeric_job(spark: SparkSession, sources_dir: str) -> DataFrame:
+    return profiling.describe_numeric(window_silver_features(spark, sources_dir), schemas.SILVER_NUMERIC)
+
+
+def describe_numeric_approx_job(spark: SparkSession, sources_dir: str) -> DataFrame:
+    return profiling.describe_numeric(window_silver_features(spark, sources_dir), schemas.SILVER_NUMERIC,
+                                      approximate=True)
+
+
+def feature_drift_by_month_job(spark: SparkSession, sources_dir: str) -> DataFrame:
+    return profiling.feature_drift_by_month(window_silver_features(spark, sources_dir), schemas.SILVER_NUMERIC)
+
+
+CATEGORICAL_PROFILE = ["Customer_ID", "Occupation", "Type_of_Loan", "Credit_Mix", "Payment_of_Min_Amount",
+                       "Payment_Behaviour", "snapshot_date"]
+
+
+def categorical_cardinality_job(spark: SparkSession, sources_dir: str) -> DataFrame:
+    return profiling.categorical_cardinality(window_silver_features(spark, sources_dir), CATEGORICAL_PROFILE)
+
+
+def feature_histograms_job(spark: SparkSession, sources_dir: str) -> DataFrame:
+    return profiling.histograms(window_silver_features(spark, sources_dir), schemas.SILVER_NUMERIC)
+
+
+def transformed_histograms_job(spark: SparkSession, sources_dir: str) -> DataFrame:
+    return profiling.histograms(global_log_features_job(spark, sources_dir), schemas.TRANSFORMED_NUMERIC,
+                                finite_only=True)
+
+
+def density_curves_job(spark: SparkSession, sources_dir: str) -> DataFrame:
+    return profiling.density_curves(global_log_features_job(spark, sources_dir), schemas.TRANSFORMED_NUMERIC)
+
+
+def density_curves_binned_job(spark: SparkSession, sources_dir: str) -> DataFrame:
+    return profiling.density_curves_binned(global_log_features_job(spark, sources_dir),
+                                           schemas.TRANSFORMED_NUMERIC)
+
+
+def correlation_pairwise_job(spark: SparkSession, sources_dir: str) -> DataFrame:
+    return collinearity.correlation_matrix(global_log_features_job(spark, sources_dir),
+                                           schemas.TRANSFORMED_NUMERIC)
+
+
+def correlation_complete_rows_job(spark: SparkSession, sources_dir: str) -> DataFrame:
+    return collinearity.correlation_matrix(global_log_features_job(spark, sources_dir),
+                                           schemas.COLLINEARITY_FEATURES, complete_rows=True)
+
+
+def vif_job(spark: SparkSession, sources_dir: str) -> DataFrame:
+    return collinearity.vif(global_log_features_job(spark, sources_dir), schemas.COLLINEARITY_FEATURES)
+
+
+def outlier_rule_attrition_job(spark: SparkSession, sources_dir: str) -> DataFrame:
+    return profiling.outlier_rule_attrition(window_silver_features(spark, sources_dir))
+
+
+def cleaning_audit_job(spark: SparkSession, sources_dir: str) -> DataFrame:
+    return feat.cleaning_audit(window_joined_features(spark, sources_dir))
+
+
+def join_coverage_by_month_job(spark: SparkSession, sources_dir: str) -> DataFrame:
+    return profiling.join_coverage_by_month(
+        window_feature_source(spark, sources_dir, "customer_attributes"),
+        window_feature_source(spark, sources_dir, "customer_financials"),
+        window_feature_source(spark, sources_dir, "feature_clickstream"),
+    )
+
+
+# --- sources: keys, dates, cleaning maps ---------------------------------------------------------
+
+
+def _window_sources(spark: SparkSession, sources_dir: str) -> dict[str, DataFrame]:
+    return {short: window_feature_source(spark, sources_dir, table)
+            for short, table in readers.FEATURE_SOURCES.items()}
+
+
+def distinct_customers_job(spark: SparkSession, sources_dir: str) -> DataFrame:
+    return profiling.distinct_keys_by_month(_window_sources(spark, sources_dir))
+
+
+def distinct_customers_approx_job(spark: SparkSession, sources_dir: str) -> DataFrame:
+    return profiling.distinct_keys_by_month(_window_sources(spark, sources_dir), approximate=True)
+
+
+def customer_overlap_job(spark: SparkSession, sources_dir: str) -> DataFrame:
+    return profiling.customer_overlap(
+        window_feature_source(spark, sources_dir, "feature_clickstream"),
+        window_feature_source(spark, sources_dir, "customer_attributes"),
+        WINDOW,
+    )
+
+
+def bad_snapshot_dates_job(spark: SparkSession, sources_dir: str) -> DataFrame:
+    features = {t: readers.read_source(spark, sources_dir, t) for t in readers.FEATURE_SOURCES.values()}
+    return quality.bad_snapshot_dates(readers.read_source(spark, sources_dir, "loan_daily"), features, WINDOW)
+
+
+def duplicate_key_report_job(spark: SparkSession, sources_dir: str) -> DataFrame:
+    loans_df = readers.read_source(spark, sources_dir, "loan_daily")
+    out = quality.duplicate_key_report("loan_daily", loans_df, [F.col("loan_id"), F.col("snapshot_date")])
+    for table in readers.FEATURE_SOURCES.values():
+        df = readers.read_source(spark, sources_dir, table)
+        out = out.unionByName(quality.duplicate_key_report(table, df, quality.feature_key(df)))
+    return out
+
+
+def source_schema_check_job(spark: SparkSession, sources_dir: str) -> DataFrame:
+    stored = {t: readers.read_table(spark, sources_dir, t) for t in quality.EXPECTED_COLUMNS}
+    return quality.source_schema_check(spark, stored)
+
+
+def category_cleaning_job(spark: SparkSession, sources_dir: str) -> DataFrame:
+    return quality.category_cleaning(readers.read_source(spark, sources_dir, "customer_attributes"),
+                                     readers.read_source(spark, sources_dir, "customer_financials"))
+
+
+def loan_type_parsing_job(spark: SparkSession, sources_dir: str) -> DataFrame:
+    return quality.loan_type_parsing(readers.read_source(spark, sources_dir, "customer_financials"))
+
+
+def numeric_text_cleaning_job(spark: SparkSession, sources_dir: str) -> DataFrame:
+    return quality.numeric_text_cleaning(readers.read_source(spark, sources_dir, "customer_financials"))
+
+
+def credit_history_months_job(spark: SparkSession, sources_dir: str) -> DataFrame:
+    return quality.credit_history_months(readers.read_source(spark, sources_dir, "customer_financials"))
+
+
+# --- exports and layouts ------------------------------------------------------------------------------
+
+def bronze_csv_roundtrip_job(spark: SparkSession, sources_dir: str) -> DataFrame:
+    """Write the bronze attribute rows as headed CSV per month, read them back with a declared schema."""
+    root = new_work_dir(spark, "bronze_csv")
+    wh = Warehouse(spark, root, sources_dir)
+    rows = wh.bronze_rows("bronze_attributes", WINDOW)
+    path = f"{root}/bronze/attributes_csv"
+    sinks.write_csv_months(rows, path, WINDOW)
+    return readers.read_csv_strings(spark, path, schemas.BRONZE_ATTRIBUTES).select(*schemas.ATTRIBUTE_COLUMNS)
+
+
+def export_features_csv(silver: DataFrame, path: str) -> None:
+    """One headed CSV data set of silver rows; list columns as JSON arrays."""
+    sinks.write_csv(silver.withColumn("Loan_Types", F.to_json("Loan_Types")), path)
+
+
+def read_features_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read an export of :func:`export_features_csv` back with the silver types."""
+    text_schema = schemas.SILVER_FEATURES
+    fields = [f if f.name != "Loan_Types" else f.__class__("Loan_Types", schemas.StringType()) for f in text_schema.fields]
+    raw = readers.read_csv_strings(spark, path, schemas.StructType(fields))
+    return raw.withColumn("Loan_Types", F.from_json("Loan_Types", "array<string>"))
+
+
+def feature_store_csv_export_job(spark: SparkSession, sources_dir: str) -> DataFrame:
+    """Export all silver feature rows as one CSV data set and read the export back."""
+    root = new_work_dir(spark, "feature_export")
+    export_features_csv(window_silver_features(spark, sources_dir), f"{root}/silver_features_csv")
+    return read_features_csv(spark, f"{root}/silver_features_csv")
+
+
+def write_dated_folders(df: DataFrame, root: str, prefix: str) -> None:
+    """Write rows as one folder per month named ``{prefix}_YYYY_MM_DD``, without the date column.
+
+    A single write: the folder name is a partition value, so months are
+    written in parallel.
+    """
+    named = df.withColumn("_folder", F.concat(F.lit(prefix + "_"), F.date_format("snapshot_date", "yyyy_MM_dd")))
+    named.drop("snapshot_date").write.mode("overwrite").partitionBy("_folder").parquet(root)
+
+
+def read_dated_folders(spark: SparkSession, root: str, schema) -> DataFrame:
+    """Read every file under ``root`` and recover snapshot_date from its path."""
+    no_date = schemas.StructType([f for f in schema.fields if f.name != "snapshot_date"])
+    raw = spark.read.schema(no_date).option("recursiveFileLookup", True).parquet(root)
+    return readers.snapshot_from_path(raw).select(*schema.fieldNames())
+
+
+def snapshot_from_path_job(spark: SparkSession, sources_dir: str) -> DataFrame:
+    root = new_work_dir(spark, "dated_folders")
+    write_dated_folders(window_silver_features(spark, sources_dir), root, "silver_feature_store")
+    return read_dated_folders(spark, root, schemas.SILVER_FEATURES)
+
+
+def store_inspection_job(spark: SparkSession, sources_dir: str, show: bool = True) -> DataFrame:
+    """Size of the gold label and feature stores, after showing a stable preview of each."""
+    wh = _built(spark, sources_dir, "store_inspection", None)
+    rows = []
+    for name in ("gold_labels", "gold_features"):
+        df = wh.read(name)
+        if show:
+            profiling.preview(df, 20).show(truncate=False)
+        rows.append(df.agg(F.count(F.lit(1)).alias("n_rows"), F.count_distinct("snapshot_date").alias("n_months"))
+                    .select(F.lit(name).alias("store"), "n_rows", "n_months", F.lit(len(df.columns)).alias("n_columns")))
+    return rows[0].unionByName(rows[1])
+
+
+def feature_eda_report_job(spark: SparkSession, sources_dir: str) -> DataFrame:
+    """Whole exploratory profile of the silver feature store in one long table.
+
+    (section, column, metric, value, label): shape, types, missing values,
+    numeric summaries, cardinalities, top categories and collinearity.
+    """
+    silver = window_silver_features(spark, sources_dir)
+    transformed = feat.global_log_features(silver)
+    parts = []
+
+    def add(df, section, column, metric, value, label=None):
+        """Append rows as (section, column, metric, value, label); ``metric`` may be a Column."""
+        metric_col = metric if not isinstance(metric, str) else F.lit(metric)
+        parts.append(df.select(
+            F.lit(section).alias("section"), F.col(column).cast("string").alias("column"),
+            metric_col.cast("string").alias("metric"), F.col(value).cast("double").alias("value"),
+            (F.col(label) if label else F.lit(None)).cast("string").alias("label"),
+        ))
+
+    add(profiling.dataset_shape(silver, len(transformed.columns)), "shape", "stage", "n_rows", "n_rows")
+    types = spark.createDataFrame([(f.name, f.dataType.simpleString()) for f in silver.schema.fields],
+                                  "name string, type string").withColumn("v", F.lit(None).cast("double"))
+    add(types, "types", "name", "type", "v", "type")
+    add(profiling.missing_values(silver), "missing", "column", "n_missing", "n_missing")
+    desc = profiling.describe_numeric(silver, schemas.SILVER_NUMERIC)
+    long_desc = desc.unpivot(["column"], ["n", "mean", "stddev", "min", "p25", "p50", "p75", "max"], "metric", "value")
+    add(long_desc, "describe", "column", F.col("metric"), "value")
+    add(profiling.categorical_cardinality(silver, CATEGORICAL_PROFILE), "cardinality", "column", "n_unique", "n_unique")
+    tops = profiling.top_values(silver, ["Occupation", "Type_of_Loan", "Credit_Mix", "Payment_of_Min_Amount",
+                                         "Payment_Behaviour"], ["Loan_Types"])
+    add(tops, "top_values", "column", F.concat(F.lit("rank_"), F.col("rank").cast("string")), "n", "value")
+    add(collinearity.vif(transformed, schemas.COLLINEARITY_FEATURES), "vif", "feature", "vif", "vif")
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+# --- streaming ------------------------------------------------------------------------------------
+
+
+def stream_bronze_loans_job(spark: SparkSession, sources_dir: str) -> DataFrame:
+    """Land loan_daily as a stream into a bronze loan store; return the store once caught up."""
+    root = new_work_dir(spark, "stream_loans")
+    q = landing.land_bronze_loans(spark, readers.table_path(sources_dir, "loan_daily"),
+                                  f"{root}/bronze/loan_daily", f"{root}/_checkpoints/bronze_loans", WINDOW)
+    q.awaitTermination()
+    return spark.read.schema(schemas.LOAN_SOURCE).parquet(f"{root}/bronze/loan_daily").select(
+        *schemas.LOAN_SOURCE.fieldNames())
+
+
+def stream_clickstream_bronze_job(spark: SparkSession, sources_dir: str) -> DataFrame:
+    """Land feature_clickstream as a stream into a bronze clickstream store."""
+    root = new_work_dir(spark, "stream_clicks")
+    q = landing.land_bronze_clickstream(spark, readers.table_path(sources_dir, "feature_clickstream"),
+                                        f"{root}/bronze/clickstream", f"{root}/_checkpoints/bronze_clickstream",
+                                        WINDOW)
+    q.awaitTermination()
+    return spark.read.schema(schemas.BRONZE_CLICKSTREAM).parquet(f"{root}/bronze/clickstream").select(
+        *schemas.BRONZE_CLICKSTREAM.fieldNames())
+
+
+def stream_label_refresh_job(spark: SparkSession, sources_dir: str) -> DataFrame:
+    """Refresh silver loans and gold labels from streamed loan rows; return the label store."""
+    root = new_work_dir(spark, "stream_labels")
+    q = landing.refresh_labels(spark, readers.table_path(sources_dir, "loan_daily"), root,
+                               f"{root}/_checkpoints/labels", WINDOW)
+    q.awaitTermination()
+    return readers.read_store(spark, f"{root}/gold/label_store", schemas.GOLD_LABELS)
