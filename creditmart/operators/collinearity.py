@@ -33,7 +33,7 @@ _MOMENT_SCHEMA = StructType(
 )
 
 
-def _gram_partials(p: int):
+def _gram_partials(p: int, complete_rows: bool):
     iu, ju = np.triu_indices(p)
 
     def fold(batches):
@@ -44,6 +44,8 @@ def _gram_partials(p: int):
         seen = False
         for pdf in batches:
             x = pdf.to_numpy(dtype=np.float64, na_value=np.nan)
+            if complete_rows:
+                x = x[~np.isnan(x).any(axis=1)]
             m = ~np.isnan(x)
             x = np.where(m, x, 0.0)
             mf = m.astype(np.float64)
@@ -62,21 +64,22 @@ def _gram_partials(p: int):
     return fold
 
 
-def pair_moments(df: DataFrame, columns: list[str], complete_rows: bool = False) -> DataFrame:
-    """(i, j, n, sx, sy, sxx, syy, sxy) for i <= j over rows where both are present.
+def pair_moments(df: DataFrame, columns: list[str], complete_rows: bool = False) -> tuple[DataFrame, np.ndarray]:
+    """(i, j, n, sx, sy, sxx, syy, sxy) for i <= j over rows where both are present, and the shift.
 
     Missing means NULL, NaN or infinite.  Values are shifted by their
-    column's minimum.  With ``complete_rows`` only rows present in every
-    column count.
+    column's minimum (returned, one per column).  With ``complete_rows`` only
+    rows present in every column count; that selection happens inside the
+    tasks' fold, so the optimizer never has to push a many-column predicate
+    through the plan that produced ``df``.
     """
     clean = df.select(*[nan_to_null(F.col(c)).alias(c) for c in columns])
-    if complete_rows:
-        clean = clean.dropna(how="any")
     mins = clean.agg(*[F.min(c).alias(c) for c in columns]).first()
-    shifted = clean.select(*[(F.col(c) - F.lit(mins[c] if mins[c] is not None else 0.0)).alias(c)
-                             for c in columns])
-    partials = shifted.mapInPandas(_gram_partials(len(columns)), _MOMENT_SCHEMA)
-    return partials.groupBy("i", "j").agg(*[F.sum(c).alias(c) for c in ("n", "sx", "sy", "sxx", "syy", "sxy")])
+    shift = np.array([mins[c] if mins[c] is not None else 0.0 for c in columns], dtype=np.float64)
+    shifted = clean.select(*[(F.col(c) - F.lit(float(v))).alias(c) for c, v in zip(columns, shift)])
+    partials = shifted.mapInPandas(_gram_partials(len(columns), complete_rows), _MOMENT_SCHEMA)
+    sums = partials.groupBy("i", "j").agg(*[F.sum(c).alias(c) for c in ("n", "sx", "sy", "sxx", "syy", "sxy")])
+    return sums, shift
 
 
 # Relative size below which a centred sum of squares counts as zero (constant column).
@@ -102,7 +105,7 @@ def correlation_matrix(df: DataFrame, columns: list[str], complete_rows: bool =
     constant column, 1 on the diagonal otherwise, and symmetric.
     """
     spark = df.sparkSession
-    moments = pair_moments(df, columns, complete_rows)
+    moments, _ = pair_moments(df, columns, complete_rows)
     upper = moments.select("i", "j", _pearson().alias("r"))
     lower = upper.where(F.col("i") != F.col("j")).select(F.col("j").alias("i"), F.col("i").alias("j"), "r")
     names = spark.createDataFrame(list(enumerate(columns)), "idx int, name string")
@@ -138,12 +141,10 @@ def vif(df: DataFrame, columns: list[str]) -> DataFrame:
     """
     spark = df.sparkSession
     p = len(columns)
-    clean = df.select(*[nan_to_null(F.col(c)).alias(c) for c in columns]).dropna(how="any")
-    mins_row = clean.agg(*[F.min(c).alias(c) for c in columns]).first()
-    shift = np.array([mins_row[c] if mins_row[c] is not None else 0.0 for c in columns])
-    rows = pair_moments(clean, columns).collect()
+    moments, shift = pair_moments(df, columns, complete_rows=True)
+    rows = moments.collect()
     results: list[tuple[str, float | None]] = []
-    if not rows:
+    if not rows or rows[0]["n"] == 0:
         return spark.createDataFrame([(c, None) for c in [*columns, "const"]], "feature string, vif double")
     count, sx, _, sxy = _moment_matrices(rows, p)
     n = count[0, 0]

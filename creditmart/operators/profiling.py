@@ -45,8 +45,9 @@ def dataset_shape(silver: DataFrame, transformed_columns: int) -> DataFrame:
     n_cols = len(silver.columns)
     return counts.select(F.inline(F.array(
         F.struct(F.lit("silver").alias("stage"), F.col("n").alias("n_rows"), F.lit(n_cols).alias("n_columns")),
-        F.struct(F.lit("thresholded"), F.col("kept"), F.lit(n_cols)),
-        F.struct(F.lit("transformed"), F.col("kept"), F.lit(transformed_columns)),
+        F.struct(F.lit("thresholded").alias("stage"), F.col("kept").alias("n_rows"), F.lit(n_cols).alias("n_columns")),
+        F.struct(F.lit("transformed").alias("stage"), F.col("kept").alias("n_rows"),
+                 F.lit(transformed_columns).alias("n_columns")),
     )))
 
 
@@ -99,7 +100,7 @@ def categorical_cardinality(df: DataFrame, columns: list[str]) -> DataFrame:
     """(column, n_unique): distinct non-NULL values per text column, compared exactly."""
     long = df.select(*[F.col(c).cast("string").alias(c) for c in columns]).unpivot(
         [], columns, "column", "value").where(F.col("value").isNotNull())
-    distinct = long.groupBy("column", "value").agg()
+    distinct = long.distinct()
     return distinct.groupBy("column").agg(F.count(F.lit(1)).alias("n_unique"))
 
 
