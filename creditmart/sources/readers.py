@@ -90,7 +90,11 @@ def snapshot_scan(spark: SparkSession, path: str, schema: StructType, snapshot:
 
 
 def read_csv_strings(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Headed CSV written by :func:`creditmart.sources.sinks.write_csv_months`."""
+    """Headed CSV written by :func:`creditmart.sources.sinks.write_csv_months`.
+
+    Unquoted empty fields read as NULL and quoted empty fields as empty text,
+    so NULL and '' stay apart; spaces are kept; fields may span lines.
+    """
     return (
         spark.read.schema(schema)
         .option("header", True)
@@ -99,7 +103,6 @@ def read_csv_strings(spark: SparkSession, path: str, schema: StructType) -> Data
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("nullValue", None)
-        .option("emptyValue", '""')
         .csv(path)
     )
 
