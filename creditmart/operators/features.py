@@ -29,53 +29,51 @@ MAX_HOT_KEYS = 1_000
 SALT_BUCKETS = 32
 
 
-def hot_keys(df: DataFrame, keys: list[str], min_rows: int, limit: int = MAX_HOT_KEYS) -> DataFrame | None:
-    """Keys holding at least ``min_rows`` rows, or None when there are none.
+def hot_keys(df: DataFrame, keys: list[str], min_rows: int, limit: int = MAX_HOT_KEYS) -> DataFrame:
+    """Keys holding at least ``min_rows`` rows, as a small DataFrame (keys..., _hot).
 
     At most ``total_rows / min_rows`` keys can qualify and at most ``limit``
-    are returned, so the result is small enough to broadcast.
+    are kept, so the result is safe to broadcast.  It stays part of the
+    plan: Spark evaluates it once per query as a map-side-combined
+    aggregate of the key columns.
     """
-    heavy = (
+    return (
         df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= min_rows)
-        .orderBy(F.desc("_n")).limit(limit).drop("_n")
+        .orderBy(F.desc("_n")).limit(limit).select(*keys, F.lit(True).alias("_hot"))
     )
-    rows = heavy.collect()
-    if not rows:
-        return None
-    return df.sparkSession.createDataFrame(rows, heavy.schema)
 
 
 def left_join_spread(left: DataFrame, right: DataFrame, keys: list[str],
                      hot_key_rows: int | None = HOT_KEY_ROWS, salt_buckets: int = SALT_BUCKETS) -> DataFrame:
     """``left`` LEFT OUTER JOIN ``right`` on ``keys`` that stays balanced on hot keys.
 
-    Without hot keys this is a plain left join.  With hot keys (right-side
-    keys of at least ``hot_key_rows`` rows) it is the union of
-    * an inner join where hot right rows get a deterministic salt and the
-      matching left rows are replicated once per salt value, and
-    * the left rows whose key has no right row (anti join against the
-      distinct right keys, which a map-side aggregate keeps small).
-    Salts come from a hash of the row, so a recomputed task after an
-    executor loss yields the same rows.
+    Right-side keys of at least ``hot_key_rows`` rows are hot.  A hot right
+    row gets a salt from a hash of the row (the same after a recomputed
+    task), and the matching left rows are replicated once per salt, so the
+    key's rows spread over ``salt_buckets`` tasks.  The join is on the keys
+    and the salt; a replicated left row whose salt bucket holds no right row
+    produces a NULL-extended row, which is dropped because a hot key always
+    has right rows.  Other keys use salt 0 and keep plain left-join
+    semantics (no match keeps the row; NULL keys never match).
     """
-    hot = hot_keys(right, keys, hot_key_rows) if hot_key_rows else None
-    if hot is None:
+    if not hot_key_rows:
         return left.join(right, keys, "left")
-    hot = F.broadcast(hot.withColumn("_hot", F.lit(True)))
-    right_cols = [c for c in right.columns if c not in keys]
-    r = right.join(hot, keys, "left").withColumn(
-        "_salt",
-        F.when(F.col("_hot"), F.pmod(F.xxhash64(*right.columns), F.lit(salt_buckets))).otherwise(F.lit(0)),
-    ).drop("_hot")
+    hot = F.broadcast(hot_keys(right, keys, hot_key_rows))
+    is_hot = F.coalesce(F.col("_hot"), F.lit(False))
+    r = right.join(hot, keys, "left").select(
+        *right.columns,
+        F.when(is_hot, F.pmod(F.xxhash64(*right.columns), F.lit(salt_buckets))).otherwise(F.lit(0)).alias("_salt"),
+        F.lit(True).alias("_matched"),
+    )
     all_salts = F.sequence(F.lit(0), F.lit(salt_buckets - 1)).cast("array<bigint>")
-    left_cols = left.columns
-    l_ = left.join(hot, keys, "left").withColumn(
-        "_salt", F.explode(F.when(F.col("_hot"), all_salts).otherwise(F.array(F.lit(0).cast("bigint"))))
-    ).drop("_hot")
-    matched = l_.join(r, [*keys, "_salt"], "inner").drop("_salt")
-    unmatched = left.join(right.select(*keys).distinct(), keys, "left_anti")
-    out = matched.unionByName(unmatched, allowMissingColumns=True)
-    return out.select(*left_cols, *right_cols)
+    l_ = left.join(hot, keys, "left").select(
+        *left.columns, is_hot.alias("_left_hot"),
+        F.explode(F.when(is_hot, all_salts).otherwise(F.array(F.lit(0).cast("bigint")))).alias("_salt"),
+    )
+    joined = l_.join(r, [*keys, "_salt"], "left")
+    kept = joined.where(~F.col("_left_hot") | F.col("_matched").isNotNull())
+    right_cols = [c for c in right.columns if c not in keys]
+    return kept.select(*left.columns, *right_cols)
 
 
 def prepare_attributes(attributes: DataFrame) -> DataFrame:

@@ -63,6 +63,21 @@ def window_silver_features(spark: SparkSession, sources_dir: str) -> DataFrame:
     return feat.clean_features(window_joined_features(spark, sources_dir))
 
 
+def stored_silver_features(spark: SparkSession, sources_dir: str) -> DataFrame:
+    """Silver feature rows of the window written once to the shared work folder.
+
+    Reports that pass over the rows several times (moments, then
+    quantiles; ranges, then bins; ...) read this table instead of joining
+    and cleaning the sources again for every pass.
+    """
+    return sinks.materialize(window_silver_features(spark, sources_dir),
+                             new_work_dir(spark, "silver_features_table"))
+
+
+def stored_global_log_features(spark: SparkSession, sources_dir: str) -> DataFrame:
+    return feat.global_log_features(stored_silver_features(spark, sources_dir))
+
+
 # --- store-building jobs ---------------------------------------------------------------
 
 
@@ -200,11 +215,11 @@ def missing_values_by_month_job(spark: SparkSession, sources_dir: str) -> DataFr
 
 
 def describe_numeric_job(spark: SparkSession, sources_dir: str) -> DataFrame:
-    return profiling.describe_numeric(window_silver_features(spark, sources_dir), schemas.SILVER_NUMERIC)
+    return profiling.describe_numeric(stored_silver_features(spark, sources_dir), schemas.SILVER_NUMERIC)
 
 
 def describe_numeric_approx_job(spark: SparkSession, sources_dir: str) -> DataFrame:
-    return profiling.describe_numeric(window_silver_features(spark, sources_dir), schemas.SILVER_NUMERIC,
+    return profiling.describe_numeric(stored_silver_features(spark, sources_dir), schemas.SILVER_NUMERIC,
                                       approximate=True)
 
 
@@ -221,35 +236,35 @@ def categorical_cardinality_job(spark: SparkSession, sources_dir: str) -> DataFr
 
 
 def feature_histograms_job(spark: SparkSession, sources_dir: str) -> DataFrame:
-    return profiling.histograms(window_silver_features(spark, sources_dir), schemas.SILVER_NUMERIC)
+    return profiling.histograms(stored_silver_features(spark, sources_dir), schemas.SILVER_NUMERIC)
 
 
 def transformed_histograms_job(spark: SparkSession, sources_dir: str) -> DataFrame:
-    return profiling.histograms(global_log_features_job(spark, sources_dir), schemas.TRANSFORMED_NUMERIC,
+    return profiling.histograms(stored_global_log_features(spark, sources_dir), schemas.TRANSFORMED_NUMERIC,
                                 finite_only=True)
 
 
 def density_curves_job(spark: SparkSession, sources_dir: str) -> DataFrame:
-    return profiling.density_curves(global_log_features_job(spark, sources_dir), schemas.TRANSFORMED_NUMERIC)
+    return profiling.density_curves(stored_global_log_features(spark, sources_dir), schemas.TRANSFORMED_NUMERIC)
 
 
 def density_curves_binned_job(spark: SparkSession, sources_dir: str) -> DataFrame:
-    return profiling.density_curves_binned(global_log_features_job(spark, sources_dir),
+    return profiling.density_curves_binned(stored_global_log_features(spark, sources_dir),
                                            schemas.TRANSFORMED_NUMERIC)
 
 
 def correlation_pairwise_job(spark: SparkSession, sources_dir: str) -> DataFrame:
-    return collinearity.correlation_matrix(global_log_features_job(spark, sources_dir),
+    return collinearity.correlation_matrix(stored_global_log_features(spark, sources_dir),
                                            schemas.TRANSFORMED_NUMERIC)
 
 
 def correlation_complete_rows_job(spark: SparkSession, sources_dir: str) -> DataFrame:
-    return collinearity.correlation_matrix(global_log_features_job(spark, sources_dir),
+    return collinearity.correlation_matrix(stored_global_log_features(spark, sources_dir),
                                            schemas.COLLINEARITY_FEATURES, complete_rows=True)
 
 
 def vif_job(spark: SparkSession, sources_dir: str) -> DataFrame:
-    return collinearity.vif(global_log_features_job(spark, sources_dir), schemas.COLLINEARITY_FEATURES)
+    return collinearity.vif(stored_global_log_features(spark, sources_dir), schemas.COLLINEARITY_FEATURES)
 
 
 def outlier_rule_attrition_job(spark: SparkSession, sources_dir: str) -> DataFrame:
@@ -402,7 +417,7 @@ def feature_eda_report_job(spark: SparkSession, sources_dir: str) -> DataFrame:
     (section, column, metric, value, label): shape, types, missing values,
     numeric summaries, cardinalities, top categories and collinearity.
     """
-    silver = window_silver_features(spark, sources_dir)
+    silver = stored_silver_features(spark, sources_dir)
     transformed = feat.global_log_features(silver)
     parts = []
 

@@ -83,3 +83,15 @@ def write_csv_months(df: DataFrame, path: str, months: list[dt.date]) -> WriteRe
 def write_csv(df: DataFrame, path: str) -> None:
     """One headed CSV data set (several part files), replacing ``path``."""
     df.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
+
+
+def materialize(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as a Parquet table at ``path`` and read it back.
+
+    Cuts the lineage of an expensive plan that several passes reuse: the
+    passes then scan the written table (with column pruning) instead of
+    re-running the plan, and a lost executor costs a re-read, not a
+    recomputation.
+    """
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
