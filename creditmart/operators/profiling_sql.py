@@ -34,3 +34,68 @@ SELECT months.d AS snapshot_date,
        (SELECT count(*) FROM a WHERE a.d = months.d) AS n_attributes
 FROM months
 """
+
+# Rows per feature source and window month copied into the bronze stores.
+BRONZE_ROWS_PER_SOURCE_AND_MONTH = _DATED + """
+SELECT source, d AS snapshot_date, count(*) AS n_rows
+FROM w GROUP BY source, d
+"""
+
+_KEYED = f"""
+WITH a AS (
+  SELECT trim(lower(Customer_ID)) AS k, {feature_date('snapshot_date')} AS d, Age
+  FROM customer_attributes
+), f AS (
+  SELECT trim(lower(Customer_ID)) AS k, {feature_date('snapshot_date')} AS d, * EXCLUDE (Customer_ID, snapshot_date)
+  FROM customer_financials
+), c AS (
+  SELECT trim(lower(Customer_ID)) AS k, {feature_date('snapshot_date')} AS d
+  FROM feature_clickstream
+), aw AS (
+  SELECT * FROM a WHERE d BETWEEN DATE '2023-01-01' AND DATE '2024-12-01' AND day(d) = 1
+), joined AS (
+  SELECT aw.d, aw.Age, f.* EXCLUDE (k, d)
+  FROM aw LEFT JOIN f ON aw.k = f.k AND aw.d = f.d LEFT JOIN c ON aw.k = c.k AND aw.d = c.d
+)
+"""
+
+# Per window month: attribute rows, those with financial / clickstream rows of the same key, joined rows.
+JOIN_COVERAGE_PER_MONTH = _KEYED + """
+, flags AS (
+  SELECT aw.d,
+         EXISTS (SELECT 1 FROM f WHERE f.k = aw.k AND f.d = aw.d) AS has_f,
+         EXISTS (SELECT 1 FROM c WHERE c.k = aw.k AND c.d = aw.d) AS has_c
+  FROM aw
+), per_month AS (
+  SELECT d, count(*) AS n_attribute_rows, count(*) FILTER (WHERE has_f) AS n_with_financials,
+         count(*) FILTER (WHERE has_c) AS n_with_clickstream
+  FROM flags GROUP BY d
+)
+SELECT per_month.d AS snapshot_date, n_attribute_rows, n_with_financials, n_with_clickstream,
+       (SELECT count(*) FROM joined WHERE joined.d = per_month.d) AS n_silver_rows
+FROM per_month
+"""
+
+_AUDITED = ["Age", "Annual_Income", "Monthly_Inhand_Salary", "Num_Bank_Accounts", "Num_Credit_Card",
+            "Interest_Rate", "Num_of_Loan", "Delay_from_due_date", "Num_of_Delayed_Payment",
+            "Changed_Credit_Limit", "Num_Credit_Inquiries", "Outstanding_Debt", "Credit_Utilization_Ratio",
+            "Total_EMI_per_month", "Amount_invested_monthly", "Monthly_Balance"]
+
+# Per window month and cleaned numeric column: values the number extraction changed, and NULLs after it.
+CLEANING_AUDIT_PER_MONTH = _KEYED + f"""
+, long AS (
+  SELECT d, unnest([{', '.join("'" + c + "'" for c in _AUDITED)}]) AS "column",
+         unnest([{', '.join(_AUDITED)}]) AS raw
+  FROM joined
+), cleaned AS (
+  SELECT d, "column", raw,
+         TRY_CAST(NULLIF(regexp_extract(raw, '-?[0-9]+\\.?[0-9]*', 0), '') AS FLOAT) AS c
+  FROM long
+)
+SELECT d AS snapshot_date, "column",
+       count(*) FILTER (WHERE raw IS NOT NULL AND (TRY_CAST(raw AS FLOAT) IS NULL OR TRY_CAST(raw AS FLOAT) <> c))
+         AS n_cleaned,
+       count(*) FILTER (WHERE c IS NULL) AS n_null
+FROM cleaned
+GROUP BY d, "column"
+"""

@@ -32,6 +32,9 @@ CASES = [
     (jobs.duplicate_key_report_job, quality_sql.DUPLICATE_KEYS_PER_SOURCE),
     (jobs.distinct_customers_job, profiling_sql.DISTINCT_RAW_KEYS_PER_MONTH),
     (jobs.customer_overlap_job, profiling_sql.COMMON_KEYS_PER_MONTH),
+    (jobs.bronze_features_job, profiling_sql.BRONZE_ROWS_PER_SOURCE_AND_MONTH),
+    (jobs.join_coverage_by_month_job, profiling_sql.JOIN_COVERAGE_PER_MONTH),
+    (jobs.cleaning_audit_job, profiling_sql.CLEANING_AUDIT_PER_MONTH),
 ]
 
 
