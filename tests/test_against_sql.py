@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 
 from conftest import data_dir
-from creditmart.operators import loans_sql, profiling_sql, quality_sql
+from creditmart.operators import features_sql, loans_sql, profiling_sql, quality_sql
 from creditmart.plans import jobs
 from creditmart.sources import months_sql
 
@@ -35,6 +35,24 @@ CASES = [
     (jobs.bronze_features_job, profiling_sql.BRONZE_ROWS_PER_SOURCE_AND_MONTH),
     (jobs.join_coverage_by_month_job, profiling_sql.JOIN_COVERAGE_PER_MONTH),
     (jobs.cleaning_audit_job, profiling_sql.CLEANING_AUDIT_PER_MONTH),
+    (jobs.window_silver_features, features_sql.SILVER_FEATURE_ROWS),
+    (jobs.gold_features_job, features_sql.GOLD_FEATURE_ROWS),
+    (jobs.global_log_features_job, features_sql.GLOBAL_LOG_FEATURE_ROWS),
+    (jobs.bronze_csv_roundtrip_job, features_sql.BRONZE_ATTRIBUTE_ROWS),
+    (jobs.dataset_shape_job, profiling_sql.STAGE_SHAPES),
+    (jobs.missing_values_job, profiling_sql.MISSING_PER_COLUMN),
+    (jobs.missing_values_by_month_job, profiling_sql.MISSING_PER_MONTH_AND_COLUMN),
+    (jobs.outlier_rule_attrition_job, profiling_sql.RULE_FAILURES_PER_MONTH),
+    (jobs.categorical_cardinality_job, profiling_sql.DISTINCT_VALUES_PER_TEXT_COLUMN),
+    (jobs.top_values_job, profiling_sql.TOP_TEN_VALUES),
+    (jobs.describe_numeric_job, profiling_sql.NUMERIC_SUMMARY),
+    (jobs.feature_drift_by_month_job, profiling_sql.NUMERIC_SUMMARY_PER_MONTH),
+    (jobs.feature_histograms_job, profiling_sql.SILVER_HISTOGRAMS),
+    (jobs.transformed_histograms_job, profiling_sql.TRANSFORMED_HISTOGRAMS),
+    (jobs.correlation_pairwise_job, profiling_sql.PAIRWISE_CORRELATIONS),
+    (jobs.correlation_complete_rows_job, profiling_sql.COMPLETE_ROW_CORRELATIONS),
+    (jobs.store_inspection_job, profiling_sql.GOLD_STORE_SIZES),
+    (jobs.backfill_job, profiling_sql.STORE_ROWS_PER_MONTH),
 ]
 
 
@@ -42,7 +60,7 @@ def norm(v):
     if v is None or (isinstance(v, float) and math.isnan(v)):
         return None
     if isinstance(v, float):
-        return round(v, 6)
+        return v
     if isinstance(v, pd.Timestamp):
         v = v.to_pydatetime()
     if isinstance(v, dt.datetime):
@@ -51,6 +69,8 @@ def norm(v):
         return v.isoformat()
     if isinstance(v, dt.date):
         return v.isoformat()
+    if isinstance(v, list):
+        return tuple(norm(x) for x in v)
     return v
 
 
@@ -68,4 +88,25 @@ def test_matches_sql(spark, job, sql, scale):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     want = normalized(con.execute(sql).fetchall())
     got = normalized(job(spark, folder).collect())
-    assert got == want
+    assert same_rows(got, want)
+
+
+def _sort_key(row):
+    return (repr(tuple(None if isinstance(x, float) else x for x in row)),
+            tuple(x for x in row if isinstance(x, float)))
+
+
+def same_rows(got, want, rel=1e-9, abs_=1e-12) -> bool:
+    """Equal multisets of rows, floats compared within a relative or absolute tolerance."""
+    if len(got) != len(want):
+        return False
+    for g, w in zip(sorted(got, key=_sort_key), sorted(want, key=_sort_key)):
+        if len(g) != len(w):
+            return False
+        for x, y in zip(g, w):
+            if isinstance(x, float) and isinstance(y, float):
+                if not math.isclose(x, y, rel_tol=rel, abs_tol=abs_):
+                    return False
+            elif x != y:
+                return False
+    return True
