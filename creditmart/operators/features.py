@@ -3,16 +3,16 @@ bound, transform and settle them (gold).
 
 The join keys are the normalised customer key and the snapshot month, so a
 join never crosses months.  One placeholder key can own a large share of the
-clickstream; :func:`left_join_spread` detects such keys with a bounded
-aggregate and spreads their rows over several tasks instead of sending them
-all to one.
+clickstream; :func:`find_hot_keys` detects such keys with one bounded
+aggregate, and :func:`left_join_spread` spreads their rows over several
+tasks instead of sending them all to one.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditmart.functions import cleaning as cl
@@ -29,44 +29,52 @@ MAX_HOT_KEYS = 1_000
 SALT_BUCKETS = 32
 
 
-def hot_keys(df: DataFrame, keys: list[str], min_rows: int, limit: int = MAX_HOT_KEYS) -> DataFrame:
-    """Keys holding at least ``min_rows`` rows, as a small DataFrame (keys..., _hot).
+def find_hot_keys(sides: dict[str, DataFrame], keys: list[str], min_rows: int,
+                  limit: int = MAX_HOT_KEYS) -> dict[str, list[tuple]]:
+    """Per named DataFrame, the keys holding at least ``min_rows`` rows.
 
-    At most ``total_rows / min_rows`` keys can qualify and at most ``limit``
-    are kept, so the result is safe to broadcast.  It stays part of the
-    plan: Spark evaluates it once per query as a map-side-combined
-    aggregate of the key columns.
+    One job for all sides: key columns only, combined map-side before the
+    shuffle.  At most ``total_rows / min_rows`` keys can qualify and at most
+    ``limit`` per side are returned, so the result is small.
     """
-    return (
-        df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= min_rows)
-        .orderBy(F.desc("_n")).limit(limit).select(*keys, F.lit(True).alias("_hot"))
-    )
-
-
-def left_join_spread(left: DataFrame, right: DataFrame, keys: list[str],
-                     hot_key_rows: int | None = HOT_KEY_ROWS, salt_buckets: int = SALT_BUCKETS) -> DataFrame:
-    """``left`` LEFT OUTER JOIN ``right`` on ``keys`` that stays balanced on hot keys.
-
-    Right-side keys of at least ``hot_key_rows`` rows are hot.  A hot right
-    row gets a salt from a hash of the row (the same after a recomputed
-    task), and the matching left rows are replicated once per salt, so the
-    key's rows spread over ``salt_buckets`` tasks.  The join is on the keys
-    and the salt; a replicated left row whose salt bucket holds no right row
+    parts = [df.select(F.lit(name).alias("_side"), *keys) for name, df in sides.items()]
+    union = parts[0]
+    for part in parts[1:]:
+        union = union.unionByName(part)
+    counts = union.groupBy("_side", *keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= min_rows)
+    ranked = counts.withColumn("_r", F.row_number().over(Window.partitionBy("_side").orderBy(F.desc("_n"))))
+    found: dict[str, list[tuple]] = {name: [] for name in sides}
+    for row in ranked.where(F.col("_r") <= limit).collect():
+        found[row["_side"]].append(tuple(row[k] for k in keys))
+    return found
+
+
+def left_join_spread(left: DataFrame, right: DataFrame, keys: list[str], hot: list[tuple] | None = None,
+                     salt_buckets: int = SALT_BUCKETS) -> DataFrame:
+    """``left`` LEFT OUTER JOIN ``right`` on ``keys`` that stays balanced on ``hot`` keys.
+
+    Without hot keys this is a plain left join.  A right row of a hot key
+    gets a salt from a hash of the row (the same after a recomputed task),
+    and the matching left rows are replicated once per salt, so the key's
+    rows spread over ``salt_buckets`` tasks.  The join is on the keys and
+    the salt; a replicated left row whose salt bucket holds no right row
     produces a NULL-extended row, which is dropped because a hot key always
     has right rows.  Other keys use salt 0 and keep plain left-join
     semantics (no match keeps the row; NULL keys never match).
     """
-    if not hot_key_rows:
+    if not hot:
         return left.join(right, keys, "left")
-    hot = F.broadcast(hot_keys(right, keys, hot_key_rows))
+    key_schema = right.select(*keys).schema
+    # At most MAX_HOT_KEYS rows: a bounded broadcast.
+    hot_df = F.broadcast(left.sparkSession.createDataFrame(hot, key_schema).withColumn("_hot", F.lit(True)))
     is_hot = F.coalesce(F.col("_hot"), F.lit(False))
-    r = right.join(hot, keys, "left").select(
+    r = right.join(hot_df, keys, "left").select(
         *right.columns,
         F.when(is_hot, F.pmod(F.xxhash64(*right.columns), F.lit(salt_buckets))).otherwise(F.lit(0)).alias("_salt"),
         F.lit(True).alias("_matched"),
     )
     all_salts = F.sequence(F.lit(0), F.lit(salt_buckets - 1)).cast("array<bigint>")
-    l_ = left.join(hot, keys, "left").select(
+    l_ = left.join(hot_df, keys, "left").select(
         *left.columns, is_hot.alias("_left_hot"),
         F.explode(F.when(is_hot, all_salts).otherwise(F.array(F.lit(0).cast("bigint")))).alias("_salt"),
     )
@@ -95,8 +103,9 @@ def join_feature_sources(attributes: DataFrame, financials: DataFrame, clickstre
     a = prepare_attributes(attributes)
     f = prepare_source(financials)
     c = prepare_source(clickstream)
-    af = left_join_spread(a, f, JOIN_KEYS, hot_key_rows)
-    return left_join_spread(af, c, JOIN_KEYS, hot_key_rows)
+    hot = find_hot_keys({"f": f, "c": c}, JOIN_KEYS, hot_key_rows) if hot_key_rows else {}
+    af = left_join_spread(a, f, JOIN_KEYS, hot.get("f"))
+    return left_join_spread(af, c, JOIN_KEYS, hot.get("c"))
 
 
 def clean_features(joined: DataFrame) -> DataFrame:

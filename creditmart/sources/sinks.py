@@ -18,6 +18,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from creditmart.sources.paths import list_children
+
 
 @dataclass
 class WriteResult:
@@ -31,9 +33,13 @@ def _partition_path(path: str, month: dt.date) -> str:
 
 
 def _empty_months(df: DataFrame, path: str, months: list[dt.date], fmt: str, options: dict) -> None:
+    """Replace each listed month that has a partition folder by an empty partition."""
     spark = df.sparkSession
+    present = {name.split("=", 1)[1] for name in list_children(spark, path) if name.startswith("snapshot_date=")}
     empty = spark.createDataFrame([], df.drop("snapshot_date").schema)
     for month in months:
+        if month.isoformat() not in present:
+            continue
         (empty.coalesce(1).write.mode("overwrite").format(fmt).options(**options)
          .save(_partition_path(path, month)))
 
