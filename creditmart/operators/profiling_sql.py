@@ -328,3 +328,23 @@ UNION ALL SELECT 'silver_features', snapshot_date, count(*) FROM ({SILVER_FEATUR
 UNION ALL SELECT 'gold_labels', snapshot_date, count(*) FROM ({GOLD_LABEL_ROWS}) GROUP BY snapshot_date
 UNION ALL SELECT 'gold_features', snapshot_date, count(*) FROM ({GOLD_FEATURE_ROWS}) GROUP BY snapshot_date
 """
+
+# Gaussian kernel density of each transformed numeric column on 200 points from its min to max.
+DENSITY_CURVES = f"""
+WITH src AS ({GLOBAL_LOG_FEATURE_ROWS}),
+{_long_numeric("src", TRANSFORMED_NUMERIC, finite=True)},
+params AS (
+  SELECT "column", count(*) AS n, stddev_samp(v) AS s, min(v) AS xmin, max(v) AS xmax
+  FROM vals GROUP BY "column"
+  HAVING count(*) >= 2 AND stddev_samp(v) > 0
+), grid AS (
+  SELECT "column", n, s * pow(CAST(n AS DOUBLE), -0.2) AS h, xmin, xmax, CAST(unnest(range(200)) AS INTEGER) AS k
+  FROM params
+), points AS (
+  SELECT "column", n, h, k, xmin + k * (xmax - xmin) / 199 AS x FROM grid
+)
+SELECT points."column", k, x,
+       sum(exp(-0.5 * ((x - v) / h) * ((x - v) / h))) / (n * h * sqrt(2 * pi())) AS density
+FROM points JOIN vals USING ("column")
+GROUP BY points."column", k, x, n, h
+"""

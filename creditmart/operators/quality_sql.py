@@ -107,3 +107,49 @@ DUPLICATE_KEYS_PER_SOURCE = " UNION ALL ".join(
         for t in ("customer_attributes", "customer_financials", "feature_clickstream")
     ]
 )
+
+# Each distinct loan-product list text with its de-duplicated items (first occurrence order) and row count.
+PARSED_LOAN_TYPES = r"""
+WITH counts AS (
+  SELECT Type_of_Loan, count(*) AS n_rows FROM customer_financials GROUP BY Type_of_Loan
+), items AS (
+  SELECT Type_of_Loan, n_rows,
+         list_filter(list_transform(string_split(regexp_replace(lower(Type_of_Loan), '\s+and\s+', ',', 'g'), ','),
+                                    lambda x: trim(x)),
+                     lambda x: x <> '' AND x <> 'not specified') AS _items
+  FROM counts
+)
+SELECT Type_of_Loan, list_filter(_items, lambda x, i: list_position(_items, x) = i) AS Loan_Types,
+       coalesce(len(list_filter(_items, lambda x, i: list_position(_items, x) = i)), 0) AS Num_Loan_Types, n_rows
+FROM items
+"""
+
+_EXPECTED = {
+    "loan_daily": ["loan_id", "Customer_ID", "loan_start_date", "tenure", "installment_num", "loan_amt", "due_amt",
+                   "paid_amt", "overdue_amt", "balance", "snapshot_date"],
+    "customer_attributes": ["Customer_ID", "Name", "Age", "SSN", "Occupation", "snapshot_date"],
+    "customer_financials": ["Customer_ID", "Annual_Income", "Monthly_Inhand_Salary", "Num_Bank_Accounts",
+                            "Num_Credit_Card", "Interest_Rate", "Num_of_Loan", "Type_of_Loan", "Delay_from_due_date",
+                            "Num_of_Delayed_Payment", "Changed_Credit_Limit", "Num_Credit_Inquiries", "Credit_Mix",
+                            "Outstanding_Debt", "Credit_Utilization_Ratio", "Credit_History_Age",
+                            "Payment_of_Min_Amount", "Total_EMI_per_month", "Amount_invested_monthly",
+                            "Payment_Behaviour", "Monthly_Balance", "snapshot_date"],
+    "feature_clickstream": ["Customer_ID", "snapshot_date"] + [f"fe_{i}" for i in range(1, 21)],
+}
+
+# Every expected column of every raw source: present or not, and its stored type in short form.
+EXPECTED_COLUMN_CHECK = """
+WITH expected AS (
+""" + "\n  UNION ALL ".join(
+    f"SELECT '{t}' AS source, '{c}' AS \"column\"" for t, cols in _EXPECTED.items() for c in cols
+) + """
+), stored AS (
+  SELECT table_name AS source, column_name AS "column", data_type FROM information_schema.columns
+)
+SELECT e.source, e."column", s.data_type IS NOT NULL AS present,
+       CASE s.data_type WHEN 'VARCHAR' THEN 'string' WHEN 'INTEGER' THEN 'int' WHEN 'BIGINT' THEN 'bigint'
+                        WHEN 'DOUBLE' THEN 'double' WHEN 'FLOAT' THEN 'float' WHEN 'DATE' THEN 'date'
+                        WHEN 'TIMESTAMP WITH TIME ZONE' THEN 'timestamp' WHEN 'TIMESTAMP' THEN 'timestamp_ntz'
+                        ELSE lower(s.data_type) END AS found_type
+FROM expected e LEFT JOIN stored s ON s.source = e.source AND s."column" = e."column"
+"""

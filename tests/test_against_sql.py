@@ -53,6 +53,9 @@ CASES = [
     (jobs.correlation_complete_rows_job, profiling_sql.COMPLETE_ROW_CORRELATIONS),
     (jobs.store_inspection_job, profiling_sql.GOLD_STORE_SIZES),
     (jobs.backfill_job, profiling_sql.STORE_ROWS_PER_MONTH),
+    (jobs.loan_type_parsing_job, quality_sql.PARSED_LOAN_TYPES),
+    (jobs.source_schema_check_job, quality_sql.EXPECTED_COLUMN_CHECK),
+    (jobs.density_curves_job, profiling_sql.DENSITY_CURVES),
 ]
 
 
