@@ -19,6 +19,27 @@ from creditmart.operators.statistics import exact_quantiles, long_values, missin
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
 
+# --- column selection -------------------------------------------------------------------------
+
+_NUMERIC_TYPES = ("tinyint", "smallint", "int", "bigint", "float", "double")
+
+
+def select_by_type(df: DataFrame, kind: str, exclude: tuple[str, ...] = ()) -> list[str]:
+    """Column names of one kind, from the schema: 'numeric', 'categorical' (text) or 'log' (``*_log``)."""
+    names = []
+    for f in df.schema.fields:
+        t = f.dataType.simpleString()
+        if f.name in exclude:
+            continue
+        if kind == "numeric" and (t in _NUMERIC_TYPES or t.startswith("decimal")):
+            names.append(f.name)
+        elif kind == "categorical" and t == "string":
+            names.append(f.name)
+        elif kind == "log" and f.name.endswith("_log"):
+            names.append(f.name)
+    return names
+
+
 # --- shape and missing values ---------------------------------------------------------
 
 

@@ -107,6 +107,17 @@ def read_csv_strings(spark: SparkSession, path: str, schema: StructType) -> Data
     )
 
 
+def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """Headed CSV with doubled-quote escaping; types inferred only when no schema is given.
+
+    Inference costs an extra pass over the files, and a column's inferred
+    type can change from one file to the next, so jobs pass a schema.
+    """
+    reader = spark.read.option("header", True).option("escape", '"').option("multiLine", True)
+    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
+    return reader.csv(path)
+
+
 def snapshot_from_path(df: DataFrame) -> DataFrame:
     """Add snapshot_date from the last YYYY_MM_DD in each row's file path."""
     path = F.col("_metadata.file_path")

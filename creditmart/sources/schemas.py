@@ -203,6 +203,23 @@ TRANSFORMED_NUMERIC = SILVER_NUMERIC + [f"{c}_log" for c in LOG_FEATURES] + ["Mo
 COLLINEARITY_FEATURES = [c for c in TRANSFORMED_NUMERIC if c not in COLLINEAR_DROP]
 
 
+def enforce_types(df, schema: StructType, lenient: bool = False):
+    """Cast the columns named in ``schema`` to their types with ``try_cast``.
+
+    Strict mode (``lenient=False``) requires every column and raises on a
+    missing one; lenient mode skips absent columns.  Columns not in the
+    schema pass through unchanged.  Unreadable values become NULL whatever
+    the session's ANSI setting.
+    """
+    from pyspark.sql import functions as F
+
+    missing = [f.name for f in schema.fields if f.name not in df.columns]
+    if missing and not lenient:
+        raise ValueError(f"missing columns: {missing}")
+    casts = {f.name: F.col(f.name).try_cast(f.dataType) for f in schema.fields if f.name in df.columns}
+    return df.withColumns(casts)
+
+
 def simple_type(data_type) -> str:
     """Spark's short type name: string, int, double, date, timestamp, ..."""
     return data_type.simpleString()

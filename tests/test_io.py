@@ -84,3 +84,42 @@ def test_plans_stay_in_the_jvm_and_prune(spark, work_dir):
     assert "PartitionFilters: [" in plan_text(one) and "snapshot_date" in plan_text(one).split("PartitionFilters")[1]
     feature_plan = plan_text(jobs.window_feature_source(spark, src, "customer_attributes"))
     assert "GreaterThanOrEqual(snapshot_date,2023-01-01)" in feature_plan
+
+
+def test_read_csv_with_and_without_inference(spark, work_dir):
+    path = f"{work_dir}/plain.csv"
+    with open(path, "w") as out:
+        out.write('id,amount,name\n1,2.5,"Smith, ""J"""\n2,,x\n')
+    inferred = readers.read_csv(spark, path)
+    assert [f.dataType.simpleString() for f in inferred.schema.fields] == ["int", "double", "string"]
+    typed = readers.read_csv(spark, path, schemas.StructType([
+        schemas.StructField(c, schemas.StringType()) for c in ("id", "amount", "name")]))
+    assert sorted(tuple(r) for r in typed.collect()) == [("1", "2.5", 'Smith, "J"'), ("2", None, "x")]
+
+
+def test_enforce_types(spark, ansi):
+    df = spark.createDataFrame([("7", "x", "2023-01-01", "keep")], "a string, b string, d string, other string")
+    target = schemas.StructType([schemas.StructField("a", schemas.IntegerType()),
+                                 schemas.StructField("b", schemas.IntegerType()),
+                                 schemas.StructField("d", schemas.DateType()),
+                                 schemas.StructField("absent", schemas.FloatType())])
+    out = schemas.enforce_types(df, target, lenient=True)
+    assert tuple(out.first()) == (7, None, D, "keep")
+    with pytest.raises(ValueError):
+        schemas.enforce_types(df, target)
+
+
+def test_select_by_type(spark):
+    from creditmart.operators.profiling import select_by_type
+
+    silver = jobs.window_silver_features(spark, data_dir("sf0.001"))
+    assert select_by_type(silver, "numeric") == schemas.SILVER_NUMERIC
+    assert select_by_type(silver, "categorical", ("Customer_ID",)) == [
+        "Occupation", "Type_of_Loan", "Credit_Mix", "Payment_of_Min_Amount", "Payment_Behaviour"]
+    assert select_by_type(feat_global(silver), "log") == [f"{c}_log" for c in schemas.LOG_FEATURES] + ["Monthly_Balance_log"]
+
+
+def feat_global(silver):
+    from creditmart.operators.features import global_log_features
+
+    return global_log_features(silver)
