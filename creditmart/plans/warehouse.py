@@ -41,6 +41,8 @@ STORES = [
     Store("gold_features", "gold", "gold/feature_store", schemas.GOLD_FEATURES),
 ]
 STORE_BY_NAME = {s.name: s for s in STORES}
+# Stores whose rows come out of a shuffle that mixes months within a task.
+MONTH_MIXING_STORES = {"silver_features"}
 LAYERS = ["bronze", "silver", "gold"]
 
 # Bronze feature stores and the raw table each copies.
@@ -96,7 +98,17 @@ class Warehouse:
     # --- writes ------------------------------------------------------------------
 
     def write(self, store: str, rows: DataFrame, months: list[dt.date]) -> WriteResult:
-        return write_months(rows, self.path(store), months)
+        """Replace ``months`` of a store.
+
+        Most stores are narrow transforms of month-partitioned reads (or, for
+        bronze, of raw files that arrive roughly in load order), so each task
+        touches few months and a shuffle before the write would only add
+        I/O.  Silver feature rows come out of a shuffle join keyed by
+        customer, which mixes months in every task; they are rebalanced by
+        month first so each month gets few, well-sized files.
+        """
+        rebalance = store in MONTH_MIXING_STORES
+        return write_months(rows, self.path(store), months, rebalance=rebalance)
 
     def build(self, store: str, months: list[dt.date], rebuilt: list[dt.date] | None = None) -> WriteResult:
         """Rebuild ``months`` of one store (rows only for ``rebuilt`` months, if given).
@@ -127,7 +139,7 @@ class Warehouse:
         try:
             result = self.write("silver_features", feat.clean_features(joined), months)
             audit = feat.cleaning_audit(joined)
-            write_months(audit, f"{self.root}/silver/features_audit", months)
+            write_months(audit, f"{self.root}/silver/features_audit", months, rebalance=False)
         finally:
             joined.unpersist()
         return result
