@@ -174,10 +174,3 @@ def serve_requests(spark: SparkSession, sources_dir: str, root: str, requests: D
     )
     served.write.mode("append").parquet(f"{wh.root}/_served_requests")
     return spark.read.parquet(f"{wh.root}/_served_requests")
-
-
-def month_spine_of(requests: DataFrame) -> DataFrame:
-    """Requested months as a DataFrame (request_id, snapshot_date)."""
-    from creditmart.sources.months import month_spine
-
-    return month_spine(requests)

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
 from creditmart.operators import features as feat
 from creditmart.operators import loans
@@ -53,6 +53,12 @@ BRONZE_FEATURE_SOURCES = {
 }
 
 
+AUDIT_SCHEMA = StructType([
+    StructField("column", StringType()), StructField("n_cleaned", LongType()),
+    StructField("n_null", LongType()), StructField("snapshot_date", DateType()),
+])
+
+
 class Warehouse:
     """Paths of the stores under one root folder."""
 
@@ -144,14 +150,10 @@ class Warehouse:
             joined.unpersist()
         return result
 
-    def read_audit(self) -> DataFrame:
-        from pyspark.sql.types import LongType, StringType, StructField, DateType
-
-        schema = StructType([
-            StructField("column", StringType()), StructField("n_cleaned", LongType()),
-            StructField("n_null", LongType()), StructField("snapshot_date", DateType()),
-        ])
-        return readers.read_store(self.spark, f"{self.root}/silver/features_audit", schema)
+    def read_audit(self, months: list[dt.date] | None = None) -> DataFrame:
+        """Cleaning audit written with the silver feature store (snapshot_date, column, n_cleaned, n_null)."""
+        return readers.read_store(self.spark, f"{self.root}/silver/features_audit", AUDIT_SCHEMA, months).select(
+            "snapshot_date", "column", "n_cleaned", "n_null")
 
     # --- reports -----------------------------------------------------------------
 

@@ -45,6 +45,17 @@ def test_range_backfill_equals_single_months_and_rerun(spark, work_dir):
     assert rows(whole.read("gold_features")) == before
 
 
+def test_audit_written_with_silver_features(spark, work_dir):
+    from creditmart.operators.features import cleaning_audit
+
+    src = data_dir("odd")
+    bf.backfill(spark, src, f"{work_dir}/wh", "2023-06-01", "2023-08-01", resume=False,
+                stores=["bronze_attributes", "bronze_financials", "bronze_clickstream", "silver_features"])
+    wh = Warehouse(spark, f"{work_dir}/wh", src)
+    assert rows(wh.read_audit()) == rows(cleaning_audit(wh.feature_join(M)))
+    assert wh.read_audit().count() == 3 * 16
+
+
 def test_rebuild_of_emptied_month_and_untouched_others(spark, work_dir):
     src = data_dir("sf0.001")
     root = f"{work_dir}/wh"
