@@ -415,7 +415,8 @@ def feature_eda_report_job(spark: SparkSession, sources_dir: str) -> DataFrame:
     """Whole exploratory profile of the silver feature store in one long table.
 
     (section, column, metric, value, label): shape, types, missing values,
-    numeric summaries, cardinalities, top categories and collinearity.
+    numeric summaries, cardinalities, top categories, 30-bin histograms,
+    pairwise correlations of the transformed features, and VIF.
     """
     silver = stored_silver_features(spark, sources_dir)
     transformed = feat.global_log_features(silver)
@@ -442,6 +443,11 @@ def feature_eda_report_job(spark: SparkSession, sources_dir: str) -> DataFrame:
     tops = profiling.top_values(silver, ["Occupation", "Type_of_Loan", "Credit_Mix", "Payment_of_Min_Amount",
                                          "Payment_Behaviour"], ["Loan_Types"])
     add(tops, "top_values", "column", F.concat(F.lit("rank_"), F.col("rank").cast("string")), "n", "value")
+    hist = profiling.histograms(silver, schemas.SILVER_NUMERIC)
+    add(hist.withColumn("range", F.format_string("[%s, %s)", "lo", "hi")), "histogram", "column",
+        F.concat(F.lit("bin_"), F.col("bin").cast("string")), "n", "range")
+    corr = collinearity.correlation_matrix(transformed, schemas.TRANSFORMED_NUMERIC)
+    add(corr, "correlation", "a", F.col("b"), "r")
     add(collinearity.vif(transformed, schemas.COLLINEARITY_FEATURES), "vif", "feature", "vif", "vif")
     out = parts[0]
     for p in parts[1:]:

@@ -188,3 +188,20 @@ def test_distinct_keys_approx(spark):
     sources = {"s": df.where("src = 's'"), "t": df.where("src = 't'")}
     got = {r["source"]: r["n_customers"] for r in profiling.distinct_keys_by_month(sources, approximate=True).collect()}
     assert abs(got["s"] - 3000) <= 0.05 * 3000 and got["t"] == 40
+
+
+def test_feature_eda_report_sections(spark):
+    from conftest import data_dir
+    from creditmart.plans import jobs
+
+    folder = data_dir("sf0.001")
+    report = jobs.feature_eda_report_job(spark, folder)
+    sizes = {r["section"]: r["count"] for r in report.groupBy("section").count().collect()}
+    assert sizes == {"shape": 3, "types": 46, "missing": 46, "describe": 38 * 8, "cardinality": 7,
+                     "histogram": 38 * 30, "correlation": 45 * 45, "vif": 39,
+                     "top_values": sizes["top_values"]}
+    missing = {r["column"]: r["value"] for r in report.where("section = 'missing'").collect()}
+    direct = {r["column"]: r["n_missing"] for r in jobs.missing_values_job(spark, folder).collect()}
+    assert missing == direct
+    vifs = {r["column"]: r["value"] for r in report.where("section = 'vif'").collect()}
+    assert vifs.keys() == {r["feature"] for r in jobs.vif_job(spark, folder).collect()}
