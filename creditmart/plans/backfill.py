@@ -8,52 +8,41 @@ import uuid
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from creditmart.plans.warehouse import LAYERS, STORES, Warehouse
 from creditmart.sources.months import month_list
-from creditmart.sources.paths import list_children, path_exists
+from creditmart.sources.paths import list_children, path_exists, touch
 from creditmart.sources.sinks import WriteResult
 
-MARKER_SCHEMA = StructType([StructField("run_id", StringType()), StructField("finished_at", StringType())])
-
-
 class Progress:
-    """Completion markers of a backfill run, kept beside the stores.
+    """Completion markers of backfill runs, kept beside the stores.
 
-    A marker is a tiny JSON data set written through Spark's commit protocol
-    after a store's write has committed, so a marker never claims a store
-    whose write did not finish.
+    Each run of a month range gets an id; a run marker named by its start
+    time and id records the run, and an empty file named by run id and store
+    is created after that store's write has committed.  Markers are never
+    rewritten or removed: resuming picks the latest run of the range and
+    skips the stores it has marked.
     """
 
     def __init__(self, wh: Warehouse, start: dt.date, end: dt.date):
         self.spark = wh.spark
         self.base = f"{wh.root}/_progress/{start.isoformat()}_{end.isoformat()}"
 
-    def _read(self, name: str) -> str | None:
-        path = f"{self.base}/{name}"
-        if not path_exists(self.spark, path):
-            return None
-        rows = self.spark.read.schema(MARKER_SCHEMA).json(path).collect()
-        return rows[0]["run_id"] if rows else None
-
-    def _write(self, name: str, run_id: str) -> None:
-        row = [(run_id, dt.datetime.now(dt.timezone.utc).isoformat())]
-        (self.spark.createDataFrame(row, MARKER_SCHEMA).coalesce(1)
-         .write.mode("overwrite").json(f"{self.base}/{name}"))
-
     def start(self, resume: bool) -> str:
-        current = self._read("run") if resume else None
-        if current is None:
-            current = uuid.uuid4().hex
-            self._write("run", current)
-        return current
+        if resume:
+            runs = sorted(list_children(self.spark, f"{self.base}/runs"))
+            if runs:
+                return runs[-1].split("_", 1)[1]
+        run_id = uuid.uuid4().hex
+        stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d%H%M%S%f")
+        touch(self.spark, f"{self.base}/runs/{stamp}_{run_id}")
+        return run_id
 
     def done(self, store: str, run_id: str) -> bool:
-        return self._read(store) == run_id
+        return path_exists(self.spark, f"{self.base}/{run_id}/{store}")
 
     def mark(self, store: str, run_id: str) -> None:
-        self._write(store, run_id)
+        touch(self.spark, f"{self.base}/{run_id}/{store}")
 
 
 def backfill(spark: SparkSession, sources_dir: str, root: str, start: str, end: str,
