@@ -6,14 +6,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # 'YYYY-MM-DD', optionally followed by a space and a time of day.
-SNAPSHOT_TEXT = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})( [0-9]{1,2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?)?$"
+SNAPSHOT_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{1,2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?)?$"
 
 
 def parse_snapshot_text(c: Column | str) -> Column:
-    """Date of a snapshot text; the time of day is dropped, other forms give NULL."""
+    """Date of a snapshot text; the time of day is dropped, other forms give NULL.
+
+    One anchored match validates the whole text; the date is then read from
+    its first ten characters, so no capture group is extracted per row.
+    """
     c = F.col(c) if isinstance(c, str) else c
-    day = F.regexp_extract(c, SNAPSHOT_TEXT, 1)
-    return F.when(day != "", F.try_to_date(day, "yyyy-MM-dd"))
+    return F.when(c.rlike(SNAPSHOT_TEXT), F.try_to_date(F.substring(c, 1, 10), "yyyy-MM-dd"))
 
 
 def parse_iso_date(c: Column | str) -> Column:
