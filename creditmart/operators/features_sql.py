@@ -55,8 +55,12 @@ _SELECT = ",\n  ".join(
     + [f"{_LOAN_TYPES} AS Loan_Types", f"coalesce(len({_LOAN_TYPES}), 0) AS Num_Loan_Types", "snapshot_date"]
 )
 
-# Silver feature rows of the 2023-01-01 .. 2024-12-01 window (46 columns).
-SILVER_FEATURE_ROWS = f"""
+def silver_feature_rows(month_predicate: str) -> str:
+    """Silver feature rows of the attribute months meeting a predicate on ``d`` (the parsed date)."""
+    return _SILVER_FEATURE_ROWS.replace("{months}", month_predicate)
+
+
+_SILVER_FEATURE_ROWS = f"""
 WITH a AS (
   SELECT trim(lower(Customer_ID)) AS k, {feature_date('snapshot_date')} AS d, Age, Occupation
   FROM customer_attributes
@@ -72,7 +76,7 @@ WITH a AS (
   SELECT a.k AS Customer_ID, a.d AS snapshot_date, a.Age, a.Occupation,
          f.* EXCLUDE (k, d), c.* EXCLUDE (k, d)
   FROM a LEFT JOIN f ON a.k = f.k AND a.d = f.d LEFT JOIN c ON a.k = c.k AND a.d = c.d
-  WHERE a.d BETWEEN DATE '2023-01-01' AND DATE '2024-12-01' AND day(a.d) = 1
+  WHERE {{months}}
 ), itemized AS (
   SELECT *, {_LOAN_ITEMS} AS _items FROM joined
 )
@@ -81,6 +85,9 @@ SELECT
 FROM itemized
 """
 
+# Silver feature rows of the 2023-01-01 .. 2024-12-01 window (46 columns).
+SILVER_FEATURE_ROWS = silver_feature_rows("a.d BETWEEN DATE '2023-01-01' AND DATE '2024-12-01' AND day(a.d) = 1")
+
 # The plausibility bounds of the gold layer as one SQL predicate; NULL fails.
 BOUNDS_PREDICATE = " AND ".join([
     "coalesce(Age BETWEEN 18 AND 100, false)",
@@ -140,9 +147,13 @@ def _ratio(num: str, den: str) -> str:
     return f"CASE WHEN {den} > 0 THEN CAST({num} AS DOUBLE) / CAST({den} AS DOUBLE) ELSE 0.0 END"
 
 
-# Gold feature rows: bounds, logs (balance shifted by its month's minimum), ratios, drops, settled categories.
-GOLD_FEATURE_ROWS = f"""
-WITH silver AS ({SILVER_FEATURE_ROWS}),
+def gold_feature_rows(silver_sql: str) -> str:
+    """Gold feature rows of the silver rows a query gives."""
+    return _GOLD_FEATURE_ROWS.replace("{silver}", silver_sql)
+
+
+_GOLD_FEATURE_ROWS = f"""
+WITH silver AS ({{silver}}),
 kept AS (SELECT * FROM silver WHERE {BOUNDS_PREDICATE}),
 m AS (SELECT snapshot_date, min(Monthly_Balance) AS mb FROM kept GROUP BY snapshot_date)
 SELECT
@@ -159,6 +170,9 @@ SELECT
 FROM kept JOIN m ON kept.snapshot_date = m.snapshot_date
 """
 
+# Gold feature rows: bounds, logs (balance shifted by its month's minimum), ratios, drops, settled categories.
+GOLD_FEATURE_ROWS = gold_feature_rows(SILVER_FEATURE_ROWS)
+
 SILVER_NUMERIC = (["Age", "Annual_Income", "Monthly_Inhand_Salary", "Num_Bank_Accounts", "Num_Credit_Card",
                    "Interest_Rate", "Num_of_Loan", "Delay_from_due_date", "Num_of_Delayed_Payment",
                    "Changed_Credit_Limit", "Num_Credit_Inquiries", "Outstanding_Debt", "Credit_Utilization_Ratio",

@@ -3,15 +3,23 @@
 Amounts go through FLOAT as in the silver store, and divide as DOUBLE.
 """
 
-# Silver loan rows of the 2023-01-01 .. 2024-12-01 window with mob, arrears, first missed date and dpd.
-SILVER_LOAN_ROWS = """
+# Exact first-of-month dates of the 2023-01-01 .. 2024-12-01 window.
+WINDOW_MONTHS = "snapshot_date BETWEEN DATE '2023-01-01' AND DATE '2024-12-01' AND day(snapshot_date) = 1"
+
+
+def silver_loan_rows(month_predicate: str) -> str:
+    """Silver loan rows (mob, arrears, first missed date, dpd) of the loan rows meeting a predicate."""
+    return _SILVER_LOAN_ROWS.replace("{months}", month_predicate)
+
+
+_SILVER_LOAN_ROWS = """
 WITH typed AS (
   SELECT loan_id, Customer_ID, loan_start_date, tenure, installment_num,
          CAST(loan_amt AS FLOAT) AS loan_amt, CAST(due_amt AS FLOAT) AS due_amt,
          CAST(paid_amt AS FLOAT) AS paid_amt, CAST(overdue_amt AS FLOAT) AS overdue_amt,
          CAST(balance AS FLOAT) AS balance, snapshot_date, loaded_at
   FROM loan_daily
-  WHERE snapshot_date BETWEEN DATE '2023-01-01' AND DATE '2024-12-01' AND day(snapshot_date) = 1
+  WHERE {months}
 ), missed AS (
   SELECT *, installment_num AS mob,
          TRY_CAST(ceil(CAST(overdue_amt AS DOUBLE) / NULLIF(CAST(due_amt AS DOUBLE), 0)) AS INTEGER) AS im
@@ -33,17 +41,26 @@ SELECT *, CAST(CASE WHEN overdue_amt > 0 THEN date_diff('day', first_missed_date
 FROM dated
 """
 
+# Silver loan rows of the window with mob, arrears, first missed date and dpd.
+SILVER_LOAN_ROWS = silver_loan_rows(WINDOW_MONTHS)
+
+
+def gold_label_rows(month_predicate: str) -> str:
+    """Label rows (month on book 6, 30 days past due) of the loan rows meeting a predicate."""
+    return f"""
+SELECT loan_id, Customer_ID, CASE WHEN dpd >= 30 THEN 1 ELSE 0 END AS label, '30dpd_6mob' AS label_def, snapshot_date
+FROM ({silver_loan_rows(month_predicate)})
+WHERE mob = 6
+"""
+
+
 # Silver loan rows of the month 2024-06-01.
 SILVER_LOAN_ROWS_OF_ONE_MONTH = f"""
 SELECT * FROM ({SILVER_LOAN_ROWS}) WHERE snapshot_date = DATE '2024-06-01'
 """
 
 # Label rows: silver rows at month on book 6, labelled 1 when 30 or more days past due.
-GOLD_LABEL_ROWS = f"""
-SELECT loan_id, Customer_ID, CASE WHEN dpd >= 30 THEN 1 ELSE 0 END AS label, '30dpd_6mob' AS label_def, snapshot_date
-FROM ({SILVER_LOAN_ROWS})
-WHERE mob = 6
-"""
+GOLD_LABEL_ROWS = gold_label_rows(WINDOW_MONTHS)
 
 # Label rows of every month but 2024-06-01.
 GOLD_LABEL_ROWS_WITHOUT_ONE_MONTH = f"""

@@ -9,7 +9,7 @@ import pytest
 
 from conftest import data_dir
 from creditmart.operators import features_sql, loans_sql, profiling_sql, quality_sql
-from creditmart.plans import jobs
+from creditmart.plans import jobs, requests_sql
 from creditmart.sources import months_sql
 
 TABLES = ["loan_daily", "customer_attributes", "customer_financials", "feature_clickstream", "backfill_requests"]
@@ -56,6 +56,7 @@ CASES = [
     (jobs.loan_type_parsing_job, quality_sql.PARSED_LOAN_TYPES),
     (jobs.source_schema_check_job, quality_sql.EXPECTED_COLUMN_CHECK),
     (jobs.density_curves_job, profiling_sql.DENSITY_CURVES),
+    (jobs.run_backfill_requests_job, requests_sql.STORE_ROWS_AFTER_REQUESTS),
 ]
 
 
