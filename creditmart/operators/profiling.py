@@ -162,24 +162,35 @@ GRID_POINTS = 200
 _SQRT_2PI = math.sqrt(2 * math.pi)
 
 
-def _kernel_sums(weighted: DataFrame, params: DataFrame, points: int) -> DataFrame:
+# Grid points per aggregate: keeps each aggregate's output under Spark's
+# whole-stage code generation field limit (100 by default).
+GRID_CHUNK = 50
+
+
+def _kernel_sums(weighted: DataFrame, params: DataFrame, points: int, chunk: int = GRID_CHUNK) -> DataFrame:
     """Sum of count * exp(-((x_k - v) / h)^2 / 2) for every grid point, per column.
 
     ``weighted`` holds (column, v, c).  Each grid point is one aggregate
-    expression, so a task folds its rows into ``points`` partial sums per
-    column and only those cross the network.
+    expression, so a task folds its rows into partial sums per column and
+    only those cross the network; the grid is split into chunks of ``chunk``
+    points so every aggregate stays inside generated code.
     """
     joined = weighted.join(F.broadcast(params), "column")
     step = (F.col("xmax") - F.col("xmin")) / (points - 1)
-    sums = []
-    for k in range(points):
-        x = F.col("xmin") + F.lit(k) * step
-        z = (x - F.col("v")) / F.col("h")
-        sums.append(F.sum(F.col("c") * F.exp(F.lit(-0.5) * z * z)).alias(f"s{k}"))
-    agg = joined.groupBy("column").agg(*sums)
-    out = agg.join(F.broadcast(params), "column").select(
-        "column", "n", "h", "xmin", "xmax",
-        F.posexplode(F.array(*[F.col(f"s{k}") for k in range(points)])).alias("k", "s"))
+    parts = []
+    for first in range(0, points, chunk):
+        ks = list(range(first, min(points, first + chunk)))
+        sums = []
+        for k in ks:
+            z = (F.col("xmin") + F.lit(k) * step - F.col("v")) / F.col("h")
+            sums.append(F.sum(F.col("c") * F.exp(F.lit(-0.5) * z * z)).alias(f"s{k}"))
+        agg = joined.groupBy("column").agg(*sums)
+        parts.append(agg.select("column", F.inline(F.array(*[
+            F.struct(F.lit(k).alias("k"), F.col(f"s{k}").alias("s")) for k in ks]))))
+    sums_long = parts[0]
+    for part in parts[1:]:
+        sums_long = sums_long.unionByName(part)
+    out = sums_long.join(F.broadcast(params), "column")
     return out.select(
         "column", F.col("k").cast("int").alias("k"),
         (F.col("xmin") + F.col("k") * (F.col("xmax") - F.col("xmin")) / (points - 1)).alias("x"),
