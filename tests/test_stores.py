@@ -145,3 +145,18 @@ def test_serving_requests_matches_one_by_one(spark, work_dir):
         assert rows(planned.read(store)) == rows(brute.read(store))
     bf.serve_requests(spark, src, f"{work_dir}/planned", table.where(F.col("request_id") == 7))
     assert counts(planned) == counts(brute)
+
+
+def test_command_line_backfill_and_refresh(spark, work_dir, capsys):
+    from creditmart.__main__ import main
+
+    src = data_dir("sf0.001")
+    root = f"{work_dir}/cli"
+    assert main(["backfill", "--sources", src, "--root", root, "--start", "2023-06-01", "--end", "2023-07-01",
+                 "--stores", "bronze_loans", "silver_loans"], spark) == 0
+    assert main(["refresh", "--sources", src, "--root", root, "--snapshot", "2023-07-01"], spark) == 0
+    printed = capsys.readouterr().out
+    assert "bronze_loans" in printed and "silver_loans" in printed
+    wh = Warehouse(spark, root, src)
+    assert sorted(r["store"] for r in wh.store_counts(["bronze_loans", "silver_loans"]).collect()) == [
+        "bronze_loans", "bronze_loans", "silver_loans", "silver_loans"]
