@@ -14,14 +14,16 @@ from creditmart.sources.months import month_list
 from creditmart.sources.paths import list_children, path_exists, touch
 from creditmart.sources.sinks import WriteResult
 
+
 class Progress:
     """Completion markers of backfill runs, kept beside the stores.
 
     Each run of a month range gets an id; a run marker named by its start
     time and id records the run, and an empty file named by run id and store
-    is created after that store's write has committed.  Markers are never
-    rewritten or removed: resuming picks the latest run of the range and
-    skips the stores it has marked.
+    is created after that store's write has committed; a run over all stores
+    that completes is marked finished.  Markers are never rewritten or
+    removed: resuming continues the latest unfinished run of the range and
+    skips the stores it has marked, and starts a new run otherwise.
     """
 
     def __init__(self, wh: Warehouse, start: dt.date, end: dt.date):
@@ -32,7 +34,9 @@ class Progress:
         if resume:
             runs = sorted(list_children(self.spark, f"{self.base}/runs"))
             if runs:
-                return runs[-1].split("_", 1)[1]
+                latest = runs[-1].split("_", 1)[1]
+                if not self.done("_finished", latest):
+                    return latest
         run_id = uuid.uuid4().hex
         stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d%H%M%S%f")
         touch(self.spark, f"{self.base}/runs/{stamp}_{run_id}")
@@ -44,6 +48,9 @@ class Progress:
     def mark(self, store: str, run_id: str) -> None:
         touch(self.spark, f"{self.base}/{run_id}/{store}")
 
+    def finish(self, run_id: str) -> None:
+        self.mark("_finished", run_id)
+
 
 def backfill(spark: SparkSession, sources_dir: str, root: str, start: str, end: str,
              resume: bool = True, stores: list[str] | None = None) -> dict[str, WriteResult | None]:
@@ -52,7 +59,9 @@ def backfill(spark: SparkSession, sources_dir: str, root: str, start: str, end:
     Layers run bronze, silver, gold; each reads the one below from its store.
     With ``resume`` a run that stopped part way continues with the stores it
     had not finished; a store caught mid-write is rewritten whole, so no
-    partial month remains.  ``stores`` limits the run to some stores.
+    partial month remains.  Once a run over all stores completes, the next
+    call starts a new run.  ``stores`` limits the run to some stores (such a
+    run can be continued later with all stores).
     """
     wh = Warehouse(spark, root, sources_dir)
     s, e = dt.date.fromisoformat(start), dt.date.fromisoformat(end)
@@ -68,6 +77,8 @@ def backfill(spark: SparkSession, sources_dir: str, root: str, start: str, end:
             continue
         results[store.name] = wh.build(store.name, months)
         progress.mark(store.name, run_id)
+    if stores is None:
+        progress.finish(run_id)
     return results
 
 

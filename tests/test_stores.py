@@ -101,7 +101,8 @@ def test_resume_after_interrupted_run(spark, work_dir):
     second = bf.backfill(spark, src, resumed, "2023-06-01", "2023-08-01", resume=True)
     assert set(first) == {"bronze_loans", "bronze_attributes"}
     assert second["bronze_loans"] is None and second["silver_loans"] is not None
-    bf.backfill(spark, src, resumed, "2023-06-01", "2023-08-01", resume=True)
+    third = bf.backfill(spark, src, resumed, "2023-06-01", "2023-08-01", resume=True)
+    assert all(r is not None for r in third.values())  # the finished run is not resumed again
     assert counts(Warehouse(spark, straight, src)) == counts(wh)
     assert rows(wh.read("silver_loans")) == rows(Warehouse(spark, straight, src).read("silver_loans"))
 
