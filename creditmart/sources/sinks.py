@@ -18,6 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from creditmart.sources.months import in_months
 from creditmart.sources.paths import list_children
 
 
@@ -48,13 +49,14 @@ def write_months(df: DataFrame, path: str, months: list[dt.date], fmt: str = "pa
                  options: dict | None = None, rebalance: bool = True) -> WriteResult:
     """Replace ``months`` of the store at ``path`` with the rows of ``df``.
 
-    ``df`` must only hold rows of ``months``.  Other months are left untouched.
+    Rows of other months are not written, so other months of the store are
+    always left untouched.
     Row counts and the set of months written are observed during the write
     itself, so no extra pass over the data is needed.
     """
     options = dict(options or {})
     obs = Observation("write_months")
-    out = df
+    out = df.where(in_months("snapshot_date", months))
     if rebalance:
         # Hash-cluster rows by month before writing so each task writes few
         # partition folders; AQE splits a large month across several tasks.

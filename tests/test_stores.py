@@ -161,3 +161,13 @@ def test_command_line_backfill_and_refresh(spark, work_dir, capsys):
     wh = Warehouse(spark, root, src)
     assert sorted(r["store"] for r in wh.store_counts(["bronze_loans", "silver_loans"]).collect()) == [
         "bronze_loans", "bronze_loans", "silver_loans", "silver_loans"]
+
+
+def test_write_months_never_touches_other_months(spark, work_dir):
+    path = f"{work_dir}/store"
+    df = spark.createDataFrame([(1, M[0]), (2, M[1]), (3, M[2])], "v int, snapshot_date date")
+    write_months(df, path, M)
+    result = write_months(df.withColumn("v", F.col("v") * 10), path, [M[1]])
+    assert result.months_written == [M[1]] and result.rows == 1
+    assert rows(spark.read.parquet(path).select("v", "snapshot_date")) == sorted(
+        [(1, M[0]), (20, M[1]), (3, M[2])], key=repr)
