@@ -75,15 +75,33 @@ def dataset_shape(silver: DataFrame, transformed_columns: int) -> DataFrame:
 # --- numeric summaries -------------------------------------------------------------------------
 
 
+# Columns per moment aggregate: five statistics each keep the aggregate's
+# output under Spark's whole-stage code generation field limit (100).
+MOMENT_CHUNK = 19
+
+
 def _moments(columns: list[str], ids: list[str], df: DataFrame) -> DataFrame:
-    aggs = []
-    for c in columns:
-        v = F.when(~F.isnan(F.col(c).cast("double")), F.col(c).cast("double"))
-        aggs += [F.count(v).alias(f"{c}__n"), F.avg(v).alias(f"{c}__mean"),
-                 F.stddev_samp(v).alias(f"{c}__stddev"), F.min(v).alias(f"{c}__min"),
-                 F.max(v).alias(f"{c}__max")]
-    wide = df.groupBy(*ids).agg(*aggs) if ids else df.agg(*aggs)
-    return reshape_wide(wide, ids, columns, ["n", "mean", "stddev", "min", "max"])
+    """(ids..., column, n, mean, stddev, min, max) over non-NULL, non-NaN values.
+
+    Columns are aggregated in chunks; on a Parquet input each chunk reads
+    only its own columns, so the chunks together read the data once.
+    """
+    metrics = ["n", "mean", "stddev", "min", "max"]
+    parts = []
+    for first in range(0, len(columns), MOMENT_CHUNK):
+        chunk = columns[first:first + MOMENT_CHUNK]
+        aggs = []
+        for c in chunk:
+            v = F.when(~F.isnan(F.col(c).cast("double")), F.col(c).cast("double"))
+            aggs += [F.count(v).alias(f"{c}__n"), F.avg(v).alias(f"{c}__mean"),
+                     F.stddev_samp(v).alias(f"{c}__stddev"), F.min(v).alias(f"{c}__min"),
+                     F.max(v).alias(f"{c}__max")]
+        wide = df.groupBy(*ids).agg(*aggs) if ids else df.agg(*aggs)
+        parts.append(reshape_wide(wide, ids, chunk, metrics))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
 
 
 def describe_numeric(df: DataFrame, columns: list[str], approximate: bool = False,

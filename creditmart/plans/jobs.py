@@ -224,7 +224,7 @@ def describe_numeric_approx_job(spark: SparkSession, sources_dir: str) -> DataFr
 
 
 def feature_drift_by_month_job(spark: SparkSession, sources_dir: str) -> DataFrame:
-    return profiling.feature_drift_by_month(window_silver_features(spark, sources_dir), schemas.SILVER_NUMERIC)
+    return profiling.feature_drift_by_month(stored_silver_features(spark, sources_dir), schemas.SILVER_NUMERIC)
 
 
 CATEGORICAL_PROFILE = ["Customer_ID", "Occupation", "Type_of_Loan", "Credit_Mix", "Payment_of_Min_Amount",
