@@ -22,6 +22,7 @@ from creditmart.sources import readers
 
 
 def parse_args(argv: list[str]) -> argparse.Namespace:
+    """Parse the command line."""
     parser = argparse.ArgumentParser(prog="creditmart", description=__doc__.splitlines()[0])
     sub = parser.add_subparsers(dest="command", required=True)
     for name in ("backfill", "refresh", "requests"):
@@ -41,6 +42,7 @@ def parse_args(argv: list[str]) -> argparse.Namespace:
 
 
 def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> int:
+    """Run one store-building job and print rows per store and month."""
     args = parse_args(sys.argv[1:] if argv is None else argv)
     spark = spark or SparkSession.builder.appName(f"creditmart-{args.command}").getOrCreate()
     if args.command == "backfill":

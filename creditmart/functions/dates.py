@@ -39,4 +39,5 @@ def month_starts(start: Column, end: Column) -> Column:
 
 
 def is_month_start(c: Column) -> Column:
+    """True for a first-of-month date."""
     return F.dayofmonth(c) == 1

@@ -27,4 +27,5 @@ def default_label(dpd: Column, threshold: int) -> Column:
 
 
 def label_definition(dpd: int, mob: int) -> Column:
+    """The label's definition text, such as '30dpd_6mob'."""
     return F.lit(f"{dpd}dpd_{mob}mob")

@@ -90,6 +90,7 @@ def prepare_attributes(attributes: DataFrame) -> DataFrame:
 
 
 def prepare_source(df: DataFrame) -> DataFrame:
+    """Rows of a feature source with the normalised customer key."""
     return df.withColumn("Customer_ID", cl.normalize_key("Customer_ID"))
 
 
@@ -187,6 +188,7 @@ def bound_rule(name: str, lower, upper, strict_upper: bool) -> Column:
 
 
 def within_bounds(bounds=PLAUSIBILITY_BOUNDS) -> Column:
+    """True for rows meeting every plausibility bound (a NULL value fails)."""
     return reduce(lambda a, b: a & b, [bound_rule(*b) for b in bounds])
 
 

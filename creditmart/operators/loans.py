@@ -23,6 +23,7 @@ class MissingColumnsError(ValueError):
 
 
 def check_loan_columns(df: DataFrame) -> None:
+    """Raise when a loan source lacks a column the loan jobs need."""
     missing = [c for c in schemas.LOAN_REQUIRED if c not in df.columns]
     if missing:
         raise MissingColumnsError(f"loan source lacks required columns: {missing}")

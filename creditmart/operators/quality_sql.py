@@ -8,6 +8,7 @@ _FEATURE_DATE = (
 
 
 def feature_date(column: str) -> str:
+    """SQL reading a feature snapshot text column as a date (NULL when unreadable)."""
     return _FEATURE_DATE.format(c=column)
 
 

@@ -31,6 +31,7 @@ WINDOW = month_list(WINDOW_START, WINDOW_END)
 
 
 def window_months() -> list[dt.date]:
+    """The first-of-month dates of the datamart's window."""
     return list(WINDOW)
 
 
@@ -38,19 +39,23 @@ def window_months() -> list[dt.date]:
 
 
 def window_loans(spark: SparkSession, sources_dir: str) -> DataFrame:
+    """Raw loan rows dated exactly on a window month."""
     return readers.loan_rows_in_months(readers.read_source(spark, sources_dir, "loan_daily"), WINDOW)
 
 
 def window_feature_source(spark: SparkSession, sources_dir: str, table: str) -> DataFrame:
+    """Rows of one feature source whose parsed snapshot date is a window month."""
     return readers.feature_rows_in_months(readers.read_source(spark, sources_dir, table), WINDOW)
 
 
 def window_silver_loans(spark: SparkSession, sources_dir: str) -> DataFrame:
+    """Silver loan rows of the window, computed from the raw loan rows."""
     return loans.silver_loans(window_loans(spark, sources_dir))
 
 
 def window_joined_features(spark: SparkSession, sources_dir: str,
                            hot_key_rows: int | None = feat.HOT_KEY_ROWS) -> DataFrame:
+    """Attribute rows of the window joined with financial and clickstream rows, before cleaning."""
     return feat.join_feature_sources(
         window_feature_source(spark, sources_dir, "customer_attributes"),
         window_feature_source(spark, sources_dir, "customer_financials"),
@@ -60,6 +65,7 @@ def window_joined_features(spark: SparkSession, sources_dir: str,
 
 
 def window_silver_features(spark: SparkSession, sources_dir: str) -> DataFrame:
+    """Silver feature rows of the window, computed from the raw feature sources."""
     return feat.clean_features(window_joined_features(spark, sources_dir))
 
 
@@ -75,6 +81,7 @@ def stored_silver_features(spark: SparkSession, sources_dir: str) -> DataFrame:
 
 
 def stored_global_log_features(spark: SparkSession, sources_dir: str) -> DataFrame:
+    """Bounded, log-transformed rows of the written silver table (balance shift over all months)."""
     return feat.global_log_features(stored_silver_features(spark, sources_dir))
 
 
@@ -170,14 +177,17 @@ def month_spine_job(spark: SparkSession, sources_dir: str) -> DataFrame:
 
 
 def bad_rate_curve_job(spark: SparkSession, sources_dir: str) -> DataFrame:
+    """Share of loan snapshots 30+ days past due per month on book, loans booked before 2024."""
     return loans.bad_rate_curve(window_silver_loans(spark, sources_dir))
 
 
 def vintage_bad_rate_job(spark: SparkSession, sources_dir: str) -> DataFrame:
+    """Share of loan snapshots 30+ days past due per booking-month cohort and month on book."""
     return loans.vintage_bad_rate(window_silver_loans(spark, sources_dir))
 
 
 def label_rate_by_month_job(spark: SparkSession, sources_dir: str) -> DataFrame:
+    """Labelled loans, defaults and default share per snapshot month."""
     return loans.label_rate_by_month(loans.gold_labels(window_silver_loans(spark, sources_dir)))
 
 
@@ -185,6 +195,7 @@ LAST_BACKFILL_AT = "2025-01-01T00:00:00+00:00"
 
 
 def months_to_refresh_job(spark: SparkSession, sources_dir: str) -> DataFrame:
+    """Window months with loan rows loaded after the last full backfill (2025-01-01 UTC)."""
     loans_df = readers.read_source(spark, sources_dir, "loan_daily")
     return loans.months_to_refresh(loans_df, LAST_BACKFILL_AT, WINDOW)
 
@@ -197,33 +208,40 @@ def global_log_features_job(spark: SparkSession, sources_dir: str) -> DataFrame:
 
 
 def dataset_shape_job(spark: SparkSession, sources_dir: str) -> DataFrame:
+    """Rows and columns of the silver rows, the bounded rows and the transformed rows."""
     return profiling.dataset_shape(window_silver_features(spark, sources_dir),
                                    len(schemas.GLOBAL_LOG_FEATURES.fields))
 
 
 def top_values_job(spark: SparkSession, sources_dir: str) -> DataFrame:
+    """The ten most frequent values of each categorical feature and of the loan-product items."""
     cols = ["Occupation", "Type_of_Loan", "Credit_Mix", "Payment_of_Min_Amount", "Payment_Behaviour"]
     return profiling.top_values(window_silver_features(spark, sources_dir), cols, ["Loan_Types"])
 
 
 def missing_values_job(spark: SparkSession, sources_dir: str) -> DataFrame:
+    """NULL (or NaN) count of every silver feature column, most missing first."""
     return profiling.missing_values(window_silver_features(spark, sources_dir))
 
 
 def missing_values_by_month_job(spark: SparkSession, sources_dir: str) -> DataFrame:
+    """NULL (or NaN) count of every silver feature column per month."""
     return profiling.missing_values_by_month(window_silver_features(spark, sources_dir))
 
 
 def describe_numeric_job(spark: SparkSession, sources_dir: str) -> DataFrame:
+    """n, mean, sample stddev, min, exact quartiles and max of every numeric silver column."""
     return profiling.describe_numeric(stored_silver_features(spark, sources_dir), schemas.SILVER_NUMERIC)
 
 
 def describe_numeric_approx_job(spark: SparkSession, sources_dir: str) -> DataFrame:
+    """The same summary with approximate quartiles, for very large stores."""
     return profiling.describe_numeric(stored_silver_features(spark, sources_dir), schemas.SILVER_NUMERIC,
                                       approximate=True)
 
 
 def feature_drift_by_month_job(spark: SparkSession, sources_dir: str) -> DataFrame:
+    """Per-month n, mean, stddev, min and max of every numeric silver column."""
     return profiling.feature_drift_by_month(stored_silver_features(spark, sources_dir), schemas.SILVER_NUMERIC)
 
 
@@ -232,50 +250,61 @@ CATEGORICAL_PROFILE = ["Customer_ID", "Occupation", "Type_of_Loan", "Credit_Mix"
 
 
 def categorical_cardinality_job(spark: SparkSession, sources_dir: str) -> DataFrame:
+    """Distinct non-NULL values of each text column of the silver rows."""
     return profiling.categorical_cardinality(window_silver_features(spark, sources_dir), CATEGORICAL_PROFILE)
 
 
 def feature_histograms_job(spark: SparkSession, sources_dir: str) -> DataFrame:
+    """Thirty equal-width bins of every numeric silver column."""
     return profiling.histograms(stored_silver_features(spark, sources_dir), schemas.SILVER_NUMERIC)
 
 
 def transformed_histograms_job(spark: SparkSession, sources_dir: str) -> DataFrame:
+    """Thirty equal-width bins of every numeric column after bounds and log transforms."""
     return profiling.histograms(stored_global_log_features(spark, sources_dir), schemas.TRANSFORMED_NUMERIC,
                                 finite_only=True)
 
 
 def density_curves_job(spark: SparkSession, sources_dir: str) -> DataFrame:
+    """Exact Gaussian kernel densities of the transformed numeric columns on a 200-point grid."""
     return profiling.density_curves(stored_global_log_features(spark, sources_dir), schemas.TRANSFORMED_NUMERIC)
 
 
 def density_curves_binned_job(spark: SparkSession, sources_dir: str) -> DataFrame:
+    """The same densities from pre-binned values, for very large stores."""
     return profiling.density_curves_binned(stored_global_log_features(spark, sources_dir),
                                            schemas.TRANSFORMED_NUMERIC)
 
 
 def correlation_pairwise_job(spark: SparkSession, sources_dir: str) -> DataFrame:
+    """Pearson correlation of every pair of transformed numeric columns, pairwise-complete rows."""
     return collinearity.correlation_matrix(stored_global_log_features(spark, sources_dir),
                                            schemas.TRANSFORMED_NUMERIC)
 
 
 def correlation_complete_rows_job(spark: SparkSession, sources_dir: str) -> DataFrame:
+    """Pearson correlation matrix of the collinearity features on complete rows."""
     return collinearity.correlation_matrix(stored_global_log_features(spark, sources_dir),
                                            schemas.COLLINEARITY_FEATURES, complete_rows=True)
 
 
 def vif_job(spark: SparkSession, sources_dir: str) -> DataFrame:
+    """Variance inflation factor of each collinearity feature, plus the intercept row."""
     return collinearity.vif(stored_global_log_features(spark, sources_dir), schemas.COLLINEARITY_FEATURES)
 
 
 def outlier_rule_attrition_job(spark: SparkSession, sources_dir: str) -> DataFrame:
+    """Rows failing each plausibility bound, and all of them, per month."""
     return profiling.outlier_rule_attrition(window_silver_features(spark, sources_dir))
 
 
 def cleaning_audit_job(spark: SparkSession, sources_dir: str) -> DataFrame:
+    """Values changed by number extraction, and NULLs after it, per month and column."""
     return feat.cleaning_audit(window_joined_features(spark, sources_dir))
 
 
 def join_coverage_by_month_job(spark: SparkSession, sources_dir: str) -> DataFrame:
+    """Attribute rows per month with financial / clickstream matches, and the joined row count."""
     return profiling.join_coverage_by_month(
         window_feature_source(spark, sources_dir, "customer_attributes"),
         window_feature_source(spark, sources_dir, "customer_financials"),
@@ -292,14 +321,17 @@ def _window_sources(spark: SparkSession, sources_dir: str) -> dict[str, DataFram
 
 
 def distinct_customers_job(spark: SparkSession, sources_dir: str) -> DataFrame:
+    """Distinct raw customer keys per feature source and month."""
     return profiling.distinct_keys_by_month(_window_sources(spark, sources_dir))
 
 
 def distinct_customers_approx_job(spark: SparkSession, sources_dir: str) -> DataFrame:
+    """Approximate distinct customer keys per feature source and month (exact when small)."""
     return profiling.distinct_keys_by_month(_window_sources(spark, sources_dir), approximate=True)
 
 
 def customer_overlap_job(spark: SparkSession, sources_dir: str) -> DataFrame:
+    """Normalised customer keys per month in clickstream, in attributes, and in both."""
     return profiling.customer_overlap(
         window_feature_source(spark, sources_dir, "feature_clickstream"),
         window_feature_source(spark, sources_dir, "customer_attributes"),
@@ -308,11 +340,13 @@ def customer_overlap_job(spark: SparkSession, sources_dir: str) -> DataFrame:
 
 
 def bad_snapshot_dates_job(spark: SparkSession, sources_dir: str) -> DataFrame:
+    """Source rows whose snapshot date no monthly job picks up, by source, text and reason."""
     features = {t: readers.read_source(spark, sources_dir, t) for t in readers.FEATURE_SOURCES.values()}
     return quality.bad_snapshot_dates(readers.read_source(spark, sources_dir, "loan_daily"), features, WINDOW)
 
 
 def duplicate_key_report_job(spark: SparkSession, sources_dir: str) -> DataFrame:
+    """Repeated and conflicting natural keys in each raw source."""
     loans_df = readers.read_source(spark, sources_dir, "loan_daily")
     out = quality.duplicate_key_report("loan_daily", loans_df, [F.col("loan_id"), F.col("snapshot_date")])
     for table in readers.FEATURE_SOURCES.values():
@@ -322,24 +356,29 @@ def duplicate_key_report_job(spark: SparkSession, sources_dir: str) -> DataFrame
 
 
 def source_schema_check_job(spark: SparkSession, sources_dir: str) -> DataFrame:
+    """Presence and stored type of every column each loading job expects."""
     stored = {t: readers.read_table(spark, sources_dir, t) for t in quality.EXPECTED_COLUMNS}
     return quality.source_schema_check(spark, stored)
 
 
 def category_cleaning_job(spark: SparkSession, sources_dir: str) -> DataFrame:
+    """Cleaned category and row count of every distinct raw categorical value."""
     return quality.category_cleaning(readers.read_source(spark, sources_dir, "customer_attributes"),
                                      readers.read_source(spark, sources_dir, "customer_financials"))
 
 
 def loan_type_parsing_job(spark: SparkSession, sources_dir: str) -> DataFrame:
+    """Parsed product list and its length for every distinct loan-product text."""
     return quality.loan_type_parsing(readers.read_source(spark, sources_dir, "customer_financials"))
 
 
 def numeric_text_cleaning_job(spark: SparkSession, sources_dir: str) -> DataFrame:
+    """Financial rows with the numeric measures extracted from their text as floats."""
     return quality.numeric_text_cleaning(readers.read_source(spark, sources_dir, "customer_financials"))
 
 
 def credit_history_months_job(spark: SparkSession, sources_dir: str) -> DataFrame:
+    """Financial rows with the credit history text and its length in months."""
     return quality.credit_history_months(readers.read_source(spark, sources_dir, "customer_financials"))
 
 
@@ -362,8 +401,8 @@ def export_features_csv(silver: DataFrame, path: str) -> None:
 
 def read_features_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read an export of :func:`export_features_csv` back with the silver types."""
-    text_schema = schemas.SILVER_FEATURES
-    fields = [f if f.name != "Loan_Types" else f.__class__("Loan_Types", schemas.StringType()) for f in text_schema.fields]
+    fields = [schemas.StructField("Loan_Types", schemas.StringType()) if f.name == "Loan_Types" else f
+              for f in schemas.SILVER_FEATURES.fields]
     raw = readers.read_csv_strings(spark, path, schemas.StructType(fields))
     return raw.withColumn("Loan_Types", F.from_json("Loan_Types", "array<string>"))
 
@@ -393,6 +432,7 @@ def read_dated_folders(spark: SparkSession, root: str, schema) -> DataFrame:
 
 
 def snapshot_from_path_job(spark: SparkSession, sources_dir: str) -> DataFrame:
+    """Silver rows written as dated folders without a date column, read back with the date recovered from the path."""
     root = new_work_dir(spark, "dated_folders")
     write_dated_folders(window_silver_features(spark, sources_dir), root, "silver_feature_store")
     return read_dated_folders(spark, root, schemas.SILVER_FEATURES)
@@ -406,8 +446,9 @@ def store_inspection_job(spark: SparkSession, sources_dir: str, show: bool = Tru
         df = wh.read(name)
         if show:
             profiling.preview(df, 20).show(truncate=False)
-        rows.append(df.agg(F.count(F.lit(1)).alias("n_rows"), F.count_distinct("snapshot_date").alias("n_months"))
-                    .select(F.lit(name).alias("store"), "n_rows", "n_months", F.lit(len(df.columns)).alias("n_columns")))
+        size = df.agg(F.count(F.lit(1)).alias("n_rows"), F.count_distinct("snapshot_date").alias("n_months"))
+        rows.append(size.select(F.lit(name).alias("store"), "n_rows", "n_months",
+                                F.lit(len(df.columns)).alias("n_columns")))
     return rows[0].unionByName(rows[1])
 
 

@@ -24,6 +24,7 @@ from creditmart.sources.sinks import WriteResult, write_months
 
 @dataclass(frozen=True)
 class Store:
+    """One snapshot-partitioned store: name, layer, folder under the root, schema."""
     name: str
     layer: str
     folder: str

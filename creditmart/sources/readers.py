@@ -34,6 +34,7 @@ FEATURE_SOURCES = {
 
 
 def table_path(sources_dir: str, table: str) -> str:
+    """Path of a source table's Parquet file in the sources folder."""
     return f"{sources_dir.rstrip('/')}/{table}.parquet"
 
 

@@ -24,6 +24,7 @@ from creditmart.sources.paths import list_children
 
 @dataclass
 class WriteResult:
+    """Rows written, months that received rows, and months emptied by one store write."""
     rows: int
     months_written: list[dt.date]
     months_emptied: list[dt.date]
