@@ -19,7 +19,6 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from creditmart.operators import loans
 from creditmart.sources import readers, schemas
-from creditmart.sources.months import in_months
 from creditmart.sources.sinks import write_months
 
 
