@@ -44,21 +44,37 @@ def quarantine_reason(date_col, months: list[dt.date]):
     )
 
 
+def quarantined_rows(df: DataFrame, months: list[dt.date], is_loan_source: bool = False) -> DataFrame:
+    """Source rows no monthly job picks up, with their snapshot text and the reason.
+
+    Loan dates are dates (written as 'YYYY-MM-DD'); feature dates are text
+    read as the loading jobs read them.
+    """
+    if is_loan_source:
+        text = F.date_format("snapshot_date", "yyyy-MM-dd")
+        reason = quarantine_reason(F.col("snapshot_date"), months)
+    else:
+        text = F.col("snapshot_date")
+        reason = quarantine_reason(parse_snapshot_text("snapshot_date"), months)
+    return df.withColumns({"snapshot_text": text, "reason": reason}).where(F.col("reason").isNotNull())
+
+
+def quarantine_report(quarantined: dict[str, DataFrame]) -> DataFrame:
+    """(source, snapshot_text, reason, n_rows) from the quarantined rows of each source."""
+    parts = [df.groupBy(F.lit(source).alias("source"), "snapshot_text", "reason").agg(
+        F.count(F.lit(1)).alias("n_rows")) for source, df in quarantined.items()]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def bad_snapshot_dates(loans: DataFrame, features: dict[str, DataFrame], months: list[dt.date]) -> DataFrame:
     """(source, snapshot_text, reason, n_rows) for rows no monthly job will pick up."""
-    parts = [
-        loans.select(F.lit("loan_daily").alias("source"),
-                     F.date_format("snapshot_date", "yyyy-MM-dd").alias("snapshot_text"),
-                     quarantine_reason(F.col("snapshot_date"), months).alias("reason"))
-    ]
+    quarantined = {"loan_daily": quarantined_rows(loans, months, is_loan_source=True)}
     for source, df in features.items():
-        parts.append(df.select(F.lit(source).alias("source"), F.col("snapshot_date").alias("snapshot_text"),
-                               quarantine_reason(parse_snapshot_text("snapshot_date"), months).alias("reason")))
-    rows = parts[0]
-    for p in parts[1:]:
-        rows = rows.unionByName(p)
-    return rows.where(F.col("reason").isNotNull()).groupBy("source", "snapshot_text", "reason").agg(
-        F.count(F.lit(1)).alias("n_rows"))
+        quarantined[source] = quarantined_rows(df, months)
+    return quarantine_report(quarantined)
 
 
 def duplicate_key_report(source: str, df: DataFrame, key: list) -> DataFrame:

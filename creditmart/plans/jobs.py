@@ -340,9 +340,19 @@ def customer_overlap_job(spark: SparkSession, sources_dir: str) -> DataFrame:
 
 
 def bad_snapshot_dates_job(spark: SparkSession, sources_dir: str) -> DataFrame:
-    """Source rows whose snapshot date no monthly job picks up, by source, text and reason."""
-    features = {t: readers.read_source(spark, sources_dir, t) for t in readers.FEATURE_SOURCES.values()}
-    return quality.bad_snapshot_dates(readers.read_source(spark, sources_dir, "loan_daily"), features, WINDOW)
+    """Source rows whose snapshot date no monthly job picks up, by source, text and reason.
+
+    The rows themselves are kept apart in a quarantine store per source
+    (all their columns, the snapshot text and the reason), and the report is
+    counted from what was written there.
+    """
+    root = new_work_dir(spark, "quarantine")
+    written = {}
+    for table in ("loan_daily", *readers.FEATURE_SOURCES.values()):
+        rows = quality.quarantined_rows(readers.read_source(spark, sources_dir, table), WINDOW,
+                                        is_loan_source=table == "loan_daily")
+        written[table] = sinks.materialize(rows, f"{root}/quarantine/{table}")
+    return quality.quarantine_report(written)
 
 
 def duplicate_key_report_job(spark: SparkSession, sources_dir: str) -> DataFrame:

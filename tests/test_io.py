@@ -123,3 +123,14 @@ def feat_global(silver):
     from creditmart.operators.features import global_log_features
 
     return global_log_features(silver)
+
+
+def test_quarantine_and_bronze_partition_each_source(spark):
+    folder = data_dir("odd")
+    for table in ("loan_daily", "customer_attributes", "customer_financials", "feature_clickstream"):
+        src = readers.read_source(spark, folder, table)
+        is_loan = table == "loan_daily"
+        quarantined = quality.quarantined_rows(src, jobs.WINDOW, is_loan_source=is_loan)
+        kept = (readers.loan_rows_in_months(src, jobs.WINDOW) if is_loan
+                else readers.feature_rows_in_months(src, jobs.WINDOW))
+        assert quarantined.count() + kept.count() == src.count(), table
