@@ -114,3 +114,22 @@ def same_rows(got, want, rel=1e-9, abs_=1e-12) -> bool:
             elif x != y:
                 return False
     return True
+
+
+ANSI_CASES = [
+    (jobs.silver_loans_job, loans_sql.SILVER_LOAN_ROWS),
+    (jobs.window_silver_features, features_sql.SILVER_FEATURE_ROWS),
+    (jobs.gold_features_job, features_sql.GOLD_FEATURE_ROWS),
+    (jobs.numeric_text_cleaning_job, quality_sql.EXTRACTED_NUMBERS),
+    (jobs.correlation_pairwise_job, profiling_sql.PAIRWISE_CORRELATIONS),
+]
+
+
+@pytest.mark.parametrize("job,sql", ANSI_CASES, ids=[c[0].__name__ for c in ANSI_CASES])
+def test_matches_sql_with_ansi_mode(spark, job, sql):
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", "true")
+    try:
+        test_matches_sql(spark, job, sql, "odd")
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)

@@ -171,3 +171,17 @@ def test_write_months_never_touches_other_months(spark, work_dir):
     assert result.months_written == [M[1]] and result.rows == 1
     assert rows(spark.read.parquet(path).select("v", "snapshot_date")) == sorted(
         [(1, M[0]), (20, M[1]), (3, M[2])], key=repr)
+
+
+def test_command_line_requests(spark, work_dir, capsys):
+    from creditmart.__main__ import main
+
+    src = data_dir("sf0.001")
+    table = f"{work_dir}/requests.parquet"
+    # Made-up rebuild requests for the test.
+    spark.createDataFrame(REQUESTS[:3], "request_id long, requested_at timestamp, start_date string, "
+                                        "end_date string, layers string").write.parquet(table)
+    assert main(["requests", "--sources", src, "--root", f"{work_dir}/cli", "--table", table], spark) == 0
+    brute = serve_one_by_one(spark, src, f"{work_dir}/brute", REQUESTS[:3])
+    assert counts(Warehouse(spark, f"{work_dir}/cli", src)) == counts(brute)
+    assert "bronze_loans" in capsys.readouterr().out
