@@ -133,3 +133,18 @@ def grouped(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     group = np.empty(len(values), np.int64)
     group[order] = np.cumsum(new) - 1
     return group, order[new]
+
+
+def shingles(hashes: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all runs of `size` words and the text of each, in order; a shorter text is one run, an empty one none."""
+    starts = run_starts(offsets, size)
+    runs = run_hashes(hashes, size)[starts] if len(starts) else np.empty(0, np.uint64)
+    text = np.searchsorted(offsets, starts, side="right") - 1
+    counts = np.diff(offsets)
+    for few in range(1, size):
+        short = np.flatnonzero(counts == few)
+        if len(short):
+            runs = np.concatenate([runs, run_hashes(hashes, few)[offsets[short]]])
+            text = np.concatenate([text, short])
+    order = np.argsort(text, kind="stable")
+    return runs[order], text[order]
