@@ -25,7 +25,14 @@ from creditmart.llm.links import components, keep
 
 _GRAM_BITS, _SHORT_BITS = np.uint64(48), np.uint64(40)
 _SHORT = np.uint64((1 << 40) - 1)
-SETS = "id long, n long, d1 long, d2 long, first array<long>, second array<long>, grams binary"
+#: shared: n-grams that occur more than once in the corpus; near: how many of `first` lie in the short prefix,
+#: which is enough for the smaller set of a pair; bits: parities of how many n-grams fall on each of 512 places,
+#: which differ between two sets in at most as many places as the sets differ in n-grams.
+SETS = "id long, n long, shared long, near int, bits array<long>, d1 long, d2 long, first array<long>, second array<long>, grams binary"
+#: Documents handled at once.
+SLICE = 1 << 13
+#: Pivots of a group in the first, second and later rounds of comparison.
+PIVOTS = (1, 8, 1 << 20)
 
 
 def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 5, percent: int = 80) -> DataFrame:
@@ -76,8 +83,8 @@ def gram_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
         keys, _ = words.sorted_distinct(grams)
         common = keyed.answered(counts, np.uint8)
         parts = []
-        for at in range(0, max(table.num_rows, 1), 1 << 16):
-            rows = table.slice(at, 1 << 16)
+        for at in range(0, max(table.num_rows, 1), SLICE):
+            rows = table.slice(at, SLICE)
             a, b = np.searchsorted(text, [at, at + rows.num_rows])
             parts.append(prefix_rows(rows["id"], grams[a:b], text[a:b] - at, keys, common, percent))
         return pa.concat_tables(parts)
@@ -87,26 +94,31 @@ def gram_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
 
 
 def prefix_rows(ids: pa.ChunkedArray, grams: np.ndarray, text: np.ndarray, keys: np.ndarray, common: np.ndarray, percent: int) -> pa.Table:
-    """Rows of gram_sets for up to 65,536 texts. text: each n-gram's text number; common: rarity of each of the sorted keys."""
+    """Rows of gram_sets for up to SLICE texts. text: each n-gram's text number; common: rarity of each of the sorted keys."""
     packed, _ = words.sorted_distinct((text.astype(np.uint64) << _GRAM_BITS) | (grams >> np.uint64(16)))
     owner, tokens = (packed >> _GRAM_BITS).astype(np.int64), packed & np.uint64((1 << 48) - 1)
     starts = np.searchsorted(owner, np.arange(len(ids) + 1))
     n = np.diff(starts)
     rank = common[np.searchsorted(keys, tokens << np.uint64(16))].astype(np.uint64) if len(keys) else np.empty(0, np.uint64)
     length = n - -(-percent * n // 100) + 1
-    heads = []
+    short = n - -(-2 * percent * n // (100 + percent)) + 1
+    heads, near = [], None
     for order in (tokens, words.mix(tokens)):
         ranked = np.sort((packed >> _GRAM_BITS << _GRAM_BITS) | (rank << _SHORT_BITS) | (order & _SHORT))
         place = np.arange(len(ranked)) - starts[owner]
         taken = (place < length[owner]) & ((ranked >> _SHORT_BITS) & np.uint64(255) > 0)
         cuts = np.concatenate([[0], np.cumsum(np.bincount(owner[taken], minlength=len(ids)))]).astype(np.int32)
+        near = np.bincount(owner[taken & (place < short[owner])], minlength=len(ids)) if near is None else near
         heads.append((cuts, (ranked[taken] & _SHORT).astype(np.int64)))
     digest = lambda salt: np.add.reduceat(np.append(words.mix(tokens ^ np.uint64(salt)), np.uint64(0)), starts[:-1]) * (n > 0)
     both = (np.diff(heads[0][0]) > 0) & (np.diff(heads[1][0]) > 0)
     sets = [keyed.pack(tokens[a:b]) if keep_set else None for a, b, keep_set in zip(starts, starts[1:], both)]
     lists = [pa.ListArray.from_arrays(cuts, pa.array(values)) for cuts, values in heads]
-    columns = [ids.combine_chunks(), n, digest(1).view(np.int64), digest(2).view(np.int64), *lists, pa.array(sets, pa.binary())]
-    return pa.table(columns, names=["id", "n", "d1", "d2", "first", "second", "grams"])
+    shared = np.bincount(owner[rank > 0], minlength=len(ids))
+    odd = np.bincount(owner * 512 + (tokens & np.uint64(511)).astype(np.int64), minlength=512 * len(ids)).astype(np.uint8) & 1
+    bits = pa.ListArray.from_arrays(np.arange(0, 8 * len(ids) + 1, 8, np.int32), pa.array(np.packbits(odd).view(np.int64)))
+    columns = [ids.combine_chunks(), n, shared, near.astype(np.int32), bits, digest(1).view(np.int64), digest(2).view(np.int64), *lists, pa.array(sets, pa.binary())]
+    return pa.table(columns, names=["id", "n", "shared", "near", "bits", "d1", "d2", "first", "second", "grams"])
 
 
 def resolve(nodes: DataFrame, percent: int) -> DataFrame:
@@ -124,28 +136,42 @@ def resolve(nodes: DataFrame, percent: int) -> DataFrame:
 
     spark = nodes.sparkSession
     parts = spark.createDataFrame([], "node long, component long")
-    open_ = keep(unresolved(nodes.select("id", "n", F.explode("first").alias("gram")).withColumn("part", F.col("id"))), "open")
-    pivots_each = 1
+    member = nodes.select("id", "n", "shared", "near", "bits", F.posexplode("first").alias("place", "gram"))
+    member = member.select("id", "n", "shared", "bits", (F.col("place") < F.col("near")).alias("near"), "gram", F.col("id").alias("part"))
+    open_ = keep(unresolved(member, percent), "open")
+    differing = " + ".join(f"bit_count(bits[{i}] ^ p.bits[{i}])" for i in range(8))
+    rounds = 0
     while not open_.isEmpty():
-        pivots = open_.groupBy("gram", F.pmod(F.xxhash64("id"), F.lit(pivots_each)).alias("slot")).agg(F.min(F.struct("id", "n", "part")).alias("p"))
-        pivots = keep(pivots.select("gram", F.col("p.id").alias("pid"), F.col("p.n").alias("pn"), F.col("p.part").alias("ppart")), "pivots")
-        pairs = open_.join(pivots, "gram").where(f"part <> ppart AND 100 * n >= {percent} * pn AND 100 * pn >= {percent} * n")
+        pivots_each, rounds = PIVOTS[min(rounds, len(PIVOTS) - 1)], rounds + 1
+        pivots = open_.groupBy("gram", F.pmod(F.xxhash64("id"), F.lit(pivots_each)).alias("slot")).agg(F.min(F.struct("id", "n", "shared", "near", "part", "bits")).alias("p"))
+        pivots = keep(pivots.select("gram", "p"), "pivots")
+        pairs = open_.join(pivots.withColumn("pid", F.col("p.id")), "gram").where(
+            f"""part <> p.part AND 100 * least(n, p.n) >= {percent} * greatest(n, p.n)
+            AND {100 + percent} * least(shared, p.shared) >= {percent} * (n + p.n) AND (near AND n <= p.n OR p.near AND p.n <= n)
+            AND {100 + percent} * ({differing}) <= {100 - percent} * (n + p.n)"""
+        )
         pairs = pairs.select(F.greatest("id", "pid").alias("a"), F.least("id", "pid").alias("b")).distinct()
         side = lambda name, also: nodes.select(F.col("id").alias(name), F.col("second").alias(f"{name}_second"), F.col("grams").alias(f"{name}_grams"))
         checked = pairs.join(side("a", True), "a").join(side("b", True), "b").where(F.arrays_overlap("a_second", "b_second"))
         links = keep(checked.where(similar("a_grams", "b_grams")).select("a", "b"), "similar")
         parts = components(links.union(parts.select("node", "component")))
-        rest = open_.drop("part").join(pivots.select("gram", F.col("pid").alias("id")), ["gram", "id"], "left_anti")
-        rest = rest.join(parts, rest["id"] == parts["node"], "left").select("id", "n", "gram", F.coalesce("component", "id").alias("part"))
-        open_ = keep(unresolved(rest), "open")
-        pivots_each *= 4
+        rest = open_.drop("part").join(pivots.select("gram", "p.id"), ["gram", "id"], "left_anti")
+        rest = rest.join(parts, rest["id"] == parts["node"], "left").select("id", "n", "shared", "bits", "near", "gram", F.coalesce("component", "id").alias("part"))
+        open_ = keep(unresolved(rest, percent), "open")
     return parts
 
 
-def unresolved(members: DataFrame) -> DataFrame:
-    """Rows (id, n, gram, part) of the n-grams whose documents are not all in one component yet."""
-    mixed = members.groupBy("gram").agg(F.min("part").alias("x"), F.max("part").alias("y")).where("x < y").select("gram")
-    return members.join(mixed, "gram", "left_semi")
+def unresolved(members: DataFrame, percent: int) -> DataFrame:
+    """The members of each n-gram's group that may still link two components.
+
+    A document with many n-grams of its own is similar enough only to smaller ones; it leaves
+    a group that has none so small. A group that is all in one component is dropped.
+    """
+    largest = f"floor({100 + percent} * shared / {percent}) - n"
+    least = members.where("near").groupBy("gram").agg(F.min("n").alias("least_n"))
+    able = members.join(least, "gram").where(f"{largest} >= least_n").drop("least_n")
+    mixed = able.groupBy("gram").agg(F.min("part").alias("x"), F.max("part").alias("y")).where("x < y").select("gram")
+    return able.join(mixed, "gram", "left_semi")
 
 
 def similar_documents(spark: SparkSession, sources: str) -> DataFrame:

@@ -24,7 +24,7 @@ TOP = 5
 END = np.uint64(0x1F83D9ABFB41BD6B)
 _PAIR = np.uint64(1 << 63)
 SCORES = "id long, trained boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-SUMS = np.dtype([("pairs", "<f8"), ("words", "<f8")])
+SUMS = np.dtype([("pairs", "<f4"), ("words", "<f4")])
 
 
 def discounts(seen: np.ndarray) -> np.ndarray:
@@ -159,7 +159,7 @@ def score_texts(docs: DataFrame, train: Column, id_col: str = "doc_id", text_col
         sums = own_sums(t, model, total, own)
         sums[shared] = keyed.answered(of_kind(1), SUMS)
         seen = np.maximum(total[:n], 1)
-        whole = np.where(sums["pairs"] > seen - 1e-6, seen + 1.0, seen)
+        whole = np.where(sums["pairs"] > seen * (1 - 1e-6), seen + 1.0, seen)
         left, free = 1 - sums["pairs"] / whole, 1 - sums["words"]
         weight = np.where(total[:n] > 0, left / np.maximum(free, 1e-12), 1.0)
         word, pair = total[:n][t.words], total[n:][t.pairs]
