@@ -37,3 +37,8 @@ def components(links: DataFrame) -> DataFrame:
         ties = ties.join(least, "hi").select(F.explode(F.array(F.struct("hi", "m"), F.struct(F.col("lo").alias("hi"), "m"))).alias("t"))
         ties = keep(ties.select("t.hi", F.col("t.m").alias("lo")).where("hi <> lo").distinct(), "links")
     return ties.select(F.col("hi").alias("node"), F.col("lo").alias("component")).union(ties.select("lo", "lo").distinct())
+
+
+def small_side(frame: DataFrame, most_rows: int = 200_000) -> DataFrame:
+    """The rows, to be broadcast in a join only if a count shows that they are few; else joined by a shuffle."""
+    return F.broadcast(frame) if frame.limit(most_rows + 1).count() <= most_rows else frame
