@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -153,7 +154,7 @@ def score_texts(docs: DataFrame, train: Column, id_col: str = "doc_id", text_col
         return out
 
     def score(table: pa.Table, both: pa.Table) -> pa.Table:
-        of_kind = lambda k: both.filter(pa.compute.equal(both["kind"], k))
+        of_kind = lambda k: both.filter(pc.equal(both["kind"], k))
         t, model, total, own, shared = known(table, of_kind(0))
         n = t.n_words
         sums = own_sums(t, model, total, own)

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -92,8 +93,8 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
 
     def strip(key: tuple, table: pa.Table, both: pa.Table) -> pa.Table:
         table, ids = by_id(table)
-        runs, keys, group, firsts, offsets = passages(table, both.filter(pa.compute.equal(both["kind"], 0)))
-        earlier = keyed.answered(both.filter(pa.compute.equal(both["kind"], 1)), np.uint8)
+        runs, keys, group, firsts, offsets = passages(table, both.filter(pc.equal(both["kind"], 0)))
+        earlier = keyed.answered(both.filter(pc.equal(both["kind"], 1)), np.uint8)
         holder = ids[text_of(runs, offsets)]
         repeated = runs[(earlier[group] > 0) | (holder[firsts][group] < holder)] if len(keys) else runs
         cover = np.bincount(repeated, minlength=offsets[-1] + 1) - np.bincount(repeated + window, minlength=offsets[-1] + 1)
