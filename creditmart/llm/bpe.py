@@ -14,6 +14,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from creditmart.llm.columns import let
 from creditmart.llm.links import keep
 
 #: Java form of the pattern that goes with the rank files; (?U) makes \\s cover all Unicode white space.
@@ -50,11 +51,6 @@ def with_table(frame: DataFrame, table: Column, name: str, value) -> DataFrame:
     return frame.select("*", table.alias("_table")).select(*others, let(F.col("_table"), value).alias(name))
 
 
-def let(value: Column, body) -> Column:
-    """body(value), with the value computed once."""
-    return F.get(F.transform(F.array(value), body), F.lit(0))
-
-
 def merge(word: Column, ranks: Column, slots: int) -> Column:
     """Ids of one word, given as hexadecimal bytes."""
     start = F.transform(F.sequence(F.lit(1), F.length(word), F.lit(2)), lambda i: F.substring(word, i, F.lit(2)))
@@ -83,8 +79,8 @@ def join_at(parts: Column, at: Column) -> Column:
 
 def common_words(docs: DataFrame, text_col: str, most: int = COMMON_WORDS) -> DataFrame:
     """The most frequent words, at most `most`: all those above a count that so many words reach."""
-    words = docs.select(F.explode(F.regexp_extract_all(text_col, F.lit(WORD), F.lit(0))).alias("word"))
-    counts = keep(words.groupBy("word").agg(F.count("*").alias("n")).where("n > 1"), "words")
+    words = docs.select(F.explode_outer(F.regexp_extract_all(text_col, F.lit(WORD), F.lit(0))).alias("word"))
+    counts = keep(words.groupBy("word").agg(F.count("word").alias("n")).where("n > 1"), "words")
     level = F.floor(F.log2("n") * 16)
     taken, least = 0, None
     for row in sorted(counts.groupBy(level.alias("level")).count().collect(), reverse=True):

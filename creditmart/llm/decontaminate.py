@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from creditmart.llm.columns import let
 from creditmart.llm.links import keep, small_side
 
 #: Smallest hashes that a window keeps, and those of an item that are looked up. An item fills at least a
@@ -46,22 +47,25 @@ def contaminated(
     asked = tests.select("item", "class", F.explode(F.slice(hashes, 1, ITEM_HASHES)).alias("hash"))
 
     texts = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text"))
-    hashed = texts.select("doc", word_list(F.col("text")).alias("words")).select("doc", shingles(F.col("words"), size, lambda run: F.xxhash64(F.array_join(run, " "))).alias("hashes"))
+    hashes_of = lambda text: let(word_list(text), lambda words: shingles(words, size, lambda run: F.xxhash64(F.array_join(run, " "))))
 
-    def smallest(step: int) -> Column:
+    def smallest(hashes: Column, step: int) -> Column:
         """The smallest hashes of all windows of 2 * step shingles, each of which begins step after the last."""
-        starts = F.sequence(F.lit(1), F.greatest(F.size("hashes"), F.lit(1)), F.lit(step))
-        windows = F.transform(starts, lambda i: F.slice(F.sort_array(F.slice("hashes", i, F.lit(2 * step))), 1, WINDOW_HASHES))
+        starts = F.sequence(F.lit(1), F.greatest(F.size(hashes), F.lit(1)), F.lit(step))
+        windows = F.transform(starts, lambda i: F.slice(F.sort_array(F.slice(hashes, i, F.lit(2 * step))), 1, WINDOW_HASHES))
         return F.array_distinct(F.flatten(windows))
 
-    by_class = F.array(*[F.struct(F.lit(c).alias("class"), smallest(2**c).alias("hashes")) for c in classes]) if classes else F.array().cast("array<struct<class:int,hashes:array<bigint>>>")
-    kept = hashed.where("size(hashes) > 0").select("doc", F.explode(by_class).alias("w")).select("doc", "w.class", F.explode("w.hashes").alias("hash"))
+    none = F.array().cast("array<struct<class:int,hashes:array<bigint>>>")
+    by_class = lambda hashes: F.array(*[F.struct(F.lit(c).alias("class"), smallest(hashes, 2**c).alias("hashes")) for c in classes]) if classes else none
+    kept = texts.select("doc", F.explode_outer(let(hashes_of(F.col("text")), by_class)).alias("w")).select("doc", "w.class", F.explode_outer("w.hashes").alias("hash"))
     met = keep(kept.join(small_side(asked), ["class", "hash"]).select("doc", "item").distinct(), "met")
 
     pairs = met.join(small_side(tests.select("item", "grams")), "item").groupBy("doc").agg(F.collect_list(F.struct("item", "grams")).alias("tests"))
-    found = texts.join(small_side(pairs), "doc").withColumn("own", F.array_distinct(shingles(word_list(F.col("text")), size, lambda run: F.array_join(run, " "))))
-    shared = F.transform("tests", lambda t: F.struct(t["item"].alias("item"), F.size(t.grams).cast("long").alias("n"), (F.size(F.array_intersect("own", t.grams)) / F.size(t.grams)).alias("share")))
-    found = found.select("doc", F.explode(F.filter(shared, lambda s: s.share >= least)).alias("s"))
+    found = texts.join(small_side(pairs), "doc")
+    own = let(word_list(F.col("text")), lambda words: F.array_distinct(shingles(words, size, lambda run: F.array_join(run, " "))))
+    share = lambda grams, t: F.struct(t["item"].alias("item"), F.size(t.grams).cast("long").alias("n"), (F.size(F.array_intersect(grams, t.grams)) / F.size(t.grams)).alias("share"))
+    shared = let(own, lambda grams: F.transform("tests", lambda t: share(grams, t)))
+    found = found.select("doc", F.explode_outer(F.filter(shared, lambda s: s.share >= least)).alias("s")).where("s IS NOT NULL")
     found = found.groupBy("doc", "s.item").agg(F.max("s.n").alias("n"), F.max("s.share").alias("share"))
     return found.select(F.col("doc").alias(id_col), F.col("item").alias(item_id), F.col("n").alias("n_shingles"), F.col("share").alias("containment"))
 

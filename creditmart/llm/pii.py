@@ -98,7 +98,7 @@ def revealing_terms(found: DataFrame, docs: DataFrame, least_contexts: int = LEA
     together = near.select("value", F.explode(F.array_distinct("context")).alias("word")).select("value", F.regexp_extract("word", r"^\p{P}*(\p{L}{3,})\p{P}*$", 1).alias("term"))
     together = keep(together.where("term <> ''").groupBy("value", "term").agg(F.count("*").alias("both")).where(F.col("both") >= least_contexts), "together")
     terms = together.select("term").distinct()
-    words = docs.select(F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))).alias("term"))
+    words = docs.select(F.explode_outer(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))).alias("term"))
     spread = words.join(small_side(terms), "term").groupBy("term").agg(F.count("*").alias("texts"))
     values = found.select(F.explode(F.array_distinct("spans.value")).alias("value")).groupBy("value").agg(F.count("*").alias("holders"))
     shares = together.join(spread, "term").join(values, "value").select("term", "value", "both", "texts", "holders")
