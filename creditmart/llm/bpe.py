@@ -1,135 +1,113 @@
-"""Byte-level BPE encoding and decoding with Spark's higher-order functions.
+"""Byte-level BPE encoding and decoding of whole texts.
 
 A text is split into words by the vocabulary's pattern. Each word starts as single bytes, and a
-fold joins the adjacent pair of lowest rank until no pair has one. The words that occur most are
-encoded once beforehand; all others are encoded where they stand, so the ids are exact for any text.
-Pieces are written in hexadecimal, two digits a byte, which keeps bytes apart from characters.
+fold joins the adjacent pair of lowest rank until no pair has one. A task keeps the ids of a
+bounded number of words that it has met, since few words make up most of a text.
 """
 
 from __future__ import annotations
 
 import base64
 import os
+import re
 
+import numpy as np
+import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditmart.llm.columns import let
-from creditmart.llm.links import keep
+#: The pattern that goes with the rank files.
+WORD = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+#: The same for texts of Latin letters, with classes that the faster module has: there, its digits are all numbers.
+LATIN_WORD = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?[^\W\d_]+| ?\d+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+")
+BEYOND_LATIN = re.compile("[^\x00-\x1b\x20-\xb1\xb4-\xb8\xba\xbb\xbf-\u024f]")
+#: Words whose ids a task keeps at most, and the longest word kept, in bytes.
+KNOWN_WORDS, KNOWN_BYTES = 400_000, 64
 
-#: Java form of the pattern that goes with the rank files; (?U) makes \\s cover all Unicode white space.
-WORD = r"(?U)'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-#: Words encoded beforehand at most; bounds what every task holds.
-COMMON_WORDS = 200_000
 
-
-def read_ranks(spark: SparkSession, path: str) -> DataFrame:
-    """Rows (piece, id) of a rank file: a base64 piece and its rank on each line."""
+def read_ranks(path: str) -> dict[bytes, int]:
+    """Pieces and their ids from a rank file: a base64 piece and its rank on each line."""
     with open(path, "rb") as lines:
-        rows = [(base64.b64decode(piece).hex().upper(), int(rank)) for piece, rank in map(bytes.split, lines)]
-    return spark.createDataFrame(rows, "piece string, id int")
-
-
-def lookup(frame: DataFrame, key: str, value: str, slots: int) -> Column:
-    """A table as one literal: an array of small maps, in which hash_slot() finds a key's map."""
-    entries = frame.groupBy(hash_slot(F.col(key), slots).alias("slot")).agg(F.map_from_entries(F.collect_list(F.struct(key, value))).alias("m"))
-    full = frame.sparkSession.range(slots).join(entries, F.col("id") == F.col("slot"), "left").select(F.struct(F.col("id").alias("slot"), "m").alias("s"))
-    return full.agg(F.transform(F.array_sort(F.collect_list("s"), lambda a, b: (a.slot - b.slot).cast("int")), lambda s: s.m)).scalar()
-
-
-def hash_slot(key: Column, slots: int) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(slots)).cast("int")
-
-
-def found(table: Column, key: Column, slots: int) -> Column:
-    return F.get(table, hash_slot(key, slots))[key]
-
-
-def with_table(frame: DataFrame, table: Column, name: str, value) -> DataFrame:
-    """frame with a column value(table), where table is a literal that a subquery makes once."""
-    others = [c for c in frame.columns if c != name]
-    return frame.select("*", table.alias("_table")).select(*others, let(F.col("_table"), value).alias(name))
+        return {base64.b64decode(piece): int(rank) for piece, rank in map(bytes.split, lines)}
+
+
+def merge(word: bytes, ranks: dict[bytes, int]) -> list[int]:
+    """Ids of one word: its bytes, with the adjacent pair of lowest rank joined again and again."""
+    if word in ranks:
+        return [ranks[word]]
+    parts = [word[i : i + 1] for i in range(len(word))]
+    none = len(ranks)
+    pairs = [ranks.get(a + b, none) for a, b in zip(parts, parts[1:])]
+    while pairs and (least := min(pairs)) < none:
+        at = pairs.index(least)
+        parts[at : at + 2] = [parts[at] + parts[at + 1]]
+        del pairs[at]
+        if at:
+            pairs[at - 1] = ranks.get(parts[at - 1] + parts[at], none)
+        if at < len(pairs):
+            pairs[at] = ranks.get(parts[at] + parts[at + 1], none)
+    return [ranks[p] for p in parts]
+
+
+def encode(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "text", ids_col: str = "ids") -> DataFrame:
+    """docs with a column of token ids.
 
+    ranks holds all 256 single bytes. A null text counts as empty and has no ids. Special tokens are
+    ordinary text. All other columns stay, but one named ids_col is replaced.
+    """
+    any_word, known = regex.compile(WORD), {}
 
-def merge(word: Column, ranks: Column, slots: int) -> Column:
-    """Ids of one word, given as hexadecimal bytes."""
-    start = F.transform(F.sequence(F.lit(1), F.length(word), F.lit(2)), lambda i: F.substring(word, i, F.lit(2)))
+    def packed(word: str) -> bytes:
+        data = word.encode()
+        own = np.array(merge(data, ranks), np.int32).tobytes()
+        if len(data) <= KNOWN_BYTES and len(known) < KNOWN_WORDS:
+            known[word] = own
+        return own
 
-    def step(state: Column, _: Column) -> Column:
-        pairs = F.zip_with(state.parts, F.slice(state.parts, F.lit(2), F.size(state.parts)), lambda a, b: found(ranks, F.concat(a, b), slots))
-        joined = let(
-            F.struct(state.parts.alias("parts"), F.array_min(pairs).alias("least"), pairs.alias("pairs")),
-            lambda s: F.when(s.least.isNull(), F.struct(s.parts.alias("parts"), F.lit(True).alias("done"))).otherwise(
-                F.struct(join_at(s.parts, F.array_position(s.pairs, s.least).cast("int")).alias("parts"), F.lit(False).alias("done"))
-            ),
-        )
-        return F.when(state.done, state).otherwise(joined)
+    @F.arrow_udf("array<int>")
+    def ids(texts: pa.Array) -> pa.Array:
+        found, ends = [], [0]
+        for text in texts.to_pylist():
+            words = (any_word if BEYOND_LATIN.search(text or "") else LATIN_WORD).findall(text or "")
+            found.append(b"".join([known.get(word) or packed(word) for word in words]))
+            ends.append(ends[-1] + len(found[-1]) // 4)
+        return pa.ListArray.from_arrays(np.array(ends, np.int32), pa.array(np.frombuffer(b"".join(found), np.int32)))
 
-    first = F.struct(start.alias("parts"), (F.length(word) <= 2).alias("done"))
-    whole = found(ranks, word, slots)
-    folded = F.aggregate(F.sequence(F.lit(2), F.length(word), F.lit(2)), first, step, lambda s: F.transform(s.parts, lambda p: found(ranks, p, slots)))
-    return F.when(whole.isNotNull(), F.array(whole)).otherwise(folded)
+    # Spark would repeat a deterministic function for every later use of its column.
+    return docs.withColumn(ids_col, ids.asNondeterministic()(text_col))
 
 
-def join_at(parts: Column, at: Column) -> Column:
-    """The pieces with those at positions at and at + 1 joined."""
-    pair = F.array(F.concat(F.get(parts, at - 1), F.get(parts, at)))
-    return F.concat(F.slice(parts, F.lit(1), at - 1), pair, F.slice(parts, at + 2, F.size(parts)))
+def decode(tokens: DataFrame, ranks: dict[bytes, int], ids_col: str = "ids", bytes_col: str = "bytes") -> DataFrame:
+    """tokens with a column of the bytes that the ids stand for; unknown ids stand for none, null gives null."""
+    get = {rank: piece for piece, rank in ranks.items()}.get
 
+    @F.arrow_udf("binary")
+    def joined(lists: pa.Array) -> pa.Array:
+        values, ends = lists.values.to_numpy().tolist(), lists.offsets.to_numpy()
+        rows = [b"".join([get(i, b"") for i in values[a:b]]) for a, b in zip(ends, ends[1:])]
+        return pa.array(rows, pa.binary(), mask=lists.is_null().to_numpy(zero_copy_only=False))
 
-def common_words(docs: DataFrame, text_col: str, most: int = COMMON_WORDS) -> DataFrame:
-    """The most frequent words, at most `most`: all those above a count that so many words reach."""
-    words = docs.select(F.explode_outer(F.regexp_extract_all(text_col, F.lit(WORD), F.lit(0))).alias("word"))
-    counts = keep(words.groupBy("word").agg(F.count("word").alias("n")).where("n > 1"), "words")
-    level = F.floor(F.log2("n") * 16)
-    taken, least = 0, None
-    for row in sorted(counts.groupBy(level.alias("level")).count().collect(), reverse=True):
-        taken += row["count"]
-        if taken > most:
-            break
-        least = row["level"]
-    return counts.where(level >= F.lit(least)).select("word")
+    return tokens.withColumn(bytes_col, joined(ids_col))
 
 
-def encode(docs: DataFrame, ranks: DataFrame, text_col: str = "text", ids_col: str = "ids") -> DataFrame:
-    """docs with a column of token ids.
-
-    ranks: a row (piece, id) for every piece, with all 256 single bytes among them. A null text
-    counts as empty and has no ids. Special tokens are ordinary text. All other columns stay,
-    but one named ids_col is replaced.
-    """
-    slots, word_slots = 1 << 16, 1 << 17
-    table = lookup(ranks, "piece", "id", slots)
-    hexed = lambda word: F.hex(F.encode(word, "UTF-8"))
-    common = with_table(common_words(docs, text_col), table, "ids", lambda t: merge(hexed(F.col("word")), t, slots))
-    tables = F.struct(table.alias("ranks"), lookup(keep(common, "encoded"), "word", "ids", word_slots).alias("common"))
-    words = F.regexp_extract_all(F.coalesce(text_col, F.lit("")), F.lit(WORD), F.lit(0))
-    one = lambda t, word: F.coalesce(found(t.common, word, word_slots), merge(hexed(word), t.ranks, slots))
-    return with_table(docs, tables, ids_col, lambda t: F.flatten(F.transform(words, lambda word: one(t, word))))
-
-
-def decode(tokens: DataFrame, ranks: DataFrame, ids_col: str = "ids", bytes_col: str = "bytes") -> DataFrame:
-    """tokens with a column of the bytes that the token ids stand for; unknown ids stand for none, null gives null."""
-    dense = ranks.sparkSession.range(ranks.agg(F.max("id")).first()[0] + 1).join(ranks.withColumnRenamed("id", "rank"), F.col("id") == F.col("rank"), "left")
-    pieces = dense.agg(F.transform(F.array_sort(F.collect_list(F.struct("id", F.coalesce("piece", F.lit("")).alias("piece")))), lambda s: s.piece)).scalar()
-    return with_table(tokens, pieces, bytes_col, lambda p: F.unhex(F.array_join(F.transform(ids_col, lambda i: F.get(p, i)), "")))
+def little_endian(ids: str) -> Column:
+    """Token ids as unsigned 32-bit integers, lowest byte first."""
 
+    @F.arrow_udf("binary")
+    def as_bytes(lists: pa.Array) -> pa.Array:
+        return pa.array([np.asarray(row.values.to_numpy(), "<u4").tobytes() for row in lists], pa.binary())
 
-def little_endian(ids: Column) -> Column:
-    """Token ids as unsigned 32-bit integers, lowest byte first."""
-    shifted = lambda i, mask, by: F.shiftleft(i.bitwiseAND(F.lit(mask)), by)
-    swapped = lambda i: shifted(i, 0xFF, 24).bitwiseOR(shifted(i, 0xFF00, 8)).bitwiseOR(F.shiftright(i, 8).bitwiseAND(F.lit(0xFF00)))
-    digits = lambda i: F.lpad(F.hex(swapped(i.cast("long")).bitwiseOR(F.shiftright(i.cast("long"), 24))), 8, "0")
-    return F.unhex(F.array_join(F.transform(ids, digits), ""))
+    return as_bytes(ids)
 
 
 def encoded_documents(spark: SparkSession, sources: str) -> DataFrame:
     """Number and digest of every document's tokens, and a digest of the bytes they decode to."""
-    ranks = read_ranks(spark, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
-    docs = encode(spark.read.parquet(f"{sources}/documents.parquet").select("doc_id", "text"), ranks)
-    return decode(docs, ranks).select(
+    ranks = read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    docs = decode(encode(spark.read.parquet(f"{sources}/documents.parquet").select("doc_id", "text"), ranks), ranks)
+    return docs.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(little_endian(F.col("ids")), 256).alias("ids_sha256"),
+        F.sha2(little_endian("ids"), 256).alias("ids_sha256"),
         F.sha2("bytes", 256).alias("decoded_sha256"),
     )
