@@ -43,7 +43,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sources: str) -> Da
 
 def tokenise(spark: SparkSession, docs: DataFrame, sources: str) -> DataFrame:
     """All documents with their token ids and the text decoded from them."""
-    ranks = bpe.read_ranks(spark, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    ranks = bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
     tokens = bpe.decode(bpe.encode(docs, ranks, ids_col="token_ids"), ranks, ids_col="token_ids", bytes_col="_bytes")
     return tokens.withColumn("text", F.decode("_bytes", "UTF-8")).drop("_bytes")
 
