@@ -124,7 +124,7 @@ def sanitise(docs: DataFrame, text_col: str = "text", spans_col: str = "spans",
     @F.arrow_udf(f"struct<spans:array<{SPAN}>,clean:string>")
     def masked(texts: pa.Array, spans: pa.Array, terms: pa.Array) -> pa.Array:
         rows = []
-        for text, own, words in zip(texts.to_pylist(), spans.to_pylist(), terms.to_pylist()):
+        for text, own, words in zip(texts.fill_null("").to_pylist(), spans.to_pylist(), terms.to_pylist()):
             if words:
                 taken = [(s["start"], s["end"]) for s in own]
                 pattern = re.compile(r"(?<!\w)(?:" + "|".join(map(re.escape, sorted(words))) + r")(?!\w)", re.I)

@@ -49,6 +49,18 @@ def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.concatenate(found)[order], starts, np.repeat(np.arange(len(n)), segments)
 
 
+def in_parts(texts: pa.Array, rows: int = 100) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """features() of many texts, worked out for a few at a time to bound the memory in between."""
+    ids, starts, text, at = [], [np.zeros(1, np.int64)], [], 0
+    for first in range(0, len(texts), rows):
+        part = features(texts.slice(first, rows))
+        ids.append(part[0])
+        starts.append(part[1][1:] + at)
+        text.append(part[2] + first)
+        at += len(part[0])
+    return np.concatenate(ids), np.concatenate(starts), np.concatenate(text)
+
+
 def soft_maximum(logits: np.ndarray, text: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """For each text the log of the summed exponentials of its segments, and each segment's share in it; 0 for no segment."""
     top = np.full(size, -np.inf)
@@ -64,7 +76,7 @@ def train(texts: pa.Array, toxic: np.ndarray, rounds: int = 16, batch: int = 100
     random = np.random.default_rng(7)
     shuffled = random.permutation(len(toxic))
     toxic = toxic[shuffled].astype(float)
-    ids, starts, text = features(texts.take(pa.array(shuffled)))
+    ids, starts, text = in_parts(texts.take(pa.array(shuffled)))
     params = [random.normal(0, 0.1, (SIZE, BUCKETS)), random.normal(0, 0.5, (2, SIZE)), np.array([1.0, -1.0])]
     moments = [(np.zeros_like(p), np.zeros_like(p)) for p in params]
     firsts = range(0, len(toxic), batch)
