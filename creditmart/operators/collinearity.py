@@ -4,13 +4,15 @@ Pairwise statistics over p columns need p x p sums.  Instead of p^2
 aggregate expressions or exploding every row into p^2 pair rows, each task
 folds its rows into Gram matrices with NumPy (X'X, X'M, M'M, X^2'M with M the
 non-missing mask) and emits one small row per column pair; Spark then sums
-those partial rows by pair.  Values are shifted by an exact per-column
-value of the column first, which keeps the sums well conditioned and makes a constant
-column exactly zero.
+those partial rows by pair.  Values are shifted by their column's mean first,
+which keeps the sums well conditioned however large the mean is.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -19,9 +21,6 @@ from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, St
 
 from creditmart.functions.math import nan_to_null
 
-# Rows read to pick each column's shift (a bounded sample of p values per row).
-SHIFT_SAMPLE_ROWS = 1_000
-
 _MOMENT_SCHEMA = StructType(
     [
         StructField("i", IntegerType()),
@@ -70,19 +69,17 @@ def _gram_partials(p: int, complete_rows: bool):
 def pair_moments(df: DataFrame, columns: list[str], complete_rows: bool = False) -> tuple[DataFrame, np.ndarray]:
     """(i, j, n, sx, sy, sxx, syy, sxy) for i <= j over rows where both are present, and the shift.
 
-    Missing means NULL, NaN or infinite.  Values are shifted by one value
-    of their column taken from the first rows (returned, one per column):
-    any value of the column keeps the sums well conditioned and turns a
-    constant column into exact zeros, and the first rows are read without a
-    pass over the data.  With ``complete_rows`` only
+    Missing means NULL, NaN or infinite.  Values are shifted by the mean of
+    their column over all rows that count (returned, one per column), which
+    one aggregate computes beforehand.  With ``complete_rows`` only
     rows present in every column count; that selection happens inside the
     tasks' fold, so the optimizer never has to push a many-column predicate
     through the plan that produced ``df``.
     """
     clean = df.select(*[nan_to_null(F.col(c)).alias(c) for c in columns])
-    first_rows = clean.limit(SHIFT_SAMPLE_ROWS).collect()
-    shift = np.array([next((r[c] for r in first_rows if r[c] is not None), 0.0) for c in columns],
-                     dtype=np.float64)
+    counted = reduce(and_, [F.col(c).isNotNull() for c in columns]) if complete_rows else F.lit(True)
+    means = clean.agg(*[F.avg(F.when(counted, F.col(c).cast("double"))).alias(c) for c in columns]).first()
+    shift = np.array([m if m is not None and np.isfinite(m) else 0.0 for m in means], dtype=np.float64)
     shifted = clean.select(*[(F.col(c) - F.lit(float(v))).alias(c) for c, v in zip(columns, shift)])
     partials = shifted.mapInPandas(_gram_partials(len(columns), complete_rows), _MOMENT_SCHEMA)
     sums = partials.groupBy("i", "j").agg(*[F.sum(c).alias(c) for c in ("n", "sx", "sy", "sxx", "syy", "sxy")])

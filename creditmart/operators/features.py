@@ -12,69 +12,62 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditmart.functions import cleaning as cl
 from creditmart.functions.math import log1p_or_null, safe_ratio, shifted_log
 from creditmart.sources import schemas
+from creditmart.sources.paths import new_work_dir
 
 JOIN_KEYS = ["Customer_ID", "snapshot_date"]
 
-# Rows per key above which a join key is treated as hot and salted.
+# Rows of one key that a task joins on average at most; a key with more is split over several.
 HOT_KEY_ROWS = 250_000
-# Most hot keys salted explicitly; any further heavy key still joins exactly
-# (unsalted) and is left to adaptive skew handling.
-MAX_HOT_KEYS = 1_000
-SALT_BUCKETS = 32
 
 
-def find_hot_keys(sides: dict[str, DataFrame], keys: list[str], min_rows: int,
-                  limit: int = MAX_HOT_KEYS) -> dict[str, list[tuple]]:
-    """Per named DataFrame, the keys holding at least ``min_rows`` rows.
+def find_hot_keys(sides: dict[str, DataFrame], keys: list[str], min_rows: int) -> dict[str, DataFrame | None]:
+    """Per named DataFrame, the keys holding over ``min_rows`` rows with the number of parts to split each into.
 
     One job for all sides: key columns only, combined map-side before the
-    shuffle.  At most ``total_rows / min_rows`` keys can qualify and at most
-    ``limit`` per side are returned, so the result is small.
+    shuffle.  The keys are written to the shared work folder, so their number
+    may grow with the data; None stands for a side without any.
     """
     parts = [df.select(F.lit(name).alias("_side"), *keys) for name, df in sides.items()]
     union = parts[0]
     for part in parts[1:]:
         union = union.unionByName(part)
-    counts = union.groupBy("_side", *keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= min_rows)
-    ranked = counts.withColumn("_r", F.row_number().over(Window.partitionBy("_side").orderBy(F.desc("_n"))))
-    found: dict[str, list[tuple]] = {name: [] for name in sides}
-    for row in ranked.where(F.col("_r") <= limit).collect():
-        found[row["_side"]].append(tuple(row[k] for k in keys))
-    return found
+    counts = union.groupBy("_side", *keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > min_rows)
+    spark = union.sparkSession
+    path = new_work_dir(spark, "hot_keys")
+    counts.select("_side", *keys, F.ceil(F.col("_n") / min_rows).alias("_parts")).write.parquet(path)
+    hot = spark.read.parquet(path)
+    held = {row["_side"] for row in hot.select("_side").distinct().collect()}
+    return {name: hot.where(F.col("_side") == name).drop("_side") if name in held else None for name in sides}
 
 
-def left_join_spread(left: DataFrame, right: DataFrame, keys: list[str], hot: list[tuple] | None = None,
-                     salt_buckets: int = SALT_BUCKETS) -> DataFrame:
+def left_join_spread(left: DataFrame, right: DataFrame, keys: list[str], hot: DataFrame | None = None) -> DataFrame:
     """``left`` LEFT OUTER JOIN ``right`` on ``keys`` that stays balanced on ``hot`` keys.
 
     Without hot keys this is a plain left join.  A right row of a hot key
     gets a salt from a hash of the row (the same after a recomputed task),
     and the matching left rows are replicated once per salt, so the key's
-    rows spread over ``salt_buckets`` tasks.  The join is on the keys and
+    rows spread over as many tasks as ``hot`` asks for.  The join is on the keys and
     the salt; a replicated left row whose salt bucket holds no right row
     produces a NULL-extended row, which is dropped because a hot key always
     has right rows.  Other keys use salt 0 and keep plain left-join
     semantics (no match keeps the row; NULL keys never match).
     """
-    if not hot:
+    if hot is None:
         return left.join(right, keys, "left")
-    key_schema = right.select(*keys).schema
-    # At most MAX_HOT_KEYS rows: a bounded broadcast.
-    hot_df = F.broadcast(left.sparkSession.createDataFrame(hot, key_schema).withColumn("_hot", F.lit(True)))
-    is_hot = F.coalesce(F.col("_hot"), F.lit(False))
-    r = right.join(hot_df, keys, "left").select(
+    is_hot = F.col("_parts").isNotNull()
+    r = right.join(hot, keys, "left").select(
         *right.columns,
-        F.when(is_hot, F.pmod(F.xxhash64(*right.columns), F.lit(salt_buckets))).otherwise(F.lit(0)).alias("_salt"),
+        F.when(is_hot, F.pmod(F.xxhash64(*right.columns), F.col("_parts"))).otherwise(F.lit(0)).alias("_salt"),
         F.lit(True).alias("_matched"),
     )
-    all_salts = F.sequence(F.lit(0), F.lit(salt_buckets - 1)).cast("array<bigint>")
-    l_ = left.join(hot_df, keys, "left").select(
+    all_salts = F.sequence(F.lit(0).cast("bigint"), F.col("_parts") - 1)
+    l_ = left.join(hot, keys, "left").select(
         *left.columns, is_hot.alias("_left_hot"),
         F.explode(F.when(is_hot, all_salts).otherwise(F.array(F.lit(0).cast("bigint")))).alias("_salt"),
     )

@@ -13,22 +13,12 @@ from pyspark.sql import functions as F
 
 from creditmart.functions import delinquency as dq
 from creditmart.sources import schemas
+from creditmart.sources.schemas import check_loan_columns
 
 DEFAULT_DPD = 30
 DEFAULT_MOB = 6
 
 
-class MissingColumnsError(ValueError):
-    """A loan source lacks a column that every loan job needs."""
-
-
-def check_loan_columns(df: DataFrame) -> None:
-    """Raise when a loan source lacks a column the loan jobs need."""
-    missing = [c for c in schemas.LOAN_REQUIRED if c not in df.columns]
-    if missing:
-        raise MissingColumnsError(f"loan source lacks required columns: {missing}")
-
-
 def _zero_if_missing(c: str):
     col = F.col(c)
     return F.when(col.isNull() | F.isnan(col), F.lit(0)).otherwise(col)

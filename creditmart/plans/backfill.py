@@ -61,13 +61,16 @@ def backfill(spark: SparkSession, sources_dir: str, root: str, start: str, end:
     had not finished; a store caught mid-write is rewritten whole, so no
     partial month remains.  Once a run over all stores completes, the next
     call starts a new run.  ``stores`` limits the run to some stores (such a
-    run can be continued later with all stores).
+    run can be continued later with all stores; repeated for the same stores, it
+    builds them again).
     """
     wh = Warehouse(spark, root, sources_dir)
     s, e = dt.date.fromisoformat(start), dt.date.fromisoformat(end)
     months = month_list(s, e)
     progress = Progress(wh, s, e)
     run_id = progress.start(resume)
+    if stores and all(progress.done(name, run_id) for name in stores):
+        run_id = progress.start(False)  # nothing of this request was left over: build it again
     results: dict[str, WriteResult | None] = {}
     for store in STORES:
         if stores is not None and store.name not in stores:

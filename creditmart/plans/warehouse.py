@@ -80,7 +80,6 @@ class Warehouse:
     def bronze_rows(self, store: str, months: list[dt.date]) -> DataFrame:
         if store == "bronze_loans":
             src = readers.read_source(self.spark, self.sources_dir, "loan_daily")
-            loans.check_loan_columns(src)
             return readers.loan_rows_in_months(src, months)
         src = readers.read_source(self.spark, self.sources_dir, BRONZE_FEATURE_SOURCES[store])
         return readers.feature_rows_in_months(src, months).select(*STORE_BY_NAME[store].schema.fieldNames())

@@ -39,7 +39,13 @@ def table_path(sources_dir: str, table: str) -> str:
 
 
 def read_source(spark: SparkSession, sources_dir: str, table: str) -> DataFrame:
-    """One raw source table with its declared schema (no inference)."""
+    """One raw source table with its declared schema (no inference).
+
+    A declared schema fills columns that the files lack with NULL, so the loan
+    table's own columns are checked first; MissingColumnsError if one is absent.
+    """
+    if table == "loan_daily":
+        schemas.check_loan_columns(read_table(spark, sources_dir, table))
     return spark.read.schema(SOURCE_SCHEMAS[table]).parquet(table_path(sources_dir, table))
 
 

@@ -6,6 +6,7 @@ type never depends on the month being loaded.
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame
 from pyspark.sql.types import (
     ArrayType,
     DateType,
@@ -248,3 +249,14 @@ GLOBAL_LOG_FEATURES = StructType(
     + [StructField(f"{n}_log", DoubleType()) for n in LOG_FEATURES]
     + [StructField("Monthly_Balance_log", DoubleType())]
 )
+
+
+class MissingColumnsError(ValueError):
+    """A loan source lacks a column that every loan job needs."""
+
+
+def check_loan_columns(df: DataFrame) -> None:
+    """Raise when a loan source lacks a column the loan jobs need."""
+    missing = [c for c in LOAN_REQUIRED if c not in df.columns]
+    if missing:
+        raise MissingColumnsError(f"loan source lacks required columns: {missing}")

@@ -19,6 +19,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from creditmart.operators import loans
 from creditmart.sources import readers, schemas
+from creditmart.sources.paths import list_children
 from creditmart.sources.sinks import write_months
 
 
@@ -32,9 +33,18 @@ def read_stream(spark: SparkSession, path: str, schema: StructType, max_files_pe
         folder, name = path.rsplit("/", 1)
         reader = reader.option("basePath", folder)
         path = f"{folder}/{name[:-1]}[{name[-1]}]"
+    if schema == schemas.LOAN_SOURCE and has_files(spark, path):
+        schemas.check_loan_columns(spark.read.parquet(path))
     return reader.parquet(path)
 
 
+def has_files(spark: SparkSession, pattern: str) -> bool:
+    """True when something has arrived at a folder or glob."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    return bool(found) and (len(found) > 1 or found[0].isFile() or len(list_children(spark, found[0].getPath().toString())) > 0)
+
+
 def _land(rows: DataFrame, store: str, checkpoint: str, available_now: bool) -> StreamingQuery:
     writer = (rows.writeStream.format("parquet").partitionBy("snapshot_date")
               .option("checkpointLocation", checkpoint).option("path", store).outputMode("append"))

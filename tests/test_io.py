@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from conftest import data_dir
 from creditmart.operators import loans, quality
-from creditmart.operators.loans import MissingColumnsError
+from creditmart.sources.schemas import MissingColumnsError
 from creditmart.plans import jobs
 from creditmart.plans.warehouse import Warehouse
 from creditmart.sources import readers, schemas, sinks
+from creditmart.streaming import landing
 
 D = dt.date(2023, 1, 1)
 
@@ -134,3 +135,14 @@ def test_quarantine_and_bronze_partition_each_source(spark):
         kept = (readers.loan_rows_in_months(src, jobs.WINDOW) if is_loan
                 else readers.feature_rows_in_months(src, jobs.WINDOW))
         assert quarantined.count() + kept.count() == src.count(), table
+
+
+def test_loan_jobs_stop_when_the_stored_table_lacks_a_column(spark, work_dir):
+    loans_in = spark.read.parquet(f"{data_dir('sf0.001')}/loan_daily.parquet")
+    loans_in.drop("due_amt").write.parquet(f"{work_dir}/bad/loan_daily.parquet")
+    loans_in.drop("loaded_at").write.parquet(f"{work_dir}/good/loan_daily.parquet")
+    with pytest.raises(MissingColumnsError):
+        jobs.gold_labels_job(spark, f"{work_dir}/bad")
+    with pytest.raises(MissingColumnsError):
+        landing.read_stream(spark, f"{work_dir}/bad/*", schemas.LOAN_SOURCE)
+    assert readers.read_source(spark, f"{work_dir}/good", "loan_daily").where("loaded_at IS NOT NULL").count() == 0

@@ -205,3 +205,12 @@ def test_feature_eda_report_sections(spark):
     assert missing == direct
     vifs = {r["column"]: r["value"] for r in report.where("section = 'vif'").collect()}
     assert vifs.keys() == {r["feature"] for r in jobs.vif_job(spark, folder).collect()}
+
+
+def test_correlation_of_large_means_does_not_depend_on_row_order(spark):
+    pairs = [(3e7 + i, 2.0 * i + 5) for i in range(500)]
+    gaps = [(None, 1.0)] * 2000
+    for rows in (gaps + pairs, pairs + gaps):
+        df = spark.createDataFrame(rows, "x double, y double").coalesce(1)
+        r = {(row.a, row.b): row.r for row in collinearity.correlation_matrix(df, ["x", "y"]).collect()}
+        assert r["x", "y"] == pytest.approx(1.0, abs=1e-9)

@@ -185,3 +185,14 @@ def test_command_line_requests(spark, work_dir, capsys):
     brute = serve_one_by_one(spark, src, f"{work_dir}/brute", REQUESTS[:3])
     assert counts(Warehouse(spark, f"{work_dir}/cli", src)) == counts(brute)
     assert "bronze_loans" in capsys.readouterr().out
+
+
+def test_repeated_backfill_of_chosen_stores_takes_in_late_rows(spark, work_dir):
+    loans_in = spark.read.parquet(f"{data_dir('sf0.001')}/loan_daily.parquet").where("snapshot_date = DATE'2023-06-01'")
+    loans_in.limit(3).write.parquet(f"{work_dir}/raw/loan_daily.parquet")
+    wh = Warehouse(spark, f"{work_dir}/wh", f"{work_dir}/raw")
+    run = lambda: bf.backfill(spark, f"{work_dir}/raw", f"{work_dir}/wh", "2023-06-01", "2023-06-01", stores=["bronze_loans"])
+    run()
+    loans_in.limit(2).write.mode("append").parquet(f"{work_dir}/raw/loan_daily.parquet")
+    run()
+    assert wh.read("bronze_loans").count() == 5
