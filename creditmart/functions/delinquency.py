@@ -21,7 +21,7 @@ def days_past_due(overdue: Column, snapshot: Column, first_missed: Column) -> Co
     return F.when(overdue > 0, F.datediff(snapshot, first_missed)).otherwise(F.lit(0)).cast("int")
 
 
-def default_label(dpd: Column, threshold: int) -> Column:
+def default_label(dpd: Column, threshold: int | Column) -> Column:
     """1 when ``dpd`` >= threshold, else 0 (NULL included)."""
     return F.when(dpd >= threshold, F.lit(1)).otherwise(F.lit(0)).cast("int")
 

@@ -6,6 +6,8 @@ integer columns), category cleaning and the loan-product lists.  The report
 SQL in ``profiling_sql`` builds on it.
 """
 
+from creditmart.operators import loans_sql
+
 from creditmart.operators.quality_sql import feature_date
 
 _NUMBER = "TRY_CAST(NULLIF(regexp_extract({c}, '-?[0-9]+\\.?[0-9]*', 0), '') AS FLOAT)"
@@ -195,3 +197,22 @@ FROM feature_clickstream
 WHERE {feature_date('snapshot_date')} BETWEEN DATE '2023-01-01' AND DATE '2024-12-01'
   AND day({feature_date('snapshot_date')}) = 1
 """
+
+_CATEGORIES = ["Occupation", "Credit_Mix", "Payment_of_Min_Amount", "Payment_Behaviour"]
+
+# Labels and defaults per category of the customer's latest feature month up to the label's.
+DEFAULTS_PER_CATEGORY = f"""
+WITH labels AS (
+  SELECT row_number() OVER () AS id, lower(trim(Customer_ID)) AS customer, label, snapshot_date
+  FROM ({loans_sql.GOLD_LABEL_ROWS})
+), features AS (SELECT * FROM ({GOLD_FEATURE_ROWS})), latest AS (
+  SELECT l.id, l.customer, l.label, max(f.snapshot_date) AS at
+  FROM labels l LEFT JOIN features f ON f.Customer_ID = l.customer AND f.snapshot_date <= l.snapshot_date
+  GROUP BY l.id, l.customer, l.label
+)
+""" + " UNION ALL ".join(f"""
+SELECT '{c}' AS feature, value, count(*) AS n_labels, CAST(sum(label) AS BIGINT) AS n_defaults, sum(label) / count(*) AS default_rate
+FROM (SELECT DISTINCT l.id, l.label, f.{c} AS value
+      FROM latest l LEFT JOIN features f ON f.Customer_ID = l.customer AND f.snapshot_date = l.at)
+GROUP BY value
+""" for c in _CATEGORIES)

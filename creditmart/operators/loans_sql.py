@@ -92,6 +92,57 @@ GROUP BY mob
 ORDER BY mob
 """
 
+# Labels under limits of 30, 60 and 90 days past due, each at months on book 6 and 10.
+LABELS_OF_SIX_DEFINITIONS = f"""
+SELECT loan_id, Customer_ID, CASE WHEN dpd >= t THEN 1 ELSE 0 END AS label,
+       t || 'dpd_' || m || 'mob' AS label_def, snapshot_date
+FROM ({SILVER_LOAN_ROWS}), (VALUES (30), (60), (90)) AS limits(t), (VALUES (6), (10)) AS months(m)
+WHERE mob = m
+"""
+
+# Share with dpd >= 30 per month on book, loans booked before 2024 and seen at installment 10.
+BAD_RATE_PER_MOB_OF_LOANS_AT_TEN = f"""
+WITH booked AS (SELECT * FROM ({SILVER_LOAN_ROWS}) WHERE loan_start_date < DATE '2024-01-01')
+SELECT mob, avg(CASE WHEN dpd >= 30 THEN 1 ELSE 0 END) AS bad_rate, count(*) AS n_rows
+FROM booked
+WHERE loan_id IN (SELECT loan_id FROM booked WHERE installment_num = 10)
+GROUP BY mob
+"""
+
+# Defaults at each of the months on book 0 to 9 against those at month 10.
+EARLY_AGAINST_FINAL_DEFAULTS = f"""
+WITH latest AS (
+  SELECT loan_id, mob, coalesce(dpd >= 30, false) AS bad
+  FROM ({SILVER_LOAN_ROWS})
+  WHERE loan_start_date < DATE '2024-01-01'
+  QUALIFY row_number() OVER (PARTITION BY loan_id, mob ORDER BY loaded_at DESC, snapshot_date DESC) = 1
+), pairs AS (
+  SELECT a.mob, a.bad AS early, b.bad AS final
+  FROM latest a JOIN latest b USING (loan_id)
+  WHERE a.mob BETWEEN 0 AND 9 AND b.mob = 10
+)
+SELECT mob, count(*) AS n_loans, count(*) FILTER (WHERE early) AS n_early, count(*) FILTER (WHERE final) AS n_final,
+       count(*) FILTER (WHERE early AND final) AS n_both,
+       (count(*) FILTER (WHERE early AND final)) / nullif(count(*) FILTER (WHERE final), 0) AS caught,
+       (count(*) FILTER (WHERE early AND final)) / nullif(count(*) FILTER (WHERE early), 0) AS confirmed
+FROM pairs
+GROUP BY mob
+"""
+
+# Moves between numbers of missed installments from one month to the next.
+MOVES_BETWEEN_ARREARS = f"""
+WITH latest AS (
+  SELECT loan_id, snapshot_date, installments_missed AS missed
+  FROM ({SILVER_LOAN_ROWS})
+  QUALIFY row_number() OVER (PARTITION BY loan_id, snapshot_date ORDER BY loaded_at DESC) = 1
+), moves AS (
+  SELECT a.missed AS from_missed, b.missed AS to_missed, count(*) AS n_moves
+  FROM latest a JOIN latest b ON a.loan_id = b.loan_id AND b.snapshot_date = a.snapshot_date + INTERVAL 1 MONTH
+  GROUP BY a.missed, b.missed
+)
+SELECT *, n_moves / sum(n_moves) OVER (PARTITION BY from_missed) AS roll_rate FROM moves
+"""
+
 # Window months with rows loaded at or after 2025-01-01 00:00 UTC.
 MONTHS_WITH_LATE_ROWS = """
 SELECT snapshot_date, count(*) AS n_late_rows, max(loaded_at) AS last_loaded_at

@@ -10,6 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from creditmart.sources.paths import new_work_dir
+from creditmart.sources.sinks import materialize
+
 
 def long_values(df: DataFrame, columns: list[str], ids: list[str] | None = None,
                 finite_only: bool = False) -> DataFrame:
@@ -63,6 +66,8 @@ def exact_quantiles(long: DataFrame, counts_per_column: DataFrame, quantiles: di
     parts = num_ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
     counts = long.groupBy("column", "value").agg(F.count(F.lit(1)).alias("c"))
     ranged = counts.repartitionByRange(parts, "column", "value").withColumn("_range", F.spark_partition_id())
+    # Written once: the ranges of a shuffle that ran again could be cut elsewhere.
+    ranged = materialize(ranged, new_work_dir(spark, "value_ranges"))
     totals = ranged.groupBy("_range", "column").agg(F.sum("c").alias("_t"))
     before = Window.partitionBy("column").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.withColumn("_offset", F.coalesce(F.sum("_t").over(before), F.lit(0))).drop("_t")

@@ -9,10 +9,12 @@ import uuid
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from creditmart.plans.warehouse import LAYERS, STORES, Warehouse
-from creditmart.sources.months import month_list
-from creditmart.sources.paths import list_children, path_exists, touch
-from creditmart.sources.sinks import WriteResult
+from creditmart.operators import loans
+from creditmart.plans.warehouse import BRONZE_FEATURE_SOURCES, LAYERS, STORES, Warehouse
+from creditmart.sources import readers
+from creditmart.sources.months import in_months, month_list
+from creditmart.sources.paths import list_children, new_work_dir, path_exists, touch
+from creditmart.sources.sinks import WriteResult, materialize
 
 
 class Progress:
@@ -92,6 +94,38 @@ def refresh_snapshot(spark: SparkSession, sources_dir: str, root: str, snapshot:
     return wh.build("bronze_loans", [month])
 
 
+BRONZE_FEATURE_STORES = list(BRONZE_FEATURE_SOURCES)
+LOAN_STORES = ["bronze_loans", "silver_loans", "gold_labels"]
+
+
+def refresh_feature_snapshot(spark: SparkSession, sources_dir: str, root: str, snapshot: str) -> dict[str, WriteResult]:
+    """Reload one month of the three feature sources into their bronze stores; other months untouched.
+
+    A source without rows for the month leaves its month empty.
+    """
+    wh = Warehouse(spark, root, sources_dir)
+    return {store: wh.build(store, [dt.date.fromisoformat(snapshot)]) for store in BRONZE_FEATURE_STORES}
+
+
+def catch_up_loans(spark: SparkSession, sources_dir: str, root: str, cutoff: dt.datetime | str,
+                   months: list[dt.date]) -> DataFrame:
+    """Rebuild the loan and label stores for those of ``months`` with rows loaded at or after ``cutoff``.
+
+    Returns (store, snapshot_date, refreshed, n_before, n_after) for every month that holds rows before or after.
+    """
+    wh = Warehouse(spark, root, sources_dir)
+    before = materialize(wh.store_counts(LOAN_STORES), new_work_dir(spark, "counts_before"))
+    late_rows = loans.months_to_refresh(readers.read_source(spark, sources_dir, "loan_daily"), cutoff, months)
+    late = sorted(r[0] for r in late_rows.select("snapshot_date").collect())
+    if late:
+        for store in LOAN_STORES:
+            wh.build(store, late)
+    both = before.withColumnRenamed("n_rows", "n_before").join(
+        wh.store_counts(LOAN_STORES).withColumnRenamed("n_rows", "n_after"), ["store", "snapshot_date"], "full")
+    return both.select("store", "snapshot_date", in_months("snapshot_date", late).alias("refreshed"),
+                       *[F.coalesce(n, F.lit(0)).alias(n) for n in ("n_before", "n_after")])
+
+
 _ISO_DAY = re.compile(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$")
 
 
@@ -109,68 +143,62 @@ def _layers(text: str | None) -> set[str]:
     return {p.strip().lower() for p in (text or "").split(",")} & set(LAYERS)
 
 
-def plan_requests(requests: list[Row], built: dict[str, set[dt.date]] | None = None) -> dict[str, tuple[set, set]]:
-    """Final effect of serving rebuild requests in filing order, per layer.
+def plan_requests(requests: list[Row], known: set[dt.date]) -> list[tuple[str, list[dt.date]]]:
+    """The few (layer, months) rebuilds, in order, that leave the stores as serving each request in turn would.
 
-    Sources do not change while requests are served, so a rebuilt bronze
-    month always holds the same rows, and a silver (gold) month ends either
-    with the full result or empty, depending on whether the layer below held
-    the month when it was last rebuilt.  Returns, per layer, the months that
-    end with rows from the layer below and the months that end empty.
-    ``built`` gives the months each layer already held before serving.
+    The sources do not change meanwhile, so a month of a layer ends in one of few states, told by what the layer
+    below held when it was last rebuilt. Months that depend on rows about to be replaced are built first: gold from
+    the silver rows as they stood, silver and then gold from the bronze rows as they stood, and then all three from
+    the sources. Only ``known`` months count; others hold no rows before or after.
     """
-    built = {k: set(v) for k, v in (built or {}).items()}
-    full = {layer: set(built.get(layer, set())) for layer in LAYERS}
-    touched = {layer: set() for layer in LAYERS}
-    below = {"silver": "bronze", "gold": "silver"}
-    order = sorted(requests, key=lambda r: (r["requested_at"], r["request_id"]))
-    for req in order:
-        months = _request_months(req["start_date"], req["end_date"])
+    bronze, silver, gold = {}, {}, {}
+    for req in sorted(requests, key=lambda r: (r["requested_at"], r["request_id"])):
         layers = _layers(req["layers"])
-        for layer in LAYERS:
-            if layer not in layers:
-                continue
-            for m in months:
-                touched[layer].add(m)
-                if layer == "bronze" or m in full[below[layer]]:
-                    full[layer].add(m)
-                else:
-                    full[layer].discard(m)
-    return {layer: (full[layer] & touched[layer], touched[layer] - full[layer]) for layer in LAYERS}
+        for month in known.intersection(_request_months(req["start_date"], req["end_date"])):
+            if "bronze" in layers:
+                bronze[month] = "new"
+            if "silver" in layers:
+                silver[month] = bronze.get(month, "old")
+            if "gold" in layers:
+                gold[month] = silver.get(month, "kept")
+    of = lambda states, state: {m for m, s in states.items() if s == state}
+    steps = [
+        ("gold", of(gold, "kept")),
+        ("silver", of(silver, "old") | of(gold, "old")),
+        ("gold", of(gold, "old")),
+        ("bronze", of(bronze, "new")),
+        ("silver", of(silver, "new")),
+        ("gold", of(gold, "new")),
+    ]
+    return [(layer, sorted(months)) for layer, months in steps if months]
 
 
 def _months_held(wh: Warehouse, store: str) -> set[dt.date]:
-    held = set()
-    for name in list_children(wh.spark, wh.path(store)):
-        if name.startswith("snapshot_date="):
-            held.add(dt.date.fromisoformat(name.split("=", 1)[1]))
-    return held
+    names = list_children(wh.spark, wh.path(store))
+    return {dt.date.fromisoformat(name.split("=", 1)[1]) for name in names if name.startswith("snapshot_date=")}
+
+
+def _known_months(wh: Warehouse) -> set[dt.date]:
+    """First-of-month dates with rows in a source or a folder in a store: at most one per calendar month."""
+    dates = readers.read_source(wh.spark, wh.sources_dir, "loan_daily").select("snapshot_date")
+    for table in BRONZE_FEATURE_SOURCES.values():
+        dates = dates.union(readers.with_feature_date(readers.read_source(wh.spark, wh.sources_dir, table)).select("snapshot_date"))
+    firsts = dates.where(F.dayofmonth("snapshot_date") == 1).distinct().collect()
+    return {r[0] for r in firsts}.union(*[_months_held(wh, s.name) for s in STORES])
 
 
 def serve_requests(spark: SparkSession, sources_dir: str, root: str, requests: DataFrame) -> DataFrame:
     """Serve filed rebuild requests in filing order; returns the served-request log.
 
-    The request table is a small control table (one row per filed request).
-    Serving order is reduced to its final effect per layer and month
-    (:func:`plan_requests`), then each store is written once for all the
-    months it must rebuild, instead of once per request.
+    The request table is a small control table (one row per filed request). Serving is reduced to a few rebuilds
+    of many months each (:func:`plan_requests`), whatever the stores hold beforehand.
     """
     wh = Warehouse(spark, root, sources_dir)
     rows = requests.select("request_id", "requested_at", "start_date", "end_date", "layers").collect()
-    layer_stores = {layer: [s.name for s in STORES if s.layer == layer] for layer in LAYERS}
-    held = {}
-    for layer in LAYERS:
-        # A layer holds a month only when every one of its stores does.
-        sets = [_months_held(wh, s) for s in layer_stores[layer]]
-        held[layer] = set.intersection(*sets) if sets else set()
-    plan = plan_requests(rows, held)
-    for layer in LAYERS:
-        full, empty = plan[layer]
-        if not full and not empty:
-            continue
-        months = sorted(full | empty)
-        for store in layer_stores[layer]:
-            wh.build(store, months, rebuilt=sorted(full))
+    for layer, months in plan_requests(rows, _known_months(wh)):
+        for store in STORES:
+            if store.layer == layer:
+                wh.build(store.name, months)
     served = requests.select(
         "request_id", "requested_at", "start_date", "end_date", "layers",
         F.current_timestamp().alias("served_at"),

@@ -200,6 +200,54 @@ def months_to_refresh_job(spark: SparkSession, sources_dir: str) -> DataFrame:
     return loans.months_to_refresh(loans_df, LAST_BACKFILL_AT, WINDOW)
 
 
+LABEL_DEFINITIONS = [(dpd, mob) for dpd in (30, 60, 90) for mob in (6, 10)]
+
+
+def labels_at_mob_job(spark: SparkSession, sources_dir: str) -> DataFrame:
+    """Labels under six default definitions, written to a store of their own beside the label store."""
+    wh = _built(spark, sources_dir, "label_definitions", ["bronze_loans", "silver_loans"])
+    path = f"{wh.root}/gold/label_definitions"
+    sinks.write_months(loans.labels_by_definition(wh.read("silver_loans", WINDOW), LABEL_DEFINITIONS), path, WINDOW,
+                       rebalance=False)
+    return readers.read_store(spark, path, schemas.GOLD_LABELS)
+
+
+def bad_rate_curve_mob10_job(spark: SparkSession, sources_dir: str) -> DataFrame:
+    """The bad-rate curve over only the loans that were seen at installment 10."""
+    return loans.bad_rate_curve(loans.seen_at_installment(window_silver_loans(spark, sources_dir), 10))
+
+
+def early_default_signal_job(spark: SparkSession, sources_dir: str) -> DataFrame:
+    """How well arrears at months on book 0 to 9 foretell those at month 10."""
+    return loans.early_default_signal(window_silver_loans(spark, sources_dir))
+
+
+def arrears_roll_rates_job(spark: SparkSession, sources_dir: str) -> DataFrame:
+    """Monthly moves of loans between numbers of missed installments."""
+    return loans.arrears_roll_rates(window_silver_loans(spark, sources_dir))
+
+
+def default_rate_by_category_job(spark: SparkSession, sources_dir: str) -> DataFrame:
+    """Build the label and feature stores, then the share of defaults per customer category."""
+    wh = _built(spark, sources_dir, "risk_report", None)
+    return loans.default_rate_by_category(wh.read("gold_labels"), wh.read("gold_features"),
+                                          ["Occupation", "Credit_Mix", "Payment_of_Min_Amount", "Payment_Behaviour"])
+
+
+def refresh_feature_snapshot_job(spark: SparkSession, sources_dir: str) -> DataFrame:
+    """Backfill the bronze feature stores, reload one month of each; return that month of all three."""
+    wh = _built(spark, sources_dir, "refresh_features", bf.BRONZE_FEATURE_STORES)
+    bf.refresh_feature_snapshot(spark, sources_dir, wh.root, REFRESH_MONTH)
+    month = [dt.date.fromisoformat(REFRESH_MONTH)]
+    parts = [wh.read(store, month).withColumn("source", F.lit(store.removeprefix("bronze_")))
+             for store in bf.BRONZE_FEATURE_STORES]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part, allowMissingColumns=True)
+    values = [c for c in out.columns if c not in ("source", "Customer_ID", "snapshot_date")]
+    return out.select("source", "Customer_ID", *values, "snapshot_date")
+
+
 # --- feature-store analysis ---------------------------------------------------------------------
 
 def global_log_features_job(spark: SparkSession, sources_dir: str) -> DataFrame:
@@ -515,8 +563,7 @@ def stream_bronze_loans_job(spark: SparkSession, sources_dir: str) -> DataFrame:
     q = landing.land_bronze_loans(spark, readers.table_path(sources_dir, "loan_daily"),
                                   f"{root}/bronze/loan_daily", f"{root}/_checkpoints/bronze_loans", WINDOW)
     q.awaitTermination()
-    return spark.read.schema(schemas.LOAN_SOURCE).parquet(f"{root}/bronze/loan_daily").select(
-        *schemas.LOAN_SOURCE.fieldNames())
+    return readers.read_store(spark, f"{root}/bronze/loan_daily", schemas.LOAN_SOURCE)
 
 
 def stream_clickstream_bronze_job(spark: SparkSession, sources_dir: str) -> DataFrame:
@@ -526,8 +573,7 @@ def stream_clickstream_bronze_job(spark: SparkSession, sources_dir: str) -> Data
                                         f"{root}/bronze/clickstream", f"{root}/_checkpoints/bronze_clickstream",
                                         WINDOW)
     q.awaitTermination()
-    return spark.read.schema(schemas.BRONZE_CLICKSTREAM).parquet(f"{root}/bronze/clickstream").select(
-        *schemas.BRONZE_CLICKSTREAM.fieldNames())
+    return readers.read_store(spark, f"{root}/bronze/clickstream", schemas.BRONZE_CLICKSTREAM)
 
 
 def stream_label_refresh_job(spark: SparkSession, sources_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ def month_list(start: str | dt.date, end: str | dt.date) -> list[dt.date]:
         end = dt.date.fromisoformat(end)
     months = []
     y, m = start.year, start.month
-    while dt.date(y, m, 1) <= end:
+    while (y, m) <= (end.year, end.month):
         months.append(dt.date(y, m, 1))
         y, m = (y + 1, 1) if m == 12 else (y, m + 1)
     return months

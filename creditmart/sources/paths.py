@@ -45,6 +45,17 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(hpath)]
 
 
+def move_files(spark: SparkSession, source: str, target: str) -> None:
+    """Move the files directly under ``source`` to ``target`` on the same file system; names already there are left."""
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    fs = jpath(target).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.mkdirs(jpath(target))
+    for name in list_children(spark, source):
+        to = jpath(f"{target}/{name}")
+        if not fs.exists(to) and not fs.rename(jpath(f"{source}/{name}"), to):
+            raise OSError(f"cannot move {source}/{name} to {target}")
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file at ``path`` (and its parent folders); its existence is the signal."""
     jvm = spark.sparkContext._jvm

@@ -1,8 +1,9 @@
 """Continuous landing of raw rows into bronze stores, and label refresh.
 
 Progress lives in a checkpoint folder, so a stopped job restarts where it
-left off.  Bronze landing uses Spark's file sink, whose commit log makes
-each micro-batch land exactly once.  The label refresh rewrites whole months
+left off.  Bronze landing moves each micro-batch's files into the month
+folders of an ordinary store, each file once, so backfills, refreshes and
+streams can share the store.  The label refresh rewrites whole months
 with idempotent partition overwrites keyed by batch id, so replaying a batch
 after a failure writes the same files again instead of adding rows.
 """
@@ -10,6 +11,7 @@ after a failure writes the same files again instead of adding rows.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +21,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from creditmart.operators import loans
 from creditmart.sources import readers, schemas
-from creditmart.sources.paths import list_children
+from creditmart.sources.paths import list_children, move_files, touch
 from creditmart.sources.sinks import write_months
 
 
@@ -45,9 +47,31 @@ def has_files(spark: SparkSession, pattern: str) -> bool:
     return bool(found) and (len(found) > 1 or found[0].isFile() or len(list_children(spark, found[0].getPath().toString())) > 0)
 
 
+class MonthAppender:
+    """foreachBatch handler: add a batch's rows to their months of a store that batch jobs write too.
+
+    The rows are first written to a folder of their own, and a marker says when they are complete. Then each
+    file moves into the folder of its month. A replayed batch finds the marker and moves only what is left, so
+    no row is added twice. Staged files must lie on the store's file system.
+    """
+
+    def __init__(self, store: str, staging: str):
+        self.store, self.staging = store, staging
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark, base = batch.sparkSession, f"{self.staging}/{batch_id}"
+        complete = [name.removeprefix("complete-") for name in list_children(spark, base) if name.startswith("complete-")]
+        staged = complete[0] if complete else uuid.uuid4().hex
+        if not complete:
+            batch.hint("rebalance", "snapshot_date").write.partitionBy("snapshot_date").parquet(f"{base}/{staged}")
+            touch(spark, f"{base}/complete-{staged}")
+        for month in list_children(spark, f"{base}/{staged}"):
+            if month.startswith("snapshot_date="):
+                move_files(spark, f"{base}/{staged}/{month}", f"{self.store}/{month}")
+
+
 def _land(rows: DataFrame, store: str, checkpoint: str, available_now: bool) -> StreamingQuery:
-    writer = (rows.writeStream.format("parquet").partitionBy("snapshot_date")
-              .option("checkpointLocation", checkpoint).option("path", store).outputMode("append"))
+    writer = rows.writeStream.foreachBatch(MonthAppender(store, f"{checkpoint}/staged")).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 

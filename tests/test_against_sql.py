@@ -22,6 +22,11 @@ CASES = [
     (jobs.label_rate_by_month_job, loans_sql.LABEL_RATE_PER_MONTH),
     (jobs.vintage_bad_rate_job, loans_sql.BAD_RATE_PER_COHORT_AND_MOB),
     (jobs.bad_rate_curve_job, loans_sql.BAD_RATE_PER_MOB),
+    (jobs.bad_rate_curve_mob10_job, loans_sql.BAD_RATE_PER_MOB_OF_LOANS_AT_TEN),
+    (jobs.labels_at_mob_job, loans_sql.LABELS_OF_SIX_DEFINITIONS),
+    (jobs.early_default_signal_job, loans_sql.EARLY_AGAINST_FINAL_DEFAULTS),
+    (jobs.arrears_roll_rates_job, loans_sql.MOVES_BETWEEN_ARREARS),
+    (jobs.default_rate_by_category_job, features_sql.DEFAULTS_PER_CATEGORY),
     (jobs.months_to_refresh_job, loans_sql.MONTHS_WITH_LATE_ROWS),
     (jobs.refresh_snapshot_job, months_sql.ONE_MONTH_LOAN_ROWS),
     (jobs.snapshot_read_job, loans_sql.SILVER_LOAN_ROWS_OF_ONE_MONTH),

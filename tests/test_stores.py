@@ -196,3 +196,62 @@ def test_repeated_backfill_of_chosen_stores_takes_in_late_rows(spark, work_dir):
     loans_in.limit(2).write.mode("append").parquet(f"{work_dir}/raw/loan_daily.parquet")
     run()
     assert wh.read("bronze_loans").count() == 5
+
+
+def test_requests_on_partly_built_stores_match_one_by_one(spark, work_dir):
+    # Made-up requests: gold before bronze and silver, an open end, and silver before bronze.
+    requests = [(1, dt.datetime(2025, 1, 1, 1), "2023-06-01", "2023-06-01", "gold"),
+                (2, dt.datetime(2025, 1, 1, 2), "2023-06-01", "2023-07-01", "bronze,silver"),
+                (3, dt.datetime(2025, 1, 1, 3), "2025-02-01", "9999-12-31", "bronze,silver"),
+                (4, dt.datetime(2025, 1, 1, 4), "2023-08-01", "2023-08-01", "silver,gold"),
+                (5, dt.datetime(2025, 1, 1, 5), "2023-08-01", "2023-08-01", "bronze")]
+    src, small = data_dir("sf0.001"), f"{work_dir}/small"
+    readers.read_source(spark, src, "loan_daily").where("hash(loan_id) % 2 = 0").write.parquet(readers.table_path(small, "loan_daily"))
+    for root in ("planned", "brute"):
+        bf.backfill(spark, small, f"{work_dir}/{root}", "2023-06-01", "2023-08-01", stores=bf.LOAN_STORES)
+    table = spark.createDataFrame(requests, "request_id long, requested_at timestamp, start_date string, end_date string, layers string")
+    bf.serve_requests(spark, src, f"{work_dir}/planned", table)
+    closed = [(*r[:3], "2025-12-31" if r[3] == "9999-12-31" else r[3], r[4]) for r in requests]
+    brute = serve_one_by_one(spark, src, f"{work_dir}/brute", closed)
+    planned = Warehouse(spark, f"{work_dir}/planned", src)
+    assert counts(planned) == counts(brute)
+    for store in bf.LOAN_STORES:
+        assert rows(planned.read(store)) == rows(brute.read(store))
+
+
+def test_backfill_stream_and_refresh_share_a_store(spark, work_dir):
+    from creditmart.streaming import landing
+
+    src, root = data_dir("sf0.001"), f"{work_dir}/wh"
+    whole = readers.read_source(spark, src, "loan_daily").where(F.col("snapshot_date").isin(M))
+    half = F.pmod(F.hash("loan_id"), F.lit(2)) == 0
+    whole.where(half).write.parquet(readers.table_path(f"{work_dir}/early", "loan_daily"))
+    bf.backfill(spark, f"{work_dir}/early", root, "2023-06-01", "2023-08-01", stores=["bronze_loans"])
+    whole.where(~half).write.parquet(f"{work_dir}/arrivals/1")
+    wh = Warehouse(spark, root, src)
+    stream = lambda: landing.land_bronze_loans(spark, f"{work_dir}/arrivals/*", wh.path("bronze_loans"), f"{work_dir}/ck", M).awaitTermination()
+    stream()
+    assert rows(wh.read("bronze_loans")) == rows(whole)
+    bf.refresh_snapshot(spark, src, root, "2023-07-01")
+    stream()
+    assert rows(wh.read("bronze_loans")) == rows(whole)
+    # A batch that is replayed after a stop moves no file twice.
+    again = landing.MonthAppender(wh.path("bronze_loans"), f"{work_dir}/staged")
+    again(whole.limit(3), 0)
+    again(whole.limit(3), 0)
+    assert wh.read("bronze_loans").count() == whole.count() + 3
+
+
+def test_late_loans_are_caught_up_in_their_months_only(spark, work_dir):
+    src = data_dir("sf0.001")
+    loans_in = readers.read_source(spark, src, "loan_daily").where(F.col("snapshot_date").isin(M))
+    late = (F.col("snapshot_date") == F.lit(M[1])) & (F.pmod(F.hash("loan_id"), F.lit(3)) == 0)
+    # Made-up load times: a third of one month arrives late.
+    stamped = loans_in.withColumn("loaded_at", F.when(late, F.lit("2030-01-02")).otherwise("2029-01-01").cast("timestamp"))
+    stamped.write.parquet(readers.table_path(f"{work_dir}/all", "loan_daily"))
+    stamped.where(~late).write.parquet(readers.table_path(f"{work_dir}/early", "loan_daily"))
+    bf.backfill(spark, f"{work_dir}/early", f"{work_dir}/wh", "2023-06-01", "2023-08-01", stores=bf.LOAN_STORES)
+    report = bf.catch_up_loans(spark, f"{work_dir}/all", f"{work_dir}/wh", "2030-01-01T00:00:00+00:00", M).collect()
+    assert {r["snapshot_date"] for r in report if r["refreshed"]} == {M[1]}
+    assert all(r["n_before"] == r["n_after"] for r in report if not r["refreshed"])
+    assert sum(r["n_after"] - r["n_before"] for r in report if r["store"] == "bronze_loans") == loans_in.where(late).count() > 0
