@@ -80,15 +80,10 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "text", ids
 
 def decode(tokens: DataFrame, ranks: dict[bytes, int], ids_col: str = "ids", bytes_col: str = "bytes") -> DataFrame:
     """tokens with a column of the bytes that the ids stand for; unknown ids stand for none, null gives null."""
-    get = {rank: piece for piece, rank in ranks.items()}.get
-
-    @F.arrow_udf("binary")
-    def joined(lists: pa.Array) -> pa.Array:
-        values, ends = lists.values.to_numpy().tolist(), lists.offsets.to_numpy()
-        rows = [b"".join([get(i, b"") for i in values[a:b]]) for a, b in zip(ends, ends[1:])]
-        return pa.array(rows, pa.binary(), mask=lists.is_null().to_numpy(zero_copy_only=False))
-
-    return tokens.withColumn(bytes_col, joined(ids_col))
+    by_rank = {rank: piece.hex() for piece, rank in ranks.items()}
+    # One text literal, split when the plan is optimised: an array of as many literals would take long to build.
+    pieces = F.split(F.lit(",".join(by_rank.get(i, "") for i in range(max(by_rank) + 1))), ",")
+    return tokens.withColumn(bytes_col, F.unhex(F.array_join(F.transform(ids_col, lambda i: F.get(pieces, i)), "")))
 
 
 def little_endian(ids: str) -> Column:

@@ -30,7 +30,7 @@ _SHORT = np.uint64((1 << 40) - 1)
 #: which differ between two sets in at most as many places as the sets differ in n-grams.
 SETS = "id long, n long, shared long, near int, bits array<long>, d1 long, d2 long, first array<long>, second array<long>, grams binary"
 #: Documents handled at once.
-SLICE = 1 << 13
+SLICE = 1 << 11
 #: Pivots of a group in the first, second and later rounds of comparison.
 PIVOTS = (1, 8, 1 << 20)
 

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from creditmart.llm.words import grouped
 
 #: Bytes of text in a block; a longer single text makes a block of its own size.
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 ASKED = "range int, block int, size int, keys binary, vals binary"
 ANSWERS = "block int, range int, answers binary"
 

@@ -127,8 +127,8 @@ def score_toxicity(docs: DataFrame, model: tuple[np.ndarray, float], text_col: s
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
         out = []
-        for at in range(0, len(texts), 256):
-            part = texts.slice(at, 256)
+        for at in range(0, len(texts), 100):
+            part = texts.slice(at, 100)
             ids, starts, text = features(part)
             sums = np.concatenate([[0.0], np.cumsum(weights[ids], dtype=np.float64)])
             margin = (sums[starts[1:]] - sums[starts[:-1]]) / np.maximum(np.diff(starts), 1)
