@@ -1,12 +1,13 @@
 """Signature rules for licence statements: what each licence is called, and how statements name it.
 
 Patterns match words in lower case with one space between them; digits of a version are words of
-their own ("2.0" is "2 0"). A rule is tried only on texts that hold its keyword.
+their own ("2.0" is "2 0"). A rule is tried only on texts that hold one of its keywords as a whole word, so
+every form that its pattern accepts has to hold one.
 """
 
 from __future__ import annotations
 
-#: label, keyword, names as a pattern, identifier used in machine-readable tags.
+#: label, keywords with spaces between them, names as a pattern, identifier used in machine-readable tags.
 LICENCES = [
     ("apache-2.0", "apache", "apache( software)?( license)?( version)?( 2( 0)?)?", "apache 2 0"),
     ("apache-1.1", "apache", "apache( software)? license( version)? 1 1", "apache 1 1"),
@@ -18,8 +19,8 @@ LICENCES = [
     ("bsd-3-clause", "bsd", "((new|modified|revised|3 clause|three clause) bsd|bsd 3 clause)", "bsd 3 clause"),
     ("bsd-4-clause", "bsd", "((original|old|4 clause|four clause) bsd|bsd 4 clause)", "bsd 4 clause"),
     ("bsd", "bsd", "bsd( style)?", "bsd"),
-    ("gpl-2.0", "gpl", "gpl ?v?2( 0)?", "gpl 2 0( only| or later)?"),
-    ("gpl-3.0", "gpl", "gpl ?v?3( 0)?", "gpl 3 0( only| or later)?"),
+    ("gpl-2.0", "gpl gplv2 gpl2", "gpl ?v?2( 0)?", "gpl 2 0( only| or later)?"),
+    ("gpl-3.0", "gpl gplv3 gpl3", "gpl ?v?3( 0)?", "gpl 3 0( only| or later)?"),
     ("gpl-2.0", "general", "(gnu )?general public license( as published by the free software foundation)?( either)? version 2( 0)?", "gpl 2"),
     ("gpl-3.0", "general", "(gnu )?general public license( as published by the free software foundation)?( either)? version 3( 0)?", "gpl 3"),
     ("lgpl-2.1", "lesser", "(gnu )?lesser general public license version 2 1", "lgpl 2 1( only| or later)?"),
@@ -55,7 +56,8 @@ LICENCES = [
     ("gfdl-1.3", "documentation", "(gnu )?free documentation license( version)?( 1 3)?", "gfdl 1 3( only| or later)?"),
     ("ncsa", "illinois", "university of illinois( ncsa)?( open source)?", "ncsa"),
     ("afl-3.0", "academic", "academic free license( version| v)?( 3 0)?", "afl 3 0"),
-    ("osl-3.0", "osl", "(open software license|osl)( version| v)?( 3 0)?", "osl 3 0"),
+    ("osl-3.0", "open", "open software license( version| v)?( 3 0)?", "osl 3 0"),
+    ("osl-3.0", "osl", "osl( version| v)?( 3 0)?", "osl 3 0"),
     ("cecill-2.1", "cecill", "cecill( version)?( 2 1)?", "cecill 2 1"),
     ("sspl-1.0", "server", "server side public license( version| v)?( 1)?", "sspl 1 0"),
 ]
@@ -93,7 +95,7 @@ CERTAINTY = [0.4, 0.6, 0.9, 1.0]
 
 
 def rules() -> list[tuple[str, str, int, str]]:
-    """(label, keyword, priority, pattern) of all rules, in the order that settles ties."""
+    """(label, keywords, priority, pattern) of all rules, in the order that settles ties."""
     found = []
     grant = "(licensed|released|distributed|available|published|provided|offered) under( the)?( terms of)?( the)?( conditions of the)?"
     for label, keyword, names, tag in LICENCES:

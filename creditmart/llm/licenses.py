@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from creditmart.llm.license_rules import CERTAINTY, PHRASES, rules
 
-RULE = "array<struct<label:string,keyword:string,priority:int,pattern:string>>"
+RULE = "array<struct<label:string,keywords:array<string>,priority:int,pattern:string>>"
 
 
 def as_literal(found: list[tuple[str, str, int, str]]) -> Column:
-    rows = [dict(zip(("label", "keyword", "priority", "pattern"), r)) for r in found]
+    rows = [{"label": label, "keywords": keywords.split(), "priority": priority, "pattern": pattern} for label, keywords, priority, pattern in found]
     return F.from_json(F.lit(json.dumps(rows)), RULE)
 
 
@@ -58,7 +58,7 @@ def scan_licenses(docs: DataFrame, text_col: str = "text") -> DataFrame:
     are replaced, all others stay.
     """
     known = rules()
-    keywords = sorted({r[1] for r in known} | {p[1] for p in PHRASES})
+    keywords = sorted({word for r in [*known, *PHRASES] for word in r[1].split()})
     between = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
     spaced = F.concat(F.lit(" "), F.trim(F.regexp_replace(F.lower(F.coalesce(text_col, F.lit(""))), between, " ")), F.lit(" "))
     out = docs.drop("n_words", "phrases", "detections").withColumn("_words", spaced)
@@ -66,7 +66,7 @@ def scan_licenses(docs: DataFrame, text_col: str = "text") -> DataFrame:
     out = out.withColumn("n_words", F.size("_list").cast("long")).withColumn("_present", F.array_intersect("_list", F.array(*map(F.lit, keywords)))).drop("_list")
 
     def detect(of: Column) -> Column:
-        gated = F.filter(of, lambda r: F.array_contains("_present", r.keyword))
+        gated = F.filter(of, lambda r: F.arrays_overlap("_present", r.keywords))
         return F.flatten(F.transform(gated, lambda r: places(F.col("_words"), r)))
 
     none = F.array().cast("array<struct<start:int,end:int,priority:int,label:string>>")

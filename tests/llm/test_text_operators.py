@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from creditmart.llm import bpe, decontaminate, jaccard, katz, keyed, licenses, pii, repeats, toxicity
+from creditmart.llm import bpe, decontaminate, jaccard, katz, keyed, license_rules, licenses, pii, repeats, toxicity
 
 SCHEMA = "doc_id long, text string, block int, id string"
 
@@ -118,6 +118,40 @@ def test_license_phrases_and_labels(spark):
     assert [d.label for d in rows[4].detections] == ["mit"] and not rows[5].detections
 
 
+def forms(pattern):
+    """Every text that a rule's pattern accepts, with nines for digits and one round for each repetition."""
+    pattern = pattern.replace("[0-9]{2}", "99").replace("[ns]{2}", "(ns|sn|nn|ss)").replace(")+", ")")
+
+    def choices(at):
+        done, here = [], [""]
+        while at < len(pattern) and pattern[at] != ")":
+            if pattern[at] == "|":
+                done, here, at = done + here, [""], at + 1
+                continue
+            part, at = choices(at + 1) if pattern[at] == "(" else ([pattern[at]], at)
+            at += 1
+            if pattern[at : at + 1] == "?":
+                part, at = [*part, ""], at + 1
+            here = [a + b for a in here for b in part]
+        return done + here, at
+
+    return choices(0)[0]
+
+
+def test_every_form_of_a_licence_rule_holds_one_of_its_keywords():
+    rules = [(keywords, pattern) for _, keywords, _, pattern in license_rules.rules()] + [(keywords, words) for _, keywords, words in license_rules.PHRASES]
+    for keywords, pattern in rules:
+        accepted = forms(pattern)
+        assert all(re.fullmatch(pattern, form) for form in accepted[:50])
+        assert not [form for form in accepted if not set(form.split()) & set(keywords.split())][:3]
+
+
+def test_licence_names_written_as_one_word_or_in_full(spark):
+    expected = {"Licensed under GPLv2": "gpl-2.0", "released under the GPL3": "gpl-3.0", "Open Software License 3.0": "osl-3.0", "licensed under OSL 3.0": "osl-3.0"}
+    rows = licenses.scan_licenses(spark.createDataFrame([(i, t, 1, "a") for i, t in enumerate(expected)], SCHEMA)).orderBy("doc_id").collect()
+    assert [[d.label for d in r.detections] for r in rows] == [[label] for label in expected.values()]
+
+
 def test_items_are_found_inside_long_documents(spark):
     pick = random.Random(3)
     prose = lambda n: " ".join(f"v{pick.randrange(5000)}" for _ in range(n))
