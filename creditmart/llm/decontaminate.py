@@ -2,7 +2,7 @@
 
 Items fall into classes by size. For each class, documents are cut into overlapping windows
 twice as long as its largest items, so that an item is a fair part of some window however long the
-document is. A window keeps its smallest shingle hashes; an item that a window contains shares its own
+document is. A window keeps its smallest distinct shingle hashes; an item that a window contains shares its own
 smallest hashes with these. Documents met this way are compared shingle by shingle.
 """
 
@@ -50,9 +50,9 @@ def contaminated(
     hashes_of = lambda text: let(word_list(text), lambda words: shingles(words, size, lambda run: F.xxhash64(F.array_join(run, " "))))
 
     def smallest(hashes: Column, step: int) -> Column:
-        """The smallest hashes of all windows of 2 * step shingles, each of which begins step after the last."""
+        """The smallest distinct hashes of all windows of 2 * step shingles, each of which begins step after the last."""
         starts = F.sequence(F.lit(1), F.greatest(F.size(hashes), F.lit(1)), F.lit(step))
-        windows = F.transform(starts, lambda i: F.slice(F.sort_array(F.slice(hashes, i, F.lit(2 * step))), 1, WINDOW_HASHES))
+        windows = F.transform(starts, lambda i: F.slice(F.sort_array(F.array_distinct(F.slice(hashes, i, F.lit(2 * step)))), 1, WINDOW_HASHES))
         return F.array_distinct(F.flatten(windows))
 
     none = F.array().cast("array<struct<class:int,hashes:array<bigint>>>")

@@ -162,6 +162,15 @@ def test_items_are_found_inside_long_documents(spark):
     assert {(r.doc_id, r.item_id) for r in found} == {(i, i) for i in range(20)} | {(23, 3)}
 
 
+def test_items_are_found_among_repeated_lines(spark):
+    pick = random.Random(4)
+    items = [(i, " ".join(f"v{pick.randrange(5000)}" for _ in range(21))) for i in range(60)]
+    texts = [f"{f'menu{i} ' * 40}{text} {f'menu{i} ' * 40}" for i, text in items]
+    docs = spark.createDataFrame([(i, t, 1, "a") for i, t in enumerate(texts)], SCHEMA)
+    found = decontaminate.contaminated(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(i, i) for i in range(60)}
+
+
 def test_personal_data_and_revealing_terms(spark):
     # Addresses and numbers are made up; the card number is a published test number.
     secret = "jo.d@mail.example.com"
