@@ -1,9 +1,9 @@
 """Personal data in texts, and the terms that give it away.
 
 Addresses, numbers and cards are found by pattern. Other words may still reveal whom a text is about, if
-they stand near one protected value and hardly anywhere else. How strongly a term reveals a value is the
-share of the value's information that it discloses: their pointwise mutual information over the corpus,
-divided by the information content of the value. Terms beyond a threshold are masked too.
+they stand in the texts of one protected value and hardly anywhere else. How strongly a term reveals a value is
+the share of the value's information that it discloses: their pointwise mutual information over the texts of the
+corpus, divided by the information content of the value. Terms beyond a threshold are masked too.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ import re
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditmart.llm.links import keep, small_side
@@ -26,7 +26,7 @@ SPAN = "struct<kind:string,start:int,end:int,value:string>"
 
 #: Words on either side of a value that count as its context.
 NEAR = 5
-#: Distinct contexts of a value in which a term has to stand, and the share of the value's information it has to disclose.
+#: In how many texts with distinct contexts of a value a term has to stand, and the share of the value's information it has to disclose.
 LEAST_CONTEXTS, THRESHOLD = 3, 0.8
 
 
@@ -75,36 +75,52 @@ def find_spans(docs: DataFrame, text_col: str, spans_col: str) -> DataFrame:
     return docs.withColumn(spans_col, F.when(F.col(text_col).rlike("[0-9@]"), spans(text_col)).otherwise(F.array().cast(f"array<{SPAN}>")))
 
 
+def words_of(text: Column) -> Column:
+    """Distinct lower-case runs of letters, digits and underscores, as the pattern of word characters finds them."""
+    return F.array_distinct(F.split(F.lower(text), r"[^\p{L}\p{N}_]+"))
+
+
 def revealing_terms(found: DataFrame, docs: DataFrame, least_contexts: int = LEAST_CONTEXTS, threshold: float = THRESHOLD) -> DataFrame:
     """(term, value) of words that disclose a protected value.
 
-    found: (text, spans) of the texts that hold personal data. docs: (text) of the whole corpus. Contexts that
-    are equal word for word, as in copies of a text, count once. Words of fewer than three letters, and those
-    with digits or signs in them, are no terms.
+    found: (text, spans) of the texts that hold personal data. docs: (text) of the whole corpus. Terms and values
+    are weighed by the number of texts that hold the one, the other, or both anywhere. As evidence, texts whose
+    contexts of the value are equal word for word, as in copies, count once. Words of fewer than three letters, those
+    with digits or signs in them, and parts of personal data are no terms.
     """
 
-    @F.arrow_udf("array<struct<value:string,context:array<string>>>")
-    def contexts(texts: pa.Array, spans: pa.Array) -> pa.Array:
+    @F.arrow_udf("struct<rest:string,values:array<struct<value:string,contexts:array<string>>>>")
+    def apart(texts: pa.Array, spans: pa.Array) -> pa.Array:
+        """The text with an underscore for all personal data, and the contexts of each value."""
         rows = []
         for text, own in zip(texts.to_pylist(), spans.to_pylist()):
-            near = []
-            for s in own:
+            near, rest, at = {}, [], 0
+            for s in sorted(own, key=lambda s: s["start"]):
                 before = text[max(0, s["start"] - 40 * NEAR) : s["start"]].lower().split()[-NEAR:]
-                near.append({"value": s["value"], "context": before + text[s["end"] : s["end"] + 40 * NEAR].lower().split()[:NEAR]})
-            rows.append(near)
-        return pa.array(rows, pa.list_(pa.struct([("value", pa.string()), ("context", pa.list_(pa.string()))])))
-
-    near = found.select(F.explode(contexts("text", "spans")).alias("c")).select("c.value", "c.context").distinct()
-    together = near.select("value", F.explode(F.array_distinct("context")).alias("word")).select("value", F.regexp_extract("word", r"^\p{P}*(\p{L}{3,})\p{P}*$", 1).alias("term"))
-    together = keep(together.where("term <> ''").groupBy("value", "term").agg(F.count("*").alias("both")).where(F.col("both") >= least_contexts), "together")
-    terms = together.select("term").distinct()
-    words = docs.select(F.explode_outer(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))).alias("term"))
-    spread = words.join(small_side(terms), "term").groupBy("term").agg(F.count("*").alias("texts"))
-    values = found.select(F.explode(F.array_distinct("spans.value")).alias("value")).groupBy("value").agg(F.count("*").alias("holders"))
-    shares = together.join(spread, "term").join(values, "value").select("term", "value", "both", "texts", "holders")
+                after = text[s["end"] : s["end"] + 40 * NEAR].lower().split()[:NEAR]
+                near.setdefault(s["value"], set()).add(" ".join([*before, "_", *after]))
+                rest += [text[at : s["start"]], "_"]
+                at = max(at, s["end"])
+            rows.append({"rest": "".join(rest) + text[at:], "values": [{"value": v, "contexts": sorted(c)} for v, c in near.items()]})
+        value = pa.struct([("value", pa.string()), ("contexts", pa.list_(pa.string()))])
+        return pa.array(rows, pa.struct([("rest", pa.string()), ("values", pa.list_(value))]))
+
     total = docs.count()
+    parts = found.select("text", apart("text", "spans").alias("p")).select("text", "p.rest", "p.values")
+    value = ("v.value", F.xxhash64("v.contexts").alias("context"))
+    values = parts.select(F.explode("values").alias("v")).select(*value).groupBy("value").agg(F.count("*").alias("holders"), F.count_distinct("context").alias("contexts"))
+    values = keep(values.where((F.col("contexts") >= least_contexts) & (F.col("holders") < total)).select("value", "holders"), "values")
+    held = parts.select(words_of(F.col("rest")).alias("words"), F.explode("values").alias("v")).select("words", *value).join(small_side(values.select("value")), "value")
+    together = held.select("value", "context", F.explode("words").alias("term")).where(F.col("term").rlike(r"^\p{L}{3,}$"))
+    together = together.groupBy("value", "term", "context").agg(F.count("*").alias("n")).groupBy("value", "term").agg(F.sum("n").alias("both"), F.count("*").alias("contexts"))
+    together = keep(together.where(F.col("contexts") >= least_contexts).select("value", "term", "both"), "together")
+
+    words = docs.select(F.explode(words_of(F.col("text"))).alias("term"), F.lit(1).alias("n"))
+    inside = parts.select(F.explode(F.array_except(words_of(F.col("text")), words_of(F.col("rest")))).alias("term"), F.lit(-1).alias("n"))
+    spread = words.union(inside).join(small_side(together.select("term").distinct()), "term").groupBy("term").agg(F.sum("n").alias("texts"))
+    shares = together.join(spread, "term").join(values, "value")
     mutual = F.log(F.col("both") * total / (F.col("texts") * F.col("holders")))
-    return shares.where((F.col("holders") < total) & (mutual >= threshold * F.log(total / F.col("holders")))).select("term", "value")
+    return shares.where(mutual >= threshold * F.log(total / F.col("holders"))).select("term", "value")
 
 
 def sanitise(docs: DataFrame, text_col: str = "text", spans_col: str = "spans", clean_col: str = "clean") -> DataFrame:

@@ -190,6 +190,16 @@ def test_personal_data_and_revealing_terms(spark):
     assert rows[67].clean is None and rows[67].spans == [] and rows[68].clean == "" and rows[10].clean == texts[10]
 
 
+def test_copies_and_distance_do_not_hide_revealing_terms(spark):
+    # The address and the names are made up.
+    secret = "jo.d@mail.example.com"
+    texts = [f"zanthor {way} {secret} of the old mill by the long river near quibbly" for way in ("writes to", "asks", "calls on", "hears from")]
+    texts += texts[:1] * 100 + [f"plain text {i} of the old mill by the long river" for i in range(2000)]
+    rows = pii.sanitise(spark.createDataFrame([(i, t, 1, "a") for i, t in enumerate(texts)], SCHEMA)).where("doc_id < 104").collect()
+    assert {r.clean.split()[0] for r in rows} == {r.clean.split()[-1] for r in rows} == {"[term]"}
+    assert all("of the old mill by the long river" in r.clean for r in rows)
+
+
 def test_toxicity_is_learnt_and_covers_misspellings(spark):
     # Mild insults in random words, made up for the test.
     pick = random.Random(2)
