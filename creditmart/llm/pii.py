@@ -127,15 +127,14 @@ def sanitise(docs: DataFrame, text_col: str = "text", spans_col: str = "spans",
     """docs with the spans of personal data and revealing terms, and the text with both replaced by their kind.
 
     Spans are (kind, start, end, value) in code points, end exclusive, ordered by kind (email, ip, card, phone,
-    term) and start. A term is masked in texts that hold the value it discloses, outside the value's own span.
+    term) and start. A term is masked in every text that holds it, outside the spans of other personal data.
     A null text has no spans and stays null; an empty table stays empty. Other columns stay.
     """
     spotted = find_spans(docs.drop(spans_col, clean_col), text_col, spans_col)
     found = keep(spotted.where(F.size(spans_col) > 0).select(F.col(text_col).alias("text"), F.col(spans_col).alias("spans")), "found")
-    terms = keep(revealing_terms(found, docs.select(F.col(text_col).alias("text"))), "terms")
-    by_value = terms.groupBy("value").agg(F.collect_set("term").alias("terms"))
-    texts = found.select("text", F.explode("spans.value").alias("value")).join(small_side(by_value), "value")
-    telling = texts.groupBy(F.xxhash64("text").alias("_key")).agg(F.array_distinct(F.flatten(F.collect_set("terms"))).alias("_terms"))
+    terms = keep(revealing_terms(found, docs.select(F.col(text_col).alias("text"))).select("term").distinct(), "terms")
+    words = docs.select(F.xxhash64(text_col).alias("_key"), F.explode(words_of(F.col(text_col))).alias("term"))
+    telling = keep(words.join(small_side(terms), "term").groupBy("_key").agg(F.collect_set("term").alias("_terms")), "telling")
 
     @F.arrow_udf(f"struct<spans:array<{SPAN}>,clean:string>")
     def masked(texts: pa.Array, spans: pa.Array, terms: pa.Array) -> pa.Array:
@@ -143,8 +142,8 @@ def sanitise(docs: DataFrame, text_col: str = "text", spans_col: str = "spans",
         for text, own, words in zip(texts.fill_null("").to_pylist(), spans.to_pylist(), terms.to_pylist()):
             if words:
                 taken = [(s["start"], s["end"]) for s in own]
-                pattern = re.compile(r"(?<!\w)(?:" + "|".join(map(re.escape, sorted(words))) + r")(?!\w)", re.I)
-                places = [m.span() for m in pattern.finditer(text)]
+                telling_words = set(words)
+                places = [m.span() for m in re.finditer(r"\w+", text) if m[0].lower() in telling_words]
                 own = own + [{"kind": "term", "start": a, "end": b, "value": text[a:b]} for a, b in places if not any(a < y and x < b for x, y in taken)]
             parts, at = [], 0
             for s in sorted(own, key=lambda s: (s["start"], -s["end"])):
@@ -155,9 +154,9 @@ def sanitise(docs: DataFrame, text_col: str = "text", spans_col: str = "spans",
         span = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("value", pa.string())])
         return pa.array(rows, pa.struct([("spans", pa.list_(span)), ("clean", pa.string())]))
 
-    keyed = spotted.withColumn("_key", F.when(F.size(spans_col) > 0, F.xxhash64(text_col)))
+    keyed = spotted.withColumn("_key", F.when(F.col(text_col).isNotNull(), F.xxhash64(text_col)))
     joined = keyed.join(small_side(telling), "_key", "left").drop("_key")
-    done = joined.withColumn("_done", F.when(F.size(spans_col) > 0, masked(text_col, spans_col, "_terms")))
+    done = joined.withColumn("_done", F.when((F.size(spans_col) > 0) | F.col("_terms").isNotNull(), masked(text_col, spans_col, "_terms")))
     result = {spans_col: F.coalesce("_done.spans", spans_col), clean_col: F.coalesce("_done.clean", text_col)}
     return done.withColumns(result).drop("_done", "_terms")
 

@@ -200,6 +200,14 @@ def test_copies_and_distance_do_not_hide_revealing_terms(spark):
     assert all("of the old mill by the long river" in r.clean for r in rows)
 
 
+def test_revealing_terms_are_masked_without_their_value(spark):
+    # The address and the name are made up.
+    texts = [f"note {i} from zanthor jo.d@mail.example.com item{i}" for i in range(6)] + ["We met Zanthor's friend"] + ["nothing here at all by mail"] * 60
+    rows = {r.doc_id: r for r in pii.sanitise(spark.createDataFrame([(i, t, 1, "a") for i, t in enumerate(texts)], SCHEMA)).collect()}
+    assert rows[6].clean == "We met [term]'s friend" and [tuple(s) for s in rows[6].spans] == [("term", 7, 14, "Zanthor")]
+    assert rows[7].clean == texts[7] and rows[7].spans == []
+
+
 def test_toxicity_is_learnt_and_covers_misspellings(spark):
     # Mild insults in random words, made up for the test.
     pick = random.Random(2)
