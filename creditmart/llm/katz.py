@@ -25,7 +25,8 @@ TOP = 5
 END = np.uint64(0x1F83D9ABFB41BD6B)
 _PAIR = np.uint64(1 << 63)
 SCORES = "id long, trained boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-SUMS = np.dtype([("pairs", "<f4"), ("words", "<f4")])
+#: Sums over the pairs of a history: what discounts take off their counts, and P(w) of their second words.
+SUMS = np.dtype([("lost", "<f8"), ("words", "<f8")])
 
 
 def discounts(seen: np.ndarray) -> np.ndarray:
@@ -139,11 +140,12 @@ def score_texts(docs: DataFrame, train: Column, id_col: str = "doc_id", text_col
         return t, Model(counts["totals"][0].as_py()), (found >> np.uint64(2)).astype(np.int64), bit(1), bit(2)[: t.n_words]
 
     def own_sums(t: Tokens, model: Model, total: np.ndarray, own: np.ndarray) -> np.ndarray:
-        """For each word as a history: discounted counts of the pairs this block answers for, and P(w) of their second words."""
+        """For each word as a history: what discounts take off the pairs this block answers for, and P(w) of their second words."""
         at = t.first_pair[own[t.n_words :]]
         history, n = t.history[at], t.n_words
         sums = np.empty(n, SUMS)
-        sums["pairs"] = np.bincount(history, model.less(total[n:][t.pairs[at]], model.of_pairs), n)
+        pairs = total[n:][t.pairs[at]]
+        sums["lost"] = np.bincount(history, pairs - model.less(pairs, model.of_pairs), n)
         sums["words"] = np.bincount(history, model.word(total[:n][t.words[at]]), n)
         return sums
 
@@ -160,8 +162,9 @@ def score_texts(docs: DataFrame, train: Column, id_col: str = "doc_id", text_col
         sums = own_sums(t, model, total, own)
         sums[shared] = keyed.answered(of_kind(1), SUMS)
         seen = np.maximum(total[:n], 1)
-        whole = np.where(sums["pairs"] > seen * (1 - 1e-6), seen + 1.0, seen)
-        left, free = 1 - sums["pairs"] / whole, 1 - sums["words"]
+        lost = np.where(sums["lost"] > 0, sums["lost"], 1.0)
+        whole = np.where(sums["lost"] > 0, seen, seen + 1.0)
+        left, free = lost / whole, 1 - sums["words"]
         weight = np.where(total[:n] > 0, left / np.maximum(free, 1e-12), 1.0)
         word, pair = total[:n][t.words], total[n:][t.pairs]
         chance = np.where(pair > 0, model.less(pair, model.of_pairs) / whole[t.history], weight[t.history] * model.word(word))

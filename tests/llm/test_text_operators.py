@@ -99,6 +99,24 @@ def test_backoff_probabilities_add_up_and_match_brute_force(spark):
         assert (found[i].n_tokens, found[i].n_known) == (len(text), sum(words[w] > 0 for w in text))
 
 
+def test_backoff_after_words_with_very_many_occurrences(spark, monkeypatch):
+    times = 50_000_001
+
+    class Repeated(katz.Tokens):
+        """Counts as if the training texts occurred very often."""
+
+        def __init__(self, table):
+            katz_tokens.__init__(self, table)
+            self.counts = self.counts * times
+
+    katz_tokens = katz.Tokens
+    monkeypatch.setattr(katz, "Tokens", Repeated)
+    docs = spark.createDataFrame([(0, "a b", 1, "a"), (2, "c b", 1, "a"), (1, "a c", 1, "a")], SCHEMA)
+    found = {r.doc_id: r.score for r in katz.score_texts(docs, F.col("doc_id") % 2 == 0).collect()}
+    unseen = 1 / (times + 1) / (1 - 1 / 3)
+    assert found[1] == pytest.approx(math.log10(times / (2 * times + 1) * unseen / 6 * unseen / 3), abs=1e-6)
+
+
 def test_bpe_joins_pairs_by_rank_and_round_trips(spark):
     ranks = {bytes([i]): i for i in range(256)} | {b"ab": 256, b"bc": 257, b"abc": 258, " é".encode(): 259}
     texts = ["abc abcbc é 日本\x00", "", None, "aab" * 500, "   x’s it's ²½"]
