@@ -55,7 +55,7 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.9, id_col: str = "vec_id"
     rows = keep(rows.withColumn("usable", F.coalesce(finite & F.exists("v", lambda x: x != 0), F.lit(False))), "vectors")
     usable = rows.where("usable AND id IS NOT NULL")
     classes = usable.groupBy("v").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
-    blocks, partners = line_blocks(classes)
+    blocks, partners = line_blocks(classes, cosine)
     found = keep(blocks.join(partners, "block").groupBy("pair").applyInArrow(lambda t: links_between(t, cosine), "id long, n long, root long"), "found")
     parts = components(found.where("root IS NOT NULL").select(F.col("id").alias("a"), F.col("root").alias("b")))
     counts = found.groupBy("id").agg(F.sum("n").alias("n"))
@@ -65,8 +65,8 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.9, id_col: str = "vec_id"
     return out.select(F.col("id").alias(id_col), "n_links", "component_id", F.coalesce(F.col("id") == F.col("component_id"), F.lit(True)).alias("kept"))
 
 
-def line_blocks(classes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Blocks of vectors that lie next to each other on the first line, and which pairs of blocks may hold links."""
+def line_blocks(classes: DataFrame, cosine: float) -> tuple[DataFrame, DataFrame]:
+    """Blocks of vectors that lie next to each other on the first line, and which pairs of blocks may hold links of this cosine."""
 
     @F.arrow_udf("double")
     def place(vectors: pa.Array) -> pa.Array:
@@ -76,10 +76,11 @@ def line_blocks(classes: DataFrame) -> tuple[DataFrame, DataFrame]:
     count = classes.count()
     spread = classes.withColumn("place", place("v")).repartitionByRange(max(1, -(-count // BLOCK)), "place", "id")
     placed = keep(spread.withColumn("block", F.spark_partition_id()), "placed")
-    edges = placed.groupBy("block").agg(F.min("place").alias("low"), F.max("place").alias("high")).orderBy("block").collect()
-    reach = REACH * math.sqrt(2 - 2 * 0.9)
-    pairs = [(f"{a.block}-{b.block}", x) for i, a in enumerate(edges) for b in edges[i:] if b.low <= a.high + reach for x in {a.block, b.block}]
-    return placed, classes.sparkSession.createDataFrame(pairs, "pair string, block int")
+    edges = placed.groupBy("block").agg(F.min("place").alias("low"), F.max("place").alias("high"))
+    later = edges.select(F.col("block").alias("other"), F.col("low").alias("begin"))
+    reach = REACH * math.sqrt(2 - 2 * cosine)
+    pairs = edges.join(later, (F.col("other") >= F.col("block")) & (F.col("begin") <= F.col("high") + reach))
+    return placed, pairs.select(F.concat_ws("-", "block", "other").alias("pair"), F.explode(F.array_distinct(F.array("block", "other"))).alias("block"))
 
 
 def lines(size: int) -> np.ndarray:

@@ -1,6 +1,7 @@
 """Archives and near-duplicate vectors, on small tables made for the tests."""
 
 import hashlib
+import math
 
 import numpy as np
 
@@ -41,3 +42,13 @@ def test_components_of_chains_stars_and_loops(spark):
     pairs = [(i, i + 1) for i in range(10, 40)] + [(100, k) for k in range(101, 120)] + [(7, 7), (3, 2), (2, 3)]
     found = {r.node: r.component for r in links.components(spark.createDataFrame(pairs, "a long, b long")).collect()}
     assert found == {i: 10 for i in range(10, 41)} | {k: 100 for k in range(100, 120)} | {2: 2, 3: 2}
+
+
+def test_links_of_a_lower_cosine_reach_farther_blocks(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "BLOCK", 1)
+    line = vectors.lines(8)[0] / np.linalg.norm(vectors.lines(8)[0])
+    across = np.eye(8)[0] - line[0] * line
+    across /= np.linalg.norm(across)
+    rows = [(i, [float(x) for x in math.sqrt(0.8) * across + side * math.sqrt(0.2) * line]) for i, side in enumerate((-1, 1))]
+    found = vectors.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), cosine=0.55).collect()
+    assert [r.n_links for r in found] == [1, 1]
