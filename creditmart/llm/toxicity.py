@@ -113,7 +113,11 @@ def learn(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     """
     usable = labels.where(F.col(label_col).isin(0, 1)).select(id_col, F.col(label_col).alias("_label")).dropDuplicates([id_col])
     texts = docs.where(F.octet_length(text_col).between(1, LEARN_BYTES)).select(id_col, F.col(text_col).alias("_text"))
-    pick = lambda value: texts.join(usable.where(F.col("_label") == value), id_col).orderBy(F.xxhash64(id_col), "_text").limit(LEARN_EACH)
+    # Ids are chosen first, so that only the chosen texts leave their tasks.
+    labelled = texts.select(id_col).distinct().join(usable, id_col)
+    chosen = lambda value: labelled.where(F.col("_label") == value).orderBy(F.xxhash64(id_col), id_col).limit(LEARN_EACH)
+    found = texts.join(F.broadcast(chosen(0).union(chosen(1))), id_col)
+    pick = lambda value: found.where(F.col("_label") == value).orderBy(F.xxhash64(id_col), "_text").limit(LEARN_EACH)
     rows = pick(0).union(pick(1)).select("_text", "_label").toArrow()
     if not rows.num_rows:
         return np.zeros(BUCKETS, np.float32), 0.0
