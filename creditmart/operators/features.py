@@ -5,7 +5,7 @@ The join keys are the normalised customer key and the snapshot month, so a
 join never crosses months.  One placeholder key can own a large share of the
 clickstream; :func:`find_hot_keys` detects such keys with one bounded
 aggregate, and :func:`left_join_spread` spreads their rows over several
-tasks instead of sending them all to one.
+tasks instead of sending them all to one, even if all of them are equal.
 """
 
 from __future__ import annotations
@@ -46,35 +46,32 @@ def find_hot_keys(sides: dict[str, DataFrame], keys: list[str], min_rows: int) -
     return {name: hot.where(F.col("_side") == name).drop("_side") if name in held else None for name in sides}
 
 
-def left_join_spread(left: DataFrame, right: DataFrame, keys: list[str], hot: DataFrame | None = None) -> DataFrame:
+def left_join_spread(left: DataFrame, right: DataFrame, keys: list[str], hot: DataFrame | None = None,
+                     part_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """``left`` LEFT OUTER JOIN ``right`` on ``keys`` that stays balanced on ``hot`` keys.
 
-    Without hot keys this is a plain left join.  A right row of a hot key
-    gets a salt from a hash of the row (the same after a recomputed task),
-    and the matching left rows are replicated once per salt, so the key's
-    rows spread over as many tasks as ``hot`` asks for.  The join is on the keys and
-    the salt; a replicated left row whose salt bucket holds no right row
-    produces a NULL-extended row, which is dropped because a hot key always
-    has right rows.  Other keys use salt 0 and keep plain left-join
-    semantics (no match keeps the row; NULL keys never match).
+    Without hot keys this is a plain left join.  Rows of hot keys are joined
+    apart from the others.  Equal right rows are first collapsed to one with a
+    count, in pieces of at most ``part_rows`` copies; each piece gets a salt from a hash of
+    the row and its number (the same after a recomputed task), the matching left rows are
+    replicated once per salt, and the copies are made again after the join.  So the
+    key's rows spread over as many tasks as ``hot`` asks for, even if all are
+    equal.  NULL keys never match and keep their left rows.
     """
     if hot is None:
         return left.join(right, keys, "left")
-    is_hot = F.col("_parts").isNotNull()
-    r = right.join(hot, keys, "left").select(
+    right_cols = [c for c in right.columns if c not in keys]
+    others = left.join(hot, keys, "left_anti").join(right.join(hot, keys, "left_anti"), keys, "left")
+    equal = right.join(hot, keys).groupBy(*right.columns, "_parts").agg(F.count(F.lit(1)).alias("_n"))
+    div = lambda n: F.floor(n / F.lit(part_rows))
+    pieces = equal.withColumn("_piece", F.explode(F.sequence(F.lit(0).cast("bigint"), div(F.col("_n") - 1)))).select(
         *right.columns,
-        F.when(is_hot, F.pmod(F.xxhash64(*right.columns), F.col("_parts"))).otherwise(F.lit(0)).alias("_salt"),
-        F.lit(True).alias("_matched"),
-    )
-    all_salts = F.sequence(F.lit(0).cast("bigint"), F.col("_parts") - 1)
-    l_ = left.join(hot, keys, "left").select(
-        *left.columns, is_hot.alias("_left_hot"),
-        F.explode(F.when(is_hot, all_salts).otherwise(F.array(F.lit(0).cast("bigint")))).alias("_salt"),
+        F.least(F.lit(part_rows), F.col("_n") - F.col("_piece") * part_rows).alias("_copies"),
+        F.pmod(F.pmod(F.xxhash64(*right.columns), F.col("_parts")) + F.col("_piece"), F.col("_parts")).alias("_salt"),
     )
-    joined = l_.join(r, [*keys, "_salt"], "left")
-    kept = joined.where(~F.col("_left_hot") | F.col("_matched").isNotNull())
-    right_cols = [c for c in right.columns if c not in keys]
-    return kept.select(*left.columns, *right_cols)
+    salted = left.join(hot, keys).select(*left.columns, F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_parts") - 1)).alias("_salt"))
+    joined = salted.join(pieces, [*keys, "_salt"]).withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("_copies"))))
+    return others.select(*left.columns, *right_cols).union(joined.select(*left.columns, *right_cols))
 
 
 def prepare_attributes(attributes: DataFrame) -> DataFrame:
@@ -98,8 +95,9 @@ def join_feature_sources(attributes: DataFrame, financials: DataFrame, clickstre
     f = prepare_source(financials)
     c = prepare_source(clickstream)
     hot = find_hot_keys({"f": f, "c": c}, JOIN_KEYS, hot_key_rows) if hot_key_rows else {}
-    af = left_join_spread(a, f, JOIN_KEYS, hot.get("f"))
-    return left_join_spread(af, c, JOIN_KEYS, hot.get("c"))
+    part_rows = hot_key_rows or HOT_KEY_ROWS
+    af = left_join_spread(a, f, JOIN_KEYS, hot.get("f"), part_rows)
+    return left_join_spread(af, c, JOIN_KEYS, hot.get("c"), part_rows)
 
 
 def clean_features(joined: DataFrame) -> DataFrame:
@@ -119,30 +117,39 @@ def clean_features(joined: DataFrame) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType) for f in schemas.SILVER_FEATURES.fields])
 
 
-def audit_columns(joined: DataFrame) -> dict[str, tuple[Column, Column]]:
-    """Per cleaned column: (was-cleaned flag, cleaned-is-NULL flag) over joined raw rows."""
-    flags = {}
-    for name in schemas.CLEANED_NUMERIC:
+def _audit_sums(rows: DataFrame, names: list[str], weight: Column, *more: Column) -> DataFrame:
+    """Per month and column the weights of rows whose value was cleaned, and of those it left NULL."""
+    total = lambda flag: F.coalesce(F.sum(F.when(flag, weight)), F.lit(0))
+    sums = []
+    for name in names:
         cleaned = cl.extract_number(name)
-        flags[name] = (cl.number_was_cleaned(name, cleaned), cleaned.isNull())
-    return flags
+        sums.append(total(cl.number_was_cleaned(name, cleaned)).alias(f"{name}__cleaned"))
+        sums.append(total(cleaned.isNull()).alias(f"{name}__null"))
+    return rows.groupBy("snapshot_date").agg(*sums, *more)
 
 
-def cleaning_audit(joined: DataFrame) -> DataFrame:
-    """(snapshot_date, column, n_cleaned, n_null) over the joined rows before cleaning.
+def cleaning_audit(attributes: DataFrame, financials: DataFrame, clickstream: DataFrame) -> DataFrame:
+    """(snapshot_date, column, n_cleaned, n_null) over the joined feature rows before cleaning.
 
-    One aggregate per month computes every column's counts in a single pass.
+    The join itself is never built: a source row counts as often as the join would repeat it, which follows
+    from the number of rows that each source holds for its customer and month.
     """
-    aggs = []
-    for name, (was_cleaned, is_null) in audit_columns(joined).items():
-        aggs.append(F.count_if(was_cleaned).alias(f"{name}__cleaned"))
-        aggs.append(F.count_if(is_null).alias(f"{name}__null"))
-    wide = joined.groupBy("snapshot_date").agg(*aggs)
-    pairs = [
-        F.struct(F.lit(name).alias("column"), F.col(f"{name}__cleaned").alias("n_cleaned"),
-                 F.col(f"{name}__null").alias("n_null"))
-        for name in schemas.CLEANED_NUMERIC
-    ]
+    a, f, c = prepare_attributes(attributes), prepare_source(financials), prepare_source(clickstream)
+    count = lambda df, name: df.groupBy(*JOIN_KEYS).agg(F.count(F.lit(1)).alias(name))
+    clicks = count(c, "_clicks")
+    per_click = F.coalesce("_clicks", F.lit(1))
+    own = [n for n in schemas.CLEANED_NUMERIC if n in a.columns]
+    others = [n for n in schemas.CLEANED_NUMERIC if n not in own]
+    rows = a.select(*JOIN_KEYS, *own).join(count(f, "_financials"), JOIN_KEYS, "left").join(clicks, JOIN_KEYS, "left")
+    unmatched = F.coalesce(F.sum(F.when(F.col("_financials").isNull(), per_click)), F.lit(0)).alias("_unmatched")
+    from_a = _audit_sums(rows, own, F.coalesce("_financials", F.lit(1)) * per_click, unmatched)
+    rows = f.select(*JOIN_KEYS, *others).join(count(a, "_attributes"), JOIN_KEYS).join(clicks, JOIN_KEYS, "left")
+    from_f = _audit_sums(rows, others, F.col("_attributes") * per_click)
+    wide = from_a.join(from_f, "snapshot_date", "left")
+    pairs = []
+    for name in schemas.CLEANED_NUMERIC:
+        n_null = F.coalesce(f"{name}__null", F.lit(0)) + (F.lit(0) if name in own else F.col("_unmatched"))
+        pairs.append(F.struct(F.lit(name).alias("column"), F.coalesce(f"{name}__cleaned", F.lit(0)).alias("n_cleaned"), n_null.alias("n_null")))
     return wide.select("snapshot_date", F.inline(F.array(*pairs)))
 
 

@@ -348,7 +348,7 @@ def outlier_rule_attrition_job(spark: SparkSession, sources_dir: str) -> DataFra
 
 def cleaning_audit_job(spark: SparkSession, sources_dir: str) -> DataFrame:
     """Values changed by number extraction, and NULLs after it, per month and column."""
-    return feat.cleaning_audit(window_joined_features(spark, sources_dir))
+    return feat.cleaning_audit(*[window_feature_source(spark, sources_dir, table) for table in readers.FEATURE_SOURCES.values()])
 
 
 def join_coverage_by_month_job(spark: SparkSession, sources_dir: str) -> DataFrame:

@@ -11,7 +11,6 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
@@ -19,6 +18,7 @@ from pyspark.sql.types import DateType, LongType, StringType, StructField, Struc
 from creditmart.operators import features as feat
 from creditmart.operators import loans
 from creditmart.sources import readers, schemas
+from creditmart.sources.arrivals import settle
 from creditmart.sources.sinks import WriteResult, write_months
 
 
@@ -124,6 +124,7 @@ class Warehouse:
         source_months = months if rebuilt is None else rebuilt
         layer = STORE_BY_NAME[store].layer
         if layer == "bronze":
+            settle(self.spark, self.path(store))
             return self.write(store, self.bronze_rows(store, source_months), months)
         if store == "silver_loans":
             return self.write(store, self.silver_loan_rows(source_months), months)
@@ -134,20 +135,11 @@ class Warehouse:
         return self.write(store, self.gold_feature_rows(source_months), months)
 
     def build_silver_features(self, months: list[dt.date], source_months: list[dt.date] | None = None) -> WriteResult:
-        """Silver features plus their cleaning audit, from one evaluation of the join.
-
-        The joined rows are persisted so the store write and the audit
-        aggregate share one scan and join; lost blocks are recomputed from
-        lineage.
-        """
-        joined = self.feature_join(months if source_months is None else source_months)
-        joined = joined.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            result = self.write("silver_features", feat.clean_features(joined), months)
-            audit = feat.cleaning_audit(joined)
-            write_months(audit, f"{self.root}/silver/features_audit", months, rebalance=False)
-        finally:
-            joined.unpersist()
+        """Silver features, and their cleaning audit from the counts of rows that the join would match."""
+        source_months = months if source_months is None else source_months
+        result = self.write("silver_features", feat.clean_features(self.feature_join(source_months)), months)
+        audit = feat.cleaning_audit(*[self.read(name, source_months) for name in BRONZE_FEATURE_SOURCES])
+        write_months(audit, f"{self.root}/silver/features_audit", months, rebalance=False)
         return result
 
     def read_audit(self, months: list[dt.date] | None = None) -> DataFrame:

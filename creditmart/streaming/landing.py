@@ -1,28 +1,30 @@
 """Continuous landing of raw rows into bronze stores, and label refresh.
 
 Progress lives in a checkpoint folder, so a stopped job restarts where it
-left off.  Bronze landing moves each micro-batch's files into the month
-folders of an ordinary store, each file once, so backfills, refreshes and
-streams can share the store.  The label refresh rewrites whole months
-with idempotent partition overwrites keyed by batch id, so replaying a batch
-after a failure writes the same files again instead of adding rows.
+left off.  Bronze landing adds each micro-batch to the months of an ordinary
+store through :mod:`creditmart.sources.arrivals`, so backfills, refreshes and
+streams can share the store, whichever of them is ahead.  The label refresh
+rewrites whole months with idempotent partition overwrites keyed by batch id,
+so replaying a batch after a failure writes the same files again instead of
+adding rows; :mod:`creditmart.streaming.compaction` merges the small partitions.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from creditmart.operators import loans
 from creditmart.sources import readers, schemas
-from creditmart.sources.paths import list_children, move_files, touch
+from creditmart.sources.arrivals import Arrivals
+from creditmart.sources.paths import list_children
 from creditmart.sources.sinks import write_months
+from creditmart.streaming.compaction import mark_landed, read_landed
 
 
 def read_stream(spark: SparkSession, path: str, schema: StructType, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -47,31 +49,8 @@ def has_files(spark: SparkSession, pattern: str) -> bool:
     return bool(found) and (len(found) > 1 or found[0].isFile() or len(list_children(spark, found[0].getPath().toString())) > 0)
 
 
-class MonthAppender:
-    """foreachBatch handler: add a batch's rows to their months of a store that batch jobs write too.
-
-    The rows are first written to a folder of their own, and a marker says when they are complete. Then each
-    file moves into the folder of its month. A replayed batch finds the marker and moves only what is left, so
-    no row is added twice. Staged files must lie on the store's file system.
-    """
-
-    def __init__(self, store: str, staging: str):
-        self.store, self.staging = store, staging
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark, base = batch.sparkSession, f"{self.staging}/{batch_id}"
-        complete = [name.removeprefix("complete-") for name in list_children(spark, base) if name.startswith("complete-")]
-        staged = complete[0] if complete else uuid.uuid4().hex
-        if not complete:
-            batch.hint("rebalance", "snapshot_date").write.partitionBy("snapshot_date").parquet(f"{base}/{staged}")
-            touch(spark, f"{base}/complete-{staged}")
-        for month in list_children(spark, f"{base}/{staged}"):
-            if month.startswith("snapshot_date="):
-                move_files(spark, f"{base}/{staged}/{month}", f"{self.store}/{month}")
-
-
-def _land(rows: DataFrame, store: str, checkpoint: str, available_now: bool) -> StreamingQuery:
-    writer = rows.writeStream.foreachBatch(MonthAppender(store, f"{checkpoint}/staged")).option("checkpointLocation", checkpoint)
+def _land(rows: DataFrame, store: str, checkpoint: str, available_now: bool, loaded_col: str | None = None) -> StreamingQuery:
+    writer = rows.writeStream.foreachBatch(Arrivals(store, checkpoint, loaded_col).add).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
@@ -80,7 +59,7 @@ def land_bronze_loans(spark: SparkSession, source: str, store: str, checkpoint:
                       available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Add arriving loan rows dated on one of ``months`` to the bronze loan store."""
     stream = read_stream(spark, source, schemas.LOAN_SOURCE, max_files_per_trigger)
-    return _land(readers.loan_rows_in_months(stream, months), store, checkpoint, available_now)
+    return _land(readers.loan_rows_in_months(stream, months), store, checkpoint, available_now, "loaded_at")
 
 
 def land_bronze_clickstream(spark: SparkSession, source: str, store: str, checkpoint: str, months: list[dt.date],
@@ -91,9 +70,6 @@ def land_bronze_clickstream(spark: SparkSession, source: str, store: str, checkp
     return _land(rows, store, checkpoint, available_now)
 
 
-LANDED_LOANS = StructType(schemas.LOAN_SOURCE.fields + [StructField("batch_id", LongType())])
-
-
 class LabelRefresher:
     """foreachBatch handler: land the batch, then recompute silver loans and labels of its months."""
 
@@ -113,8 +89,8 @@ class LabelRefresher:
              .partitionBy("snapshot_date", "batch_id").parquet(self.landed))
         finally:
             rows.unpersist()
-        received = readers.read_store(spark, self.landed, LANDED_LOANS, touched).drop("batch_id")
-        write_months(loans.silver_loans(received), self.silver, touched)
+        mark_landed(spark, self.landed, batch_id)
+        write_months(loans.silver_loans(read_landed(spark, self.landed, touched)), self.silver, touched)
         silver = readers.read_store(spark, self.silver, schemas.SILVER_LOANS, touched)
         write_months(loans.gold_labels(silver), self.gold, touched)
 

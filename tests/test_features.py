@@ -118,7 +118,7 @@ def test_silver_schema_and_audit(spark, ansi):
     assert shape(silver.schema) == shape(schemas.SILVER_FEATURES)
     row = silver.first()
     assert (row["Age"], row["Occupation"], row["Annual_Income"], row["fe_1"]) == (41, "media_manager", 10000.0, 3.0)
-    audit = {r["column"]: (r["n_cleaned"], r["n_null"]) for r in feat.cleaning_audit(joined).collect()}
+    audit = {r["column"]: (r["n_cleaned"], r["n_null"]) for r in feat.cleaning_audit(a, f, c).collect()}
     assert audit["Age"] == (1, 0) and audit["Annual_Income"] == (1, 0) and audit["Monthly_Balance"] == (0, 1)
 
 
@@ -130,16 +130,18 @@ def test_hot_key_rows_spread_over_tasks(spark):
     try:
         a = attrs(spark, [("CUS_0xfa1", "n", "30", "s", "x", D1), ("CUS_1", "n", "30", "s", "x", D1)])
         f = fins(spark, [("CUS_0xfa1", D1, "9"), ("CUS_1", D1, "1")])
-        c = clicks(spark, [("CUS_0xfa1", D1, i) for i in range(400)] + [("CUS_1", D1, 1)])
+        different = clicks(spark, [("CUS_0xfa1", D1, i) for i in range(400)] + [("CUS_1", D1, 1)])
+        equal = clicks(spark, [("CUS_0xfa1", D1, 7)] * 400 + [("CUS_1", D1, 1)])
 
-        def tasks_holding_hot_key(hot_key_rows):
+        def tasks_holding_hot_key(hot_key_rows, c):
             out = feat.join_feature_sources(a, f, c, hot_key_rows).withColumn("_task", F.spark_partition_id())
             hot = out.where(F.col("Customer_ID") == "cus_0xfa1")
             assert hot.count() == 400
             return hot.select("_task").distinct().count()
 
-        assert tasks_holding_hot_key(None) == 1
-        assert tasks_holding_hot_key(100) > 1
+        for c in (different, equal):
+            assert tasks_holding_hot_key(None, c) == 1
+            assert tasks_holding_hot_key(100, c) > 1
     finally:
         for k, v in saved.items():
             spark.conf.set(k, v)

@@ -8,6 +8,7 @@ from conftest import data_dir
 from creditmart.plans import backfill as bf
 from creditmart.plans.warehouse import LAYERS, STORES, Warehouse
 from creditmart.sources import readers, schemas
+from creditmart.sources.arrivals import Arrivals
 from creditmart.sources.sinks import write_months
 
 M = [dt.date(2023, 6, 1), dt.date(2023, 7, 1), dt.date(2023, 8, 1)]
@@ -46,13 +47,18 @@ def test_range_backfill_equals_single_months_and_rerun(spark, work_dir):
 
 
 def test_audit_written_with_silver_features(spark, work_dir):
-    from creditmart.operators.features import cleaning_audit
+    from creditmart.functions.cleaning import extract_number, number_was_cleaned
 
     src = data_dir("odd")
     bf.backfill(spark, src, f"{work_dir}/wh", "2023-06-01", "2023-08-01", resume=False,
                 stores=["bronze_attributes", "bronze_financials", "bronze_clickstream", "silver_features"])
     wh = Warehouse(spark, f"{work_dir}/wh", src)
-    assert rows(wh.read_audit()) == rows(cleaning_audit(wh.feature_join(M)))
+    joined, want = wh.feature_join(M), []
+    for name in schemas.CLEANED_NUMERIC:
+        value = extract_number(name)
+        counts_of = joined.groupBy("snapshot_date").agg(F.count_if(number_was_cleaned(name, value)), F.count_if(value.isNull()))
+        want += [(r[0], name, r[1], r[2]) for r in counts_of.collect()]
+    assert rows(wh.read_audit()) == sorted(want, key=repr)
     assert wh.read_audit().count() == 3 * 16
 
 
@@ -236,9 +242,9 @@ def test_backfill_stream_and_refresh_share_a_store(spark, work_dir):
     stream()
     assert rows(wh.read("bronze_loans")) == rows(whole)
     # A batch that is replayed after a stop moves no file twice.
-    again = landing.MonthAppender(wh.path("bronze_loans"), f"{work_dir}/staged")
-    again(whole.limit(3), 0)
-    again(whole.limit(3), 0)
+    again = Arrivals(wh.path("bronze_loans"), "another stream", "loaded_at")
+    again.add(whole.limit(3), 0)
+    again.add(whole.limit(3), 0)
     assert wh.read("bronze_loans").count() == whole.count() + 3
 
 

@@ -3,14 +3,17 @@
 import os
 import shutil
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from conftest import data_dir
 from creditmart.operators import loans
+from creditmart.plans.backfill import refresh_snapshot
+from creditmart.sources import arrivals as arrivals_module
 from creditmart.sources import readers, schemas
 from creditmart.sources.months import month_list
-from creditmart.streaming import landing
+from creditmart.streaming import compaction, landing
 
 WINDOW = month_list("2023-01-01", "2024-12-01")
 
@@ -75,3 +78,92 @@ def test_clickstream_stream(spark, work_dir):
     got = spark.read.parquet(f"{work_dir}/clicks").select(*schemas.BRONZE_CLICKSTREAM.fieldNames())
     want = readers.feature_rows_in_months(readers.read_source(spark, src_dir, "feature_clickstream"), WINDOW)
     assert rows(got) == rows(want.select(*schemas.BRONZE_CLICKSTREAM.fieldNames()))
+
+
+LOANS = schemas.LOAN_SOURCE.fieldNames()
+
+
+def loan_store_rows(spark, store):
+    return rows(readers.read_store(spark, store, schemas.LOAN_SOURCE).select(*LOANS))
+
+
+def test_refresh_may_run_ahead_of_the_stream(spark, work_dir):
+    """Copies of one row are split between batches, and a refresh sees some of them before the stream does."""
+    src = readers.read_source(spark, data_dir("sf0.001"), "loan_daily").where("snapshot_date IN (DATE '2024-05-01', DATE '2024-06-01')")
+    first = src.limit(1)
+    all_rows = src.union(first).union(first).union(first)
+    staged, store, ck = f"{work_dir}/staged", f"{work_dir}/wh/bronze/loan_daily", f"{work_dir}/ck"
+    files = arrivals(spark, all_rows, staged, "loaded_at", 5)
+    stream = lambda: landing.land_bronze_loans(spark, f"{work_dir}/in/*", store, ck, WINDOW, max_files_per_trigger=1).awaitTermination()
+    deliver = lambda path: shutil.copytree(path, f"{work_dir}/in/{os.path.basename(path)}")
+    deliver(files[0])
+    stream()
+    source = f"{work_dir}/source"
+    for held in (3, 5):
+        seen = spark.read.parquet(*files[:held])
+        seen.write.mode("overwrite").parquet(readers.table_path(source, "loan_daily"))
+        for _ in range(2):
+            refresh_snapshot(spark, source, f"{work_dir}/wh", "2024-06-01")
+        june = lambda df: rows(df.where("snapshot_date = DATE '2024-06-01'").select(*LOANS))
+        assert june(readers.read_store(spark, store, schemas.LOAN_SOURCE)) == june(seen)
+        deliver(files[1 if held == 3 else 2])
+        stream()
+        assert june(readers.read_store(spark, store, schemas.LOAN_SOURCE)) == june(seen)
+    for path in files[3:]:
+        deliver(path)
+    stream()
+    assert loan_store_rows(spark, store) == rows(all_rows.select(*LOANS))
+
+
+def test_a_batch_stopped_while_moving_is_finished_before_a_refresh(spark, work_dir, monkeypatch):
+    rows_in = readers.read_source(spark, data_dir("sf0.001"), "loan_daily").where("snapshot_date IN (DATE '2024-05-01', DATE '2024-06-01')")
+    store = f"{work_dir}/wh/bronze/loan_daily"
+    handler = arrivals_module.Arrivals(store, "test stream", "loaded_at")
+
+    def stop(*_):
+        raise OSError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(arrivals_module, "move_files", stop)
+        with pytest.raises(OSError):
+            handler.add(rows_in, 0)
+    refresh_snapshot(spark, data_dir("sf0.001"), f"{work_dir}/wh", "2024-06-01")
+    handler.add(rows_in, 0)
+    assert loan_store_rows(spark, store) == rows(rows_in.select(*LOANS))
+
+
+def test_merging_landed_batches_changes_nothing_for_readers(spark, work_dir, monkeypatch):
+    src = readers.read_source(spark, data_dir("sf0.001"), "loan_daily")
+    files = arrivals(spark, src, f"{work_dir}/staged", "loaded_at", 6)
+    root, landed = f"{work_dir}/wh", f"{work_dir}/wh/bronze/loan_daily_landed"
+
+    def stream(paths):
+        for path in paths:
+            shutil.copytree(path, f"{work_dir}/in/{os.path.basename(path)}")
+        landing.refresh_labels(spark, f"{work_dir}/in/*", root, f"{work_dir}/ck", WINDOW, max_files_per_trigger=1).awaitTermination()
+        return rows(readers.loan_rows_in_months(spark.read.schema(schemas.LOAN_SOURCE).parquet(f"{work_dir}/in/*"), WINDOW))
+
+    want = stream(files[:3])
+    before = compaction.read_landed(spark, landed)
+
+    def stop(*_):
+        raise OSError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(compaction, "touch", stop)
+        with pytest.raises(OSError):
+            compaction.merge_landed(spark, landed)
+    assert rows(compaction.read_landed(spark, landed)) == want
+    assert compaction.merge_landed(spark, landed) and compaction.merge_landed(spark, landed) == []
+    assert rows(before) == rows(compaction.read_landed(spark, landed)) == want
+    want = stream(files[3:])
+    assert rows(compaction.read_landed(spark, landed)) == want
+    compaction.merge_landed(spark, landed)
+    for path in compaction.superseded(spark, landed):
+        shutil.rmtree(path)  # the test made these
+    merged = compaction.read_landed(spark, landed)
+    assert rows(merged) == want
+    folders = {os.path.dirname(path) for path in merged.inputFiles()}
+    assert len(folders) == merged.select("snapshot_date").distinct().count()
+    labels = loans.gold_labels(loans.silver_loans(readers.loan_rows_in_months(src, WINDOW)))
+    assert rows(readers.read_store(spark, f"{root}/gold/label_store", schemas.GOLD_LABELS)) == rows(labels)
