@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -339,6 +340,29 @@ def customer_overlap(clickstream: DataFrame, attributes: DataFrame, months: list
                                          for n in ("n_common", "n_clickstream", "n_attributes")])
 
 
+def customer_retention(sources: dict[str, DataFrame]) -> DataFrame:
+    """How many customers of each source and month are found in each other source or month.
+
+    (source, snapshot_date, other_source, other_date, n_customers, n_common, share) for every ordered pair with common
+    keys, each with itself included. Customers are first counted by the whole list of sources and months that
+    they occur in. Lists are as long as there are sources and months, and many customers share one, so pairs are made from
+    few rows and no two tables of keys are joined.
+    """
+    parts = [df.select(F.lit(name).alias("source"), "snapshot_date", normalize_key("Customer_ID").alias("k")) for name, df in sources.items()]
+    rows = reduce(DataFrame.unionByName, parts).where(F.col("k").isNotNull())
+    seen = rows.groupBy("k").agg(F.array_sort(F.collect_set(F.struct("source", "snapshot_date"))).alias("seen"))
+    alike = seen.groupBy("seen").agg(F.count(F.lit(1)).alias("n"))
+    one = alike.select("seen", "n", F.inline("seen"))
+    pairs = one.select("source", "snapshot_date", "n", F.inline(F.transform("seen", lambda s: F.struct(
+        s.source.alias("other_source"), s.snapshot_date.alias("other_date")))))
+    counts = pairs.groupBy("source", "snapshot_date", "other_source", "other_date").agg(F.sum("n").alias("n_common"))
+    group = Window.partitionBy("source", "snapshot_date")
+    itself = (F.col("source") == F.col("other_source")) & (F.col("snapshot_date") == F.col("other_date"))
+    counts = counts.withColumn("n_customers", F.max(F.when(itself, F.col("n_common"))).over(group))
+    return counts.select("source", "snapshot_date", "other_source", "other_date", "n_customers", "n_common",
+                         (F.col("n_common") / F.col("n_customers")).alias("share"))
+
+
 def join_coverage_by_month(attributes: DataFrame, financials: DataFrame, clickstream: DataFrame,
                            silver_rows: DataFrame | None = None) -> DataFrame:
     """Per month: attribute rows, those with financial / clickstream matches, and silver rows.

@@ -45,6 +45,16 @@ SELECT months.d AS snapshot_date,
 FROM months
 """
 
+# Customers that two sources and months have in common, for every pair of these.
+COMMON_KEYS_OF_ALL_MONTHS = _DATED + """
+, k AS (SELECT DISTINCT source, d, trim(lower(Customer_ID)) AS k FROM w WHERE Customer_ID IS NOT NULL)
+, sizes AS (SELECT source, d, count(*) AS n FROM k GROUP BY source, d)
+SELECT a.source, a.d AS snapshot_date, b.source AS other_source, b.d AS other_date, any_value(n) AS n_customers,
+       count(*) AS n_common, count(*) / any_value(n) AS share
+FROM k a JOIN k b USING (k) JOIN sizes s ON s.source = a.source AND s.d = a.d
+GROUP BY a.source, a.d, b.source, b.d
+"""
+
 # Rows per feature source and window month copied into the bronze stores.
 BRONZE_ROWS_PER_SOURCE_AND_MONTH = _DATED + """
 SELECT source, d AS snapshot_date, count(*) AS n_rows

@@ -387,6 +387,12 @@ def customer_overlap_job(spark: SparkSession, sources_dir: str) -> DataFrame:
     )
 
 
+def customer_retention_job(spark: SparkSession, sources_dir: str) -> DataFrame:
+    """Customers of each feature source and month that any other source or month holds too."""
+    return profiling.customer_retention({name: window_feature_source(spark, sources_dir, table)
+                                         for name, table in readers.FEATURE_SOURCES.items()})
+
+
 def bad_snapshot_dates_job(spark: SparkSession, sources_dir: str) -> DataFrame:
     """Source rows whose snapshot date no monthly job picks up, by source, text and reason.
 
@@ -583,3 +589,11 @@ def stream_label_refresh_job(spark: SparkSession, sources_dir: str) -> DataFrame
                                f"{root}/_checkpoints/labels", WINDOW)
     q.awaitTermination()
     return readers.read_store(spark, f"{root}/gold/label_store", schemas.GOLD_LABELS)
+
+
+def stream_feature_refresh_job(spark: SparkSession, sources_dir: str) -> DataFrame:
+    """Keep the silver and gold feature stores current from streams of the three feature sources; return the gold store."""
+    root = new_work_dir(spark, "stream_features")
+    paths = {table: readers.table_path(sources_dir, table) for table in readers.FEATURE_SOURCES.values()}
+    landing.refresh_features(spark, paths, root, f"{root}/_checkpoints/features", WINDOW).awaitTermination()
+    return Warehouse(spark, root, sources_dir).read("gold_features")

@@ -53,8 +53,8 @@ class Arrivals:
         self.store, self.loaded_col = store.rstrip("/"), loaded_col
         self.staging = f"{self.store}/_arrivals/staged/{hashlib.sha256(stream.encode()).hexdigest()[:16]}"
 
-    def add(self, batch: DataFrame, batch_id: int) -> None:
-        """Add the rows of a batch that the store does not hold yet; safe to repeat."""
+    def add(self, batch: DataFrame, batch_id: int) -> list[dt.date]:
+        """Add the rows of a batch that the store does not hold yet, and return the batch's months; safe to repeat."""
         spark, base = batch.sparkSession, f"{self.staging}/{batch_id}"
         if not _complete(spark, base):
             staged = uuid.uuid4().hex
@@ -74,6 +74,7 @@ class Arrivals:
                 _counted(rows).write.parquet(f"{base}/{staged}/ledger")
             touch(spark, f"{base}/complete-{staged}")
         move_batch(spark, self.store, base)
+        return _months(spark, f"{base}/{_complete(spark, base)}/rows")
 
     def _ledgers(self, spark: SparkSession) -> list[str]:
         """Folders that list what has been delivered: by streams, and before the first of them began."""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -45,6 +46,16 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(hpath)]
 
 
+def folder_state(spark: SparkSession, path: str) -> str:
+    """A digest of the names, sizes and times of a folder's files, which changes whenever they are written anew; '' without files."""
+    if not path_exists(spark, path):
+        return ""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files = sorted(f"{s.getPath().getName()} {s.getLen()} {s.getModificationTime()}" for s in fs.listStatus(hpath))
+    return hashlib.sha256("\n".join(files).encode()).hexdigest() if files else ""
+
+
 def move_files(spark: SparkSession, source: str, target: str) -> None:
     """Move the files directly under ``source`` to ``target`` on the same file system; names already there are left."""
     jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path

@@ -20,6 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from creditmart.operators import loans
+from creditmart.plans.warehouse import BRONZE_FEATURE_SOURCES, STORE_BY_NAME, Warehouse
 from creditmart.sources import readers, schemas
 from creditmart.sources.arrivals import Arrivals
 from creditmart.sources.paths import list_children
@@ -104,3 +105,41 @@ def refresh_labels(spark: SparkSession, source: str, root: str, checkpoint: str,
     writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
+
+
+class FeatureRefresher:
+    """foreachBatch handler: add rows of any feature source to its bronze store, then rebuild the months that got some.
+
+    A month is always rebuilt from all rows received so far, so rows may come before or long after those that
+    they join with, and a batch that is delivered again gives the same stores.
+    """
+
+    def __init__(self, wh: Warehouse, checkpoint: str, months: list[dt.date]):
+        self.wh, self.months = wh, months
+        self.arrivals = {table: Arrivals(wh.path(store), checkpoint) for store, table in BRONZE_FEATURE_SOURCES.items()}
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        touched: set[dt.date] = set()
+        for store, table in BRONZE_FEATURE_SOURCES.items():
+            columns = STORE_BY_NAME[store].schema.fieldNames()
+            rows = readers.feature_rows_in_months(batch.where(F.col("_table") == table).select(*columns), self.months)
+            touched.update(self.arrivals[table].add(rows.select(*columns), batch_id))
+        for store in ("silver_features", "gold_features"):
+            if touched:
+                self.wh.build(store, sorted(touched))
+
+
+def refresh_features(spark: SparkSession, sources: dict[str, str], root: str, checkpoint: str, months: list[dt.date],
+                     available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Keep the silver and gold feature stores under ``root`` current as rows of the three feature sources arrive.
+
+    ``sources`` gives the path of each source table. One query reads all of them, so that no two batches rebuild a
+    month at once; its checkpoint holds the progress of each source.
+    """
+    union = None
+    for table in BRONZE_FEATURE_SOURCES.values():
+        stream = read_stream(spark, sources[table], readers.SOURCE_SCHEMAS[table], max_files_per_trigger).withColumn("_table", F.lit(table))
+        union = stream if union is None else union.unionByName(stream, allowMissingColumns=True)
+    writer = union.writeStream.foreachBatch(FeatureRefresher(Warehouse(spark, root, ""), checkpoint, months)).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()

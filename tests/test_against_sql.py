@@ -38,6 +38,8 @@ CASES = [
     (jobs.distinct_customers_job, profiling_sql.DISTINCT_RAW_KEYS_PER_MONTH),
     (jobs.customer_overlap_job, profiling_sql.COMMON_KEYS_PER_MONTH),
     (jobs.bronze_features_job, profiling_sql.BRONZE_ROWS_PER_SOURCE_AND_MONTH),
+    (jobs.customer_retention_job, profiling_sql.COMMON_KEYS_OF_ALL_MONTHS),
+    (jobs.stream_feature_refresh_job, features_sql.GOLD_FEATURE_ROWS),
     (jobs.join_coverage_by_month_job, profiling_sql.JOIN_COVERAGE_PER_MONTH),
     (jobs.cleaning_audit_job, profiling_sql.CLEANING_AUDIT_PER_MONTH),
     (jobs.window_silver_features, features_sql.SILVER_FEATURE_ROWS),
