@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from creditmart.llm.words import grouped
+from creditmart.llm.words import grouped, release_memory
 
 #: Bytes of text in a block; a longer single text makes a block of its own size.
 BLOCK_BYTES = 4 << 20
@@ -53,6 +53,7 @@ def unpack(data: bytes, kind: np.dtype) -> np.ndarray:
 
 def ask(block: int, keys: np.ndarray, vals: np.ndarray, ranges: int) -> pa.Table:
     """Entries of one block for answer(). keys: sorted and distinct; vals: one value or record for each."""
+    release_memory()
     step = (1 << 64) // ranges + 1
     cuts = np.searchsorted(keys, np.array([i * step for i in range(1, ranges)], np.uint64))
     cuts = [0, *cuts.tolist(), len(keys)]
@@ -84,6 +85,7 @@ def answer(asked: DataFrame, kind: np.dtype, rule: Callable[..., np.ndarray]) ->
     """
 
     def one_range(table: pa.Table) -> pa.Table:
+        release_memory()
         table = table.sort_by("block")
         keys, vals, rows = entries(table, kind)
         group, firsts = grouped(keys)
@@ -102,5 +104,6 @@ def answer(asked: DataFrame, kind: np.dtype, rule: Callable[..., np.ndarray]) ->
 
 def answered(table: pa.Table, kind: np.dtype) -> np.ndarray:
     """All answers to one block, in the order of its sorted keys."""
+    release_memory()
     parts = [unpack(x, kind) for x in table.sort_by("range")["answers"].to_pylist()]
     return np.concatenate(parts) if parts else np.empty(0, kind)

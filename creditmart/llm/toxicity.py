@@ -49,11 +49,11 @@ def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.concatenate(found)[order], starts, np.repeat(np.arange(len(n)), segments)
 
 
-def in_parts(texts: pa.Array, rows: int = 100) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def in_parts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """features() of many texts, worked out for a few at a time to bound the memory in between."""
     ids, starts, text, at = [], [np.zeros(1, np.int64)], [], 0
-    for first in range(0, len(texts), rows):
-        part = features(texts.slice(first, rows))
+    for first, some in words.slices(texts):
+        part = features(some)
         ids.append(part[0])
         starts.append(part[1][1:] + at)
         text.append(part[2] + first)
@@ -131,12 +131,12 @@ def score_toxicity(docs: DataFrame, model: tuple[np.ndarray, float], text_col: s
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
         out = []
-        for at in range(0, len(texts), 100):
-            part = texts.slice(at, 100)
+        for _, part in words.slices(texts):
             ids, starts, text = features(part)
             sums = np.concatenate([[0.0], np.cumsum(weights[ids], dtype=np.float64)])
             margin = (sums[starts[1:]] - sums[starts[:-1]]) / np.maximum(np.diff(starts), 1)
             out.append(1 / (1 + np.exp(-np.clip(soft_maximum(margin, text, len(part))[0] + bias, -50, 50))))
+        words.release_memory()
         return pa.array(np.concatenate(out) if out else np.empty(0))
 
     return docs.withColumn(score_col, score(text_col))

@@ -7,10 +7,13 @@ from prefix sums in constant time, whatever its length.
 
 from __future__ import annotations
 
+import ctypes
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 #: Bytes of text hashed at once; bounds the temporary arrays.
 CHUNK_BYTES = 1 << 17
@@ -18,6 +21,25 @@ _CHAR_BASE, _WORD_BASE = 0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93
 _MODULUS = 1 << 64
 
 
+def release_memory() -> None:
+    """Give memory that is no longer used back to the system: a Python worker outlives its tasks, and its executor's other processes need it."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
+def slices(texts: pa.Array, rows: int = 100, most_bytes: int = 1 << 19) -> Iterator[tuple[int, pa.Array]]:
+    """Neighbouring texts in parts of bounded number and size, with the position of the first; a longer text is a part of its own."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+    at = 0
+    while at < len(texts):
+        before = ends[at - 1] if at else 0
+        end = min(at + rows, max(at + 1, int(np.searchsorted(ends, before + most_bytes, side="right"))))
+        yield at, texts.slice(at, end - at)
+        at = end
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Spread 64-bit values over all bits (the finaliser of splitmix64); distinct values stay distinct."""
     values = values ^ (values >> np.uint64(30))
