@@ -23,10 +23,16 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sources: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sources: str) -> DataFrame:
-    """The first document of every group with a similarity of 0.8 or more on runs of five words."""
+    """The first document of every group with a similarity of 0.8 or more on runs of five words.
+
+    Of rows that repeat an id one is kept. Rows without an id and texts without words stay.
+    """
     groups = jaccard.near_copies(docs)
     copies = groups.where("component_id <> doc_id").select("doc_id")
-    return docs.join(small_side(copies), "doc_id", "left_anti").select(docs.columns)
+    kept = docs.join(small_side(copies), "doc_id", "left_anti")
+    repeated = groups.groupBy("doc_id").count().where("count > 1 AND doc_id IS NOT NULL").select("doc_id")
+    once = kept.join(small_side(repeated), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return kept.join(small_side(repeated), "doc_id", "left_anti").select(docs.columns).union(once.select(docs.columns))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sources: str) -> DataFrame:
@@ -42,10 +48,10 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sources: str) -> Da
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sources: str) -> DataFrame:
-    """All documents with their token ids and the text decoded from them."""
+    """All documents with their token ids and the text decoded from them; a null text stays null and has no tokens."""
     ranks = bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
     tokens = bpe.decode(bpe.encode(docs, ranks, ids_col="token_ids"), ranks, ids_col="token_ids", bytes_col="_bytes")
-    return tokens.withColumn("text", F.decode("_bytes", "UTF-8")).drop("_bytes")
+    return tokens.withColumn("text", F.when(F.col("text").isNotNull(), F.decode("_bytes", "UTF-8"))).drop("_bytes")
 
 
 STAGES = [
