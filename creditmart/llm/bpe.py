@@ -8,6 +8,7 @@ bounded number of words that it has met, since few words make up most of a text.
 from __future__ import annotations
 
 import base64
+import heapq
 import os
 import re
 
@@ -17,6 +18,8 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from creditmart.llm.words import by_slices
+
 #: The pattern that goes with the rank files.
 WORD = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: The same for texts of Latin letters, with classes that the faster module has: there, its digits are all numbers.
@@ -24,6 +27,8 @@ LATIN_WORD = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?[^\W\d_]+| ?\d+| ?(?:[^\s\w]
 BEYOND_LATIN = re.compile("[^\x00-\x1b\x20-\xb1\xb4-\xb8\xba\xbb\xbf-\u024f]")
 #: Words whose ids a task keeps at most, and the longest word kept, in bytes.
 KNOWN_WORDS, KNOWN_BYTES = 400_000, 64
+#: Longer words are joined with a heap.
+LONG_BYTES = 200
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -32,10 +37,34 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(piece): int(rank) for piece, rank in map(bytes.split, lines)}
 
 
+def merge_long(word: bytes, ranks: dict[bytes, int]) -> list[int]:
+    """The same ids as merge(), from a heap of pairs, so that time hardly grows faster than the word."""
+    size = len(word)
+    parts = [word[i : i + 1] for i in range(size)]
+    before, after = list(range(-1, size - 1)), list(range(1, size + 1))
+    heap = [(rank, i) for i in range(size - 1) if (rank := ranks.get(word[i : i + 2])) is not None]
+    heapq.heapify(heap)
+    while heap:
+        rank, at = heapq.heappop(heap)
+        right = after[at]
+        if not parts[at] or right >= size or ranks.get(parts[at] + parts[right]) != rank:
+            continue  # one of the two has been joined with another part since
+        parts[at], parts[right] = parts[at] + parts[right], b""
+        after[at] = after[right]
+        if after[at] < size:
+            before[after[at]] = at
+        for left in (before[at], at):
+            if left >= 0 and after[left] < size and (new := ranks.get(parts[left] + parts[after[left]])) is not None:
+                heapq.heappush(heap, (new, left))
+    return [ranks[p] for p in parts if p]
+
+
 def merge(word: bytes, ranks: dict[bytes, int]) -> list[int]:
     """Ids of one word: its bytes, with the adjacent pair of lowest rank joined again and again."""
     if word in ranks:
         return [ranks[word]]
+    if len(word) > LONG_BYTES:
+        return merge_long(word, ranks)
     parts = [word[i : i + 1] for i in range(len(word))]
     none = len(ranks)
     pairs = [ranks.get(a + b, none) for a, b in zip(parts, parts[1:])]
@@ -66,6 +95,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "text", ids
         return own
 
     @F.arrow_udf("array<int>")
+    @by_slices
     def ids(texts: pa.Array) -> pa.Array:
         found, ends = [], [0]
         for text in texts.to_pylist():

@@ -16,10 +16,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditmart.llm.links import keep, small_side
+from creditmart.llm.words import by_slices
 
 KINDS = ("email", "ip", "card", "phone", "term")
 EMAIL = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
-IP = re.compile(r"[0-9]+(?:\.[0-9]+)(?:\.[0-9]+)(?:\.[0-9]+)")
+#: An address can begin only where a run of digits begins, and takes each run whole; so long runs are passed once.
+IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++)(?:\.[0-9]++)(?:\.[0-9]++)")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 SPAN = "struct<kind:string,start:int,end:int,value:string>"
@@ -67,6 +69,7 @@ def find_spans(docs: DataFrame, text_col: str, spans_col: str) -> DataFrame:
     """docs with the spans of personal data of each text, an empty array for null texts."""
 
     @F.arrow_udf(f"array<{SPAN}>")
+    @by_slices
     def spans(texts: pa.Array) -> pa.Array:
         kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("value", pa.string())]))
         rows = [[dict(zip(("kind", "start", "end", "value"), s)) for s in protected(t.as_py() or "")] for t in texts]
@@ -90,6 +93,7 @@ def revealing_terms(found: DataFrame, docs: DataFrame, least_contexts: int = LEA
     """
 
     @F.arrow_udf("struct<rest:string,values:array<struct<value:string,contexts:array<string>>>>")
+    @by_slices
     def apart(texts: pa.Array, spans: pa.Array) -> pa.Array:
         """The text with an underscore for all personal data, and the contexts of each value."""
         rows = []
@@ -137,6 +141,7 @@ def sanitise(docs: DataFrame, text_col: str = "text", spans_col: str = "spans",
     telling = keep(words.join(small_side(terms), "term").groupBy("_key").agg(F.collect_set("term").alias("_terms")), "telling")
 
     @F.arrow_udf(f"struct<spans:array<{SPAN}>,clean:string>")
+    @by_slices
     def masked(texts: pa.Array, spans: pa.Array, terms: pa.Array) -> pa.Array:
         rows = []
         for text, own, words in zip(texts.fill_null("").to_pylist(), spans.to_pylist(), terms.to_pylist()):

@@ -8,8 +8,8 @@ from prefix sums in constant time, whatever its length.
 from __future__ import annotations
 
 import ctypes
-from collections.abc import Iterator
-from functools import lru_cache
+from collections.abc import Callable, Iterator
+from functools import lru_cache, wraps
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +40,19 @@ def slices(texts: pa.Array, rows: int = 100, most_bytes: int = 1 << 19) -> Itera
         at = end
 
 
+def by_slices(function: Callable[..., pa.Array]) -> Callable[..., pa.Array]:
+    """The function of several columns, applied to parts of bounded size, so that what it makes in between stays small."""
+
+    @wraps(function)
+    def whole(*columns: pa.Array) -> pa.Array:
+        parts = [function(*[c.slice(at, len(texts)) for c in columns]) for at, texts in slices(columns[0], 1000, 4 << 20)]
+        out = pa.concat_arrays(parts) if parts else function(*columns)
+        release_memory()
+        return out
+
+    return whole
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Spread 64-bit values over all bits (the finaliser of splitmix64); distinct values stay distinct."""
     values = values ^ (values >> np.uint64(30))
