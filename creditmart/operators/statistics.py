@@ -48,23 +48,14 @@ def missing_flag(df: DataFrame, name: str) -> Column:
     return c.isNull()
 
 
-def exact_quantiles(long: DataFrame, counts_per_column: DataFrame, quantiles: dict[str, float],
-                    num_ranges: int | None = None) -> DataFrame:
-    """Exact linearly interpolated quantiles of every column of a long (column, value) frame.
+def running_counts(counts: DataFrame, num_ranges: int | None = None) -> DataFrame:
+    """``counts`` of distinct values (column, value, c, ...) with ``until``: how many values of the column are not above this one.
 
-    Quantile q of n sorted values is v[floor(p)] + (p - floor(p)) *
-    (v[ceil(p)] - v[floor(p)]) with p = (n - 1) q, positions from 0.
-
-    No column is ever gathered into one task: distinct values are counted,
-    range-partitioned by (column, value), each range's per-column totals
-    (one small row per range and column) give every range its starting rank,
-    and the values at the wanted ranks are picked with a broadcast lookup of
-    the few target positions.  ``counts_per_column`` holds (column, n).
-    Returns (column, quantile name, value).
+    Values are range-partitioned, and each range's total per column (one small row per range and column) gives the next ones
+    their start, so no column is gathered into one task.
     """
-    spark = long.sparkSession
+    spark = counts.sparkSession
     parts = num_ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    counts = long.groupBy("column", "value").agg(F.count(F.lit(1)).alias("c"))
     ranged = counts.repartitionByRange(parts, "column", "value").withColumn("_range", F.spark_partition_id())
     # Written once: the ranges of a shuffle that ran again could be cut elsewhere.
     ranged = materialize(ranged, new_work_dir(spark, "value_ranges"))
@@ -73,12 +64,29 @@ def exact_quantiles(long: DataFrame, counts_per_column: DataFrame, quantiles: di
     offsets = totals.withColumn("_offset", F.coalesce(F.sum("_t").over(before), F.lit(0))).drop("_t")
     within = Window.partitionBy("_range", "column").orderBy("value").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    ranked = (
+    return (
         ranged.withColumn("_cum", F.sum("c").over(within))
         .join(F.broadcast(offsets), ["_range", "column"])
-        .select("column", "value", (F.col("_offset") + F.col("_cum") - F.col("c")).alias("_start"),
-                (F.col("_offset") + F.col("_cum")).alias("_end"))
+        .select(*counts.columns, (F.col("_offset") + F.col("_cum")).alias("until"))
     )
+
+
+def exact_quantiles(long: DataFrame, counts_per_column: DataFrame, quantiles: dict[str, float],
+                    num_ranges: int | None = None) -> DataFrame:
+    """Exact linearly interpolated quantiles of every column of a long (column, value) frame.
+
+    Quantile q of n sorted values is v[floor(p)] + (p - floor(p)) *
+    (v[ceil(p)] - v[floor(p)]) with p = (n - 1) q, positions from 0.
+
+    No column is ever gathered into one task: distinct values are counted,
+    range-partitioned by (column, value), each range's per-column totals
+    (one small row per range and column) give every range its starting rank,
+    and the values at the wanted ranks are picked with a broadcast lookup of
+    the few target positions.  ``counts_per_column`` holds (column, n).
+    Returns (column, quantile name, value).
+    """
+    ranked = running_counts(long.groupBy("column", "value").agg(F.count(F.lit(1)).alias("c")), num_ranges).select(
+        "column", "value", (F.col("until") - F.col("c")).alias("_start"), F.col("until").alias("_end"))
     q_structs = F.array(*[F.struct(F.lit(k).alias("quantile"), F.lit(float(v)).alias("q"))
                           for k, v in quantiles.items()])
     targets = (

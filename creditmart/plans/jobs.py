@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditmart.operators import collinearity, loans, profiling, quality
+from creditmart.operators import collinearity, loans, profiling, quality, risk
 from creditmart.operators import features as feat
 from creditmart.plans import backfill as bf
 from creditmart.plans.warehouse import Warehouse
@@ -446,6 +446,23 @@ def credit_history_months_job(spark: SparkSession, sources_dir: str) -> DataFram
     return quality.credit_history_months(readers.read_source(spark, sources_dir, "customer_financials"))
 
 
+# --- risk studies ---------------------------------------------------------------------------------
+
+
+def labelled_features_job(spark: SparkSession, sources_dir: str) -> DataFrame:
+    """Write every label with the features known when its loan was booked to a store by month; return the store."""
+    wh = _built(spark, sources_dir, "labelled", None)
+    rows = risk.labelled_features(wh.read("gold_labels"), wh.read("gold_features"))
+    path = f"{wh.root}/gold/labelled_features"
+    sinks.write_months(rows, path, WINDOW)
+    return readers.read_store(spark, path, rows.schema)
+
+
+def weight_of_evidence_job(spark: SparkSession, sources_dir: str) -> DataFrame:
+    """How strongly each customer feature separates defaulted from sound loans."""
+    return risk.weight_of_evidence(labelled_features_job(spark, sources_dir))
+
+
 # --- exports and layouts ------------------------------------------------------------------------------
 
 def bronze_csv_roundtrip_job(spark: SparkSession, sources_dir: str) -> DataFrame:

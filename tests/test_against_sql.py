@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 
 from conftest import data_dir
-from creditmart.operators import features_sql, loans_sql, profiling_sql, quality_sql
+from creditmart.operators import features_sql, loans_sql, profiling_sql, quality_sql, risk_sql
 from creditmart.plans import jobs, requests_sql
 from creditmart.sources import months_sql
 
@@ -38,6 +38,8 @@ CASES = [
     (jobs.distinct_customers_job, profiling_sql.DISTINCT_RAW_KEYS_PER_MONTH),
     (jobs.customer_overlap_job, profiling_sql.COMMON_KEYS_PER_MONTH),
     (jobs.bronze_features_job, profiling_sql.BRONZE_ROWS_PER_SOURCE_AND_MONTH),
+    (jobs.labelled_features_job, risk_sql.LABELLED_FEATURE_ROWS),
+    (jobs.weight_of_evidence_job, risk_sql.EVIDENCE_PER_BIN),
     (jobs.customer_retention_job, profiling_sql.COMMON_KEYS_OF_ALL_MONTHS),
     (jobs.stream_feature_refresh_job, features_sql.GOLD_FEATURE_ROWS),
     (jobs.join_coverage_by_month_job, profiling_sql.JOIN_COVERAGE_PER_MONTH),
