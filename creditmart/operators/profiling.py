@@ -275,14 +275,12 @@ def top_values(df: DataFrame, columns: list[str], list_columns: list[str] = (),
     distinct values are ever sorted in one task; the result is exact because
     a global top-k value is always in its bucket's top k.
     """
-    parts = []
-    if columns:
-        parts.append(df.select(*[F.col(c).cast("string") for c in columns]).unpivot([], list(columns), "column", "value"))
-    for c in list_columns:
-        parts.append(df.select(F.lit(c).alias("column"), F.explode(c).alias("value")))
-    long = parts[0]
-    for p in parts[1:]:
-        long = long.unionByName(p)
+    # All pairs of column and value come out of one pass over the rows.
+    pair = lambda name, value: F.struct(F.lit(name).alias("column"), value.cast("string").alias("value"))
+    none = F.array().cast("array<struct<column:string,value:string>>")
+    items = lambda name: F.coalesce(F.transform(name, lambda v: pair(name, v)), none)
+    single = F.array(*[pair(c, F.col(c)) for c in columns]) if columns else none
+    long = df.select(F.inline(F.concat(single, *[items(c) for c in list_columns])))
     counts = long.where(F.col("value").isNotNull()).groupBy("column", "value").agg(F.count(F.lit(1)).alias("n"))
     order = [F.desc("n"), F.col("value").cast("binary")]
     bucketed = counts.withColumn("_b", F.pmod(F.xxhash64("value"), F.lit(buckets)))

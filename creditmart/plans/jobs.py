@@ -252,7 +252,7 @@ def refresh_feature_snapshot_job(spark: SparkSession, sources_dir: str) -> DataF
 
 def global_log_features_job(spark: SparkSession, sources_dir: str) -> DataFrame:
     """Bounds and log features over all months, balance shifted by the all-month minimum."""
-    return feat.global_log_features(window_silver_features(spark, sources_dir))
+    return feat.global_log_features(stored_silver_features(spark, sources_dir))
 
 
 def dataset_shape_job(spark: SparkSession, sources_dir: str) -> DataFrame:
@@ -499,10 +499,10 @@ def write_dated_folders(df: DataFrame, root: str, prefix: str) -> None:
     """Write rows as one folder per month named ``{prefix}_YYYY_MM_DD``, without the date column.
 
     A single write: the folder name is a partition value, so months are
-    written in parallel.
+    written in parallel, after rows are brought together by month.
     """
     named = df.withColumn("_folder", F.concat(F.lit(prefix + "_"), F.date_format("snapshot_date", "yyyy_MM_dd")))
-    named.drop("snapshot_date").write.mode("overwrite").partitionBy("_folder").parquet(root)
+    named.drop("snapshot_date").hint("rebalance", "_folder").write.mode("overwrite").partitionBy("_folder").parquet(root)
 
 
 def read_dated_folders(spark: SparkSession, root: str, schema) -> DataFrame:
