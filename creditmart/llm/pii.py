@@ -142,9 +142,10 @@ def sanitise(docs: DataFrame, text_col: str = "text", spans_col: str = "spans",
 
     @F.arrow_udf(f"struct<spans:array<{SPAN}>,clean:string>")
     @by_slices
-    def masked(texts: pa.Array, spans: pa.Array, terms: pa.Array) -> pa.Array:
+    def masked(texts: pa.Array, terms: pa.Array) -> pa.Array:
         rows = []
-        for text, own, words in zip(texts.fill_null("").to_pylist(), spans.to_pylist(), terms.to_pylist()):
+        for text, words in zip(texts.fill_null("").to_pylist(), terms.to_pylist()):
+            own = [dict(zip(("kind", "start", "end", "value"), s)) for s in protected(text)]
             if words:
                 taken = [(s["start"], s["end"]) for s in own]
                 telling_words = set(words)
@@ -159,10 +160,11 @@ def sanitise(docs: DataFrame, text_col: str = "text", spans_col: str = "spans",
         span = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("value", pa.string())])
         return pa.array(rows, pa.struct([("spans", pa.list_(span)), ("clean", pa.string())]))
 
-    keyed = spotted.withColumn("_key", F.when(F.col(text_col).isNotNull(), F.xxhash64(text_col)))
+    # Personal data is found again here, so that each task of this pass needs one Python worker and not two.
+    keyed = docs.drop(spans_col, clean_col).withColumn("_key", F.when(F.col(text_col).isNotNull(), F.xxhash64(text_col)))
     joined = keyed.join(small_side(telling), "_key", "left").drop("_key")
-    done = joined.withColumn("_done", F.when((F.size(spans_col) > 0) | F.col("_terms").isNotNull(), masked(text_col, spans_col, "_terms")))
-    result = {spans_col: F.coalesce("_done.spans", spans_col), clean_col: F.coalesce("_done.clean", text_col)}
+    done = joined.withColumn("_done", F.when(F.col(text_col).rlike("[0-9@]") | F.col("_terms").isNotNull(), masked(text_col, "_terms")))
+    result = {spans_col: F.coalesce("_done.spans", F.array().cast(f"array<{SPAN}>")), clean_col: F.coalesce("_done.clean", text_col)}
     return done.withColumns(result).drop("_done", "_terms")
 
 
