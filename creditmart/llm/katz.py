@@ -11,6 +11,8 @@ its distinct words and word pairs, so neither a vocabulary nor a list of pairs i
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -26,7 +28,20 @@ END = np.uint64(0x1F83D9ABFB41BD6B)
 _PAIR = np.uint64(1 << 63)
 SCORES = "id long, trained boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 #: Sums over the pairs of a history: what discounts take off their counts, and P(w) of their second words.
-SUMS = np.dtype([("lost", "<f8"), ("words", "<f8")])
+SUMS = np.dtype([("lost", "<f4"), ("words", "<f8")])
+#: A pair shares its key with another one with a chance of at most 1 in 2 to this power.
+KEY_BITS = 18
+
+
+def cleared_bits(text_bytes: int) -> int:
+    """How many low bits of a 63-bit key the pairs of so much text can do without; a word and the gap after it have two bytes at least."""
+    return max(0, 63 - KEY_BITS - (text_bytes // 2).bit_length())
+
+
+def left_over(sums: Mapping[str, np.ndarray] | np.ndarray) -> np.ndarray:
+    """What discounts take off a history's count, over P(w) of all words never seen after it; negative, for a count of 1, if they take nothing."""
+    free = np.maximum(1 - sums["words"], 1e-12)
+    return np.where(sums["lost"] > 0, sums["lost"], -1.0) / free
 
 
 def discounts(seen: np.ndarray) -> np.ndarray:
@@ -66,9 +81,12 @@ class Model:
 
 
 class Tokens:
-    """Tokens of a block of texts, their distinct words and pairs, and local counts in training."""
+    """Tokens of a block of texts, their distinct words and pairs, and local counts in training.
+
+    cleared: low bits of the pairs' keys that are left zero, so that keys take less room.
+    """
 
-    def __init__(self, table: pa.Table) -> None:
+    def __init__(self, table: pa.Table, cleared: int) -> None:
         hashes, _, _, offsets = words.word_spans(table["text"], lower=True)
         n = np.diff(offsets)
         self.ends = offsets[1:] + np.arange(len(n))
@@ -77,10 +95,11 @@ class Tokens:
         self.text = np.repeat(np.arange(len(n)), n + 1)
         self.trained = np.asarray(table["trained"].combine_chunks().to_numpy(zero_copy_only=False), bool)
         self.words, first = words.grouped(tokens >> np.uint64(1))
-        self.pairs, self.first_pair = words.grouped(words.mix(before * np.uint64(3) ^ tokens) >> np.uint64(1))
+        pairs = words.mix(before * np.uint64(3) ^ tokens) >> np.uint64(1 + cleared) << np.uint64(cleared)
+        self.pairs, self.first_pair = words.grouped(pairs)
         self.history = np.concatenate([[self.words[self.ends[0]]], self.words[:-1]])
         word_keys = tokens[first] >> np.uint64(1)
-        pair_keys = words.mix(before[self.first_pair] * np.uint64(3) ^ tokens[self.first_pair]) >> np.uint64(1)
+        pair_keys = pairs[self.first_pair]
         self.keys, self.n_words = np.concatenate([word_keys, pair_keys | _PAIR]), len(word_keys)
         used = self.trained[self.text]
         self.counts = np.concatenate(
@@ -101,9 +120,10 @@ def score_texts(docs: DataFrame, train: Column, id_col: str = "doc_id", text_col
     """
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"), F.coalesce(train, F.lit(False)).alias("trained"))
     blocks, ranges = keyed.in_blocks(rows, "text")
+    cleared = cleared_bits(ranges * keyed.BLOCK_BYTES)
 
     def ask_counts(table: pa.Table) -> pa.Table:
-        t = Tokens(table)
+        t = Tokens(table, cleared)
         return keyed.ask(table["block"][0].as_py(), t.keys, t.counts.astype(np.uint32), ranges)
 
     def total(group: np.ndarray, size: int, counts: np.ndarray, _: np.ndarray) -> np.ndarray:
@@ -130,12 +150,12 @@ def score_texts(docs: DataFrame, train: Column, id_col: str = "doc_id", text_col
         if not table.num_rows:
             return keyed.ask(0, np.empty(0, np.uint64), np.empty(0, SUMS), ranges)
         t, model, total, own, shared = known(table, counts)
-        keys = t.keys[: t.n_words][shared] << np.uint64(1)
+        keys = t.keys[: t.n_words][shared] >> np.uint64(cleared) << np.uint64(cleared + 1)
         return keyed.ask(table["block"][0].as_py(), keys, own_sums(t, model, total, own)[shared], ranges)
 
     def known(table: pa.Table, counts: pa.Table) -> tuple[Tokens, Model, np.ndarray, np.ndarray, np.ndarray]:
         """Tokens, model, training count of each item, whether this block answers for it, and which words other blocks hold too."""
-        t, found = Tokens(table), keyed.answered(counts, np.uint64)
+        t, found = Tokens(table, cleared), keyed.answered(counts, np.uint64)
         bit = lambda value: (found & np.uint64(value)) > 0
         return t, Model(counts["totals"][0].as_py()), (found >> np.uint64(2)).astype(np.int64), bit(1), bit(2)[: t.n_words]
 
@@ -150,22 +170,16 @@ def score_texts(docs: DataFrame, train: Column, id_col: str = "doc_id", text_col
         return sums
 
     def add(group: np.ndarray, size: int, sums: np.ndarray, _: np.ndarray) -> np.ndarray:
-        out = np.empty(len(group), SUMS)
-        for name in SUMS.names:
-            out[name] = np.bincount(group, sums[name], size)[group]
-        return out
+        return left_over({name: np.bincount(group, sums[name], size) for name in SUMS.names})[group]
 
     def score(table: pa.Table, both: pa.Table) -> pa.Table:
         of_kind = lambda k: both.filter(pc.equal(both["kind"], k))
         t, model, total, own, shared = known(table, of_kind(0))
         n = t.n_words
-        sums = own_sums(t, model, total, own)
-        sums[shared] = keyed.answered(of_kind(1), SUMS)
-        seen = np.maximum(total[:n], 1)
-        lost = np.where(sums["lost"] > 0, sums["lost"], 1.0)
-        whole = np.where(sums["lost"] > 0, seen, seen + 1.0)
-        left, free = lost / whole, 1 - sums["words"]
-        weight = np.where(total[:n] > 0, left / np.maximum(free, 1e-12), 1.0)
+        left = left_over(own_sums(t, model, total, own))
+        left[shared] = keyed.answered(of_kind(1), np.float64)
+        whole = np.maximum(total[:n], 1) + (left < 0)
+        weight = np.where(total[:n] > 0, np.abs(left) / whole, 1.0)
         word, pair = total[:n][t.words], total[n:][t.pairs]
         chance = np.where(pair > 0, model.less(pair, model.of_pairs) / whole[t.history], weight[t.history] * model.word(word))
         base = np.log10((word + 0.5) / (model.tokens + 0.5 * (model.types + 1)))

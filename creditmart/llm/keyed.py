@@ -51,29 +51,42 @@ def unpack(data: bytes, kind: np.dtype) -> np.ndarray:
     return np.ascontiguousarray(planes.T).view(kind).ravel()
 
 
+def squeeze(values: np.ndarray) -> bytes:
+    """pack(), compressed, behind the number of its bytes."""
+    data = pack(values)
+    return len(data).to_bytes(8, "little") + pa.compress(data, "zstd", asbytes=True)
+
+
+def expand(data: bytes, kind: np.dtype) -> np.ndarray:
+    """The array that squeeze() was given."""
+    return unpack(pa.decompress(memoryview(data)[8:], int.from_bytes(data[:8], "little"), "zstd", asbytes=True), kind)
+
+
 def ask(block: int, keys: np.ndarray, vals: np.ndarray, ranges: int) -> pa.Table:
-    """Entries of one block for answer(). keys: sorted and distinct; vals: one value or record for each."""
+    """Entries of one block for answer(). keys: sorted; vals: one value or record for each.
+
+    Makes one row for each key range that holds a key, so never more rows than keys, however many ranges there are.
+    """
     release_memory()
-    step = (1 << 64) // ranges + 1
-    cuts = np.searchsorted(keys, np.array([i * step for i in range(1, ranges)], np.uint64))
-    cuts = [0, *cuts.tolist(), len(keys)]
-    rows = [(r, a, b) for r, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
+    owner = keys // np.uint64((1 << 64) // ranges + 1) if ranges > 1 else np.zeros(len(keys), np.uint64)
+    cuts = np.flatnonzero(np.diff(owner, prepend=~owner[:1], append=~owner[-1:])).tolist()
+    rows = [(int(owner[a]), a, b) for a, b in zip(cuts, cuts[1:])]
     gaps = lambda part: np.diff(part, prepend=np.uint64(0))
     return pa.table(
         {
             "range": pa.array([r for r, _, _ in rows], pa.int32()),
             "block": pa.array([block] * len(rows), pa.int32()),
             "size": pa.array([b - a for _, a, b in rows], pa.int32()),
-            "keys": pa.array([pack(gaps(keys[a:b])) for _, a, b in rows], pa.binary()),
-            "vals": pa.array([pack(vals[a:b]) for _, a, b in rows], pa.binary()),
+            "keys": pa.array([squeeze(gaps(keys[a:b])) for _, a, b in rows], pa.binary()),
+            "vals": pa.array([squeeze(vals[a:b]) for _, a, b in rows], pa.binary()),
         }
     )
 
 
 def entries(table: pa.Table, kind: np.dtype) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Keys, values and row number of all entries of one key range."""
-    keys = [np.cumsum(unpack(x, np.uint64), dtype=np.uint64) for x in table["keys"].to_pylist()]
-    vals = [unpack(x, kind) for x in table["vals"].to_pylist()]
+    keys = [np.cumsum(expand(x, np.uint64), dtype=np.uint64) for x in table["keys"].to_pylist()]
+    vals = [expand(x, kind) for x in table["vals"].to_pylist()]
     rows = np.repeat(np.arange(len(keys), dtype=np.int32), [len(k) for k in keys])
     return np.concatenate(keys), np.concatenate(vals), rows
 
@@ -95,7 +108,7 @@ def answer(asked: DataFrame, kind: np.dtype, rule: Callable[..., np.ndarray]) ->
             {
                 "block": table["block"],
                 "range": table["range"],
-                "answers": pa.array([pack(out[a:b]) for a, b in zip(cuts, cuts[1:])], pa.binary()),
+                "answers": pa.array([squeeze(out[a:b]) for a, b in zip(cuts, cuts[1:])], pa.binary()),
             }
         )
 
@@ -105,5 +118,5 @@ def answer(asked: DataFrame, kind: np.dtype, rule: Callable[..., np.ndarray]) ->
 def answered(table: pa.Table, kind: np.dtype) -> np.ndarray:
     """All answers to one block, in the order of its sorted keys."""
     release_memory()
-    parts = [unpack(x, kind) for x in table.sort_by("range")["answers"].to_pylist()]
+    parts = [expand(x, kind) for x in table.sort_by("range")["answers"].to_pylist()]
     return np.concatenate(parts) if parts else np.empty(0, kind)

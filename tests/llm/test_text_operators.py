@@ -105,8 +105,8 @@ def test_backoff_after_words_with_very_many_occurrences(spark, monkeypatch):
     class Repeated(katz.Tokens):
         """Counts as if the training texts occurred very often."""
 
-        def __init__(self, table):
-            katz_tokens.__init__(self, table)
+        def __init__(self, table, cleared):
+            katz_tokens.__init__(self, table, cleared)
             self.counts = self.counts * times
 
     katz_tokens = katz.Tokens
@@ -239,6 +239,18 @@ def test_toxicity_is_learnt_and_covers_misspellings(spark):
     assert min(scores[:2]) > 0.5 > scores[2] and all(0 <= s <= 1 for s in scores)
 
 
+def test_questions_take_no_more_rows_than_keys():
+    keys = np.sort(np.random.default_rng(1).integers(0, 1 << 63, 300, dtype=np.uint64) << np.uint64(1))
+    counts = np.arange(300, dtype=np.uint32)
+    for ranges in (1, 4, 16, 100_000):
+        asked = keyed.ask(5, keys, counts, ranges)
+        assert asked.num_rows <= min(ranges, len(keys))
+        found = [keyed.entries(asked.slice(i, 1), np.uint32) for i in range(asked.num_rows)]
+        assert np.concatenate([f[0] for f in found]).tolist() == keys.tolist()
+        assert np.concatenate([f[1] for f in found]).tolist() == counts.tolist()
+    assert keyed.ask(5, keys[:0], counts[:0], 16).num_rows == 0
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert repeats.remove_repeated_passages(none).count() == 0
