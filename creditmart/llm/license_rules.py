@@ -2,11 +2,13 @@
 
 Patterns match words in lower case with one space between them; digits of a version are words of
 their own ("2.0" is "2 0"). A rule is tried only on texts that hold one of its keywords as a whole word, so
-every form that its pattern accepts has to hold one.
+every form that its pattern accepts has to hold one. "license" stands for "licence" too.
 """
 
 from __future__ import annotations
 
+import re
+
 #: label, keywords with spaces between them, names as a pattern, identifier used in machine-readable tags.
 LICENCES = [
     ("apache-2.0", "apache", "apache( software)?( license)?( version)?( 2( 0)?)?", "apache 2 0"),
@@ -36,7 +38,7 @@ LICENCES = [
     ("cddl-1.0", "cddl", "cddl( version)?( 1 0)?", "cddl 1 0"),
     ("cddl-1.0", "common", "common development and distribution license( version)?( 1 0)?", "cddl"),
     ("cpl-1.0", "common", "common public license( version)?( 1 0)?", "cpl 1 0"),
-    ("eupl-1.2", "european", "european union public lice[ns]{2}e( version| v)?( 1 2)?", "eupl 1 2"),
+    ("eupl-1.2", "european", "european union public license( version| v)?( 1 2)?", "eupl 1 2"),
     ("artistic-2.0", "artistic", "artistic license( version)?( 2 0)?", "artistic 2 0"),
     ("artistic-1.0", "artistic", "artistic license( version)? 1 0", "artistic 1 0"),
     ("zlib", "zlib", "zlib( libpng)?", "zlib"),
@@ -94,6 +96,14 @@ PHRASES = [("cc-by", "cc", "cc by"), ("gpl", "general", "general public license"
 CERTAINTY = [0.4, 0.6, 0.9, 1.0]
 
 
+def names_itself(pattern: str) -> bool:
+    """True if every form of a name holds the word "license", so that the name alone is a statement."""
+    needed, before = pattern, None
+    while needed != before:
+        needed, before = re.sub(r"\([^()]*\)\?", "", needed), needed
+    return "license" in needed
+
+
 def rules() -> list[tuple[str, str, int, str]]:
     """(label, keywords, priority, pattern) of all rules, in the order that settles ties."""
     found = []
@@ -103,7 +113,7 @@ def rules() -> list[tuple[str, str, int, str]]:
             (label, "spdx", 3, f"spdx license identifier {tag}"),
             (label, keyword, 2, f"{grant} {names}( license)?"),
             (label, keyword, 2, f"license( is)?( the)? {names}"),
-            (label, keyword, 1, f"{names} license" if "license" not in names.split("(")[0] else names),
+            (label, keyword, 1, names if names_itself(names) else f"{names} license"),
         ]
     for short, long in COMMONS:
         words = short.replace("-", " ")
@@ -114,4 +124,5 @@ def rules() -> list[tuple[str, str, int, str]]:
                 (label, "cc", 2, f"({grant} )?cc {words} {version}"),
                 (label, "commons", 2, f"({grant} )?(a )?creative commons {long} {version}( international| unported| generic)?( license)?"),
             ]
-    return found + [(label, keyword, 0, pattern) for label, keyword, pattern in NOTICES]
+    found += [(label, keyword, 0, pattern) for label, keyword, pattern in NOTICES]
+    return [(label, keyword, priority, re.sub(r"\blicense\b", "licen[cs]e", pattern)) for label, keyword, priority, pattern in found]

@@ -138,7 +138,7 @@ def test_license_phrases_and_labels(spark):
 
 def forms(pattern):
     """Every text that a rule's pattern accepts, with nines for digits and one round for each repetition."""
-    pattern = pattern.replace("[0-9]{2}", "99").replace("[ns]{2}", "(ns|sn|nn|ss)").replace(")+", ")")
+    pattern = pattern.replace("[0-9]{2}", "99").replace("[cs]", "(c|s)").replace(")+", ")")
 
     def choices(at):
         done, here = [], [""]
@@ -166,6 +166,16 @@ def test_every_form_of_a_licence_rule_holds_one_of_its_keywords():
 
 def test_licence_names_written_as_one_word_or_in_full(spark):
     expected = {"Licensed under GPLv2": "gpl-2.0", "released under the GPL3": "gpl-3.0", "Open Software License 3.0": "osl-3.0", "licensed under OSL 3.0": "osl-3.0"}
+    expected |= {
+        "Apache License 1.1": "apache-1.1",
+        "This file: Apache Software License, Version 1.1.": "apache-1.1",
+        "Licensed under the Apache License, Version 2.0": "apache-2.0",
+        "European Union Public Licence v1.2": "eupl-1.2",
+        "Released under the MIT Licence": "mit",
+        "GNU Lesser General Public License": "lgpl",
+        "GNU General Public License version 3": "gpl-3.0",
+        "Open Database License v1.0": "odbl-1.0",
+    }
     rows = licenses.scan_licenses(spark.createDataFrame([(i, t, 1, "a") for i, t in enumerate(expected)], SCHEMA)).orderBy("doc_id").collect()
     assert [[d.label for d in r.detections] for r in rows] == [[label] for label in expected.values()]
 
