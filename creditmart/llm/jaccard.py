@@ -15,7 +15,6 @@ components is missed.
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -124,18 +123,18 @@ def prefix_rows(ids: pa.ChunkedArray, grams: np.ndarray, text: np.ndarray, keys:
 def resolve(nodes: DataFrame, percent: int) -> DataFrame:
     """(node, component) of the documents linked with others, from prefix n-grams and sets of distinct documents."""
 
-    @F.pandas_udf("boolean")
-    def similar(left: pd.Series, right: pd.Series) -> pd.Series:
+    @F.arrow_udf("boolean")
+    def similar(left: pa.Array, right: pa.Array) -> pa.Array:
         def one(x: bytes, y: bytes) -> bool:
             x, y = keyed.unpack(x, np.uint64), keyed.unpack(y, np.uint64)
             both = np.sort(np.concatenate([x, y]))
             shared = int((both[1:] == both[:-1]).sum())
             return 100 * shared >= percent * (len(x) + len(y) - shared)
 
-        return pd.Series([one(x, y) for x, y in zip(left, right)], dtype=bool)
+        return pa.array([one(x, y) for x, y in zip(left.to_pylist(), right.to_pylist())], pa.bool_())
 
-    spark = nodes.sparkSession
-    parts = spark.createDataFrame([], "node long, component long")
+    # Rows made in the session would start a second set of Python workers beside those of the functions here.
+    parts = nodes.select(F.col("id").alias("node"), F.col("id").alias("component")).where("false")
     member = nodes.select("id", "n", "shared", "near", "bits", F.posexplode("first").alias("place", "gram"))
     member = member.select("id", "n", "shared", "bits", (F.col("place") < F.col("near")).alias("near"), "gram", F.col("id").alias("part"))
     open_ = keep(unresolved(member, percent), "open")

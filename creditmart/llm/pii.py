@@ -75,7 +75,9 @@ def find_spans(docs: DataFrame, text_col: str, spans_col: str) -> DataFrame:
         rows = [[dict(zip(("kind", "start", "end", "value"), s)) for s in protected(t.as_py() or "")] for t in texts]
         return pa.array(rows, kind)
 
-    return docs.withColumn(spans_col, F.when(F.col(text_col).rlike("[0-9@]"), spans(text_col)).otherwise(F.array().cast(f"array<{SPAN}>")))
+    # Spark would repeat a deterministic function for every later use of its column, each time in a Python worker of its own.
+    found = spans.asNondeterministic()(text_col)
+    return docs.withColumn(spans_col, F.when(F.col(text_col).rlike("[0-9@]"), found).otherwise(F.array().cast(f"array<{SPAN}>")))
 
 
 def words_of(text: Column) -> Column:
@@ -110,7 +112,7 @@ def revealing_terms(found: DataFrame, docs: DataFrame, least_contexts: int = LEA
         return pa.array(rows, pa.struct([("rest", pa.string()), ("values", pa.list_(value))]))
 
     total = docs.count()
-    parts = found.select("text", apart("text", "spans").alias("p")).select("text", "p.rest", "p.values")
+    parts = found.select("text", apart.asNondeterministic()("text", "spans").alias("p")).select("text", "p.rest", "p.values")
     value = ("v.value", F.xxhash64("v.contexts").alias("context"))
     values = parts.select(F.explode("values").alias("v")).select(*value).groupBy("value").agg(F.count("*").alias("holders"), F.count_distinct("context").alias("contexts"))
     values = keep(values.where((F.col("contexts") >= least_contexts) & (F.col("holders") < total)).select("value", "holders"), "values")

@@ -17,6 +17,8 @@ import pyarrow.compute as pc
 
 #: Bytes of text hashed at once; bounds the temporary arrays.
 CHUNK_BYTES = 1 << 17
+#: Runs of words hashed at once, for the same reason.
+CHUNK_RUNS = 1 << 16
 _CHAR_BASE, _WORD_BASE = 0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93
 _MODULUS = 1 << 64
 
@@ -72,7 +74,7 @@ def _powers(base: int, size: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _powers_for(base: int, size: int) -> tuple[np.ndarray, np.ndarray]:
-    up, down = _powers(base, 1 << max(20, size.bit_length()))
+    up, down = _powers(base, 1 << max(17, (size - 1).bit_length()))
     return up[:size], down[:size]
 
 
@@ -138,11 +140,13 @@ def word_spans(texts: pa.Array, lower: bool = False) -> tuple[np.ndarray, np.nda
 
 def run_hashes(words: np.ndarray, length: int) -> np.ndarray:
     """Hash of the run of `length` words that starts at each word; the last length - 1 words start none."""
-    if len(words) < length:
-        return np.empty(0, np.uint64)
-    up, down = _powers_for(_WORD_BASE, len(words))
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words * up, dtype=np.uint64)])
-    return mix((sums[length:] - sums[:-length]) * down[: len(words) - length + 1] + np.uint64(length))
+    found = [np.empty(0, np.uint64)]
+    for at in range(0, len(words) - length + 1, CHUNK_RUNS):
+        part = words[at : at + CHUNK_RUNS + length - 1]
+        up, down = _powers_for(_WORD_BASE, len(part))
+        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(part * up, dtype=np.uint64)])
+        found.append(mix((sums[length:] - sums[:-length]) * down[: len(part) - length + 1] + np.uint64(length)))
+    return np.concatenate(found)
 
 
 def run_starts(offsets: np.ndarray, length: int) -> np.ndarray:
